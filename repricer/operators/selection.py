@@ -104,6 +104,24 @@ def price_candidates(prices: DataFrame, scope: Scope) -> DataFrame:
     return rows.groupBy("product_id").agg(F.collect_list("c").alias("candidates"))
 
 
+CANDIDATES_TYPE = (
+    "array<struct<list_rank:int,has_price:int,unit_price:decimal(18,4),price_list_id:string>>"
+)
+
+
+def _match_prices(pending: DataFrame, prices: DataFrame, scope: Scope, how: str) -> DataFrame:
+    """Pending lines with their differing candidate rows (``how``: inner or left)."""
+    candidates = bounded_broadcast(price_candidates(prices, scope))
+    stored = F.col("unit_price_excl_tax")
+    cands = F.coalesce(F.col("candidates"), F.array().cast(CANDIDATES_TYPE))
+    differing = F.filter(cands, lambda c: price_key(c["unit_price"]) != price_key(stored))
+    return pending.join(candidates, "product_id", how).select(
+        *pending.columns,
+        differing.alias("_differing"),
+        F.col("candidates").isNotNull().alias("has_list_price"),
+    )
+
+
 def target_lines(t: Tables, scope: Scope) -> DataFrame:
     """Targets with every stored line column plus the new price.
 
@@ -111,17 +129,15 @@ def target_lines(t: Tables, scope: Scope) -> DataFrame:
     lowest price, null first), ``new_price_list`` (the list it came from) and
     ``n_candidates`` (differing rows, repeated rows counted).
     """
-    pending = pending_lines(t, scope)
-    candidates = bounded_broadcast(price_candidates(t.price_list_items, scope))
-    stored = F.col("unit_price_excl_tax")
-    joined = pending.join(candidates, "product_id").withColumn(
-        "_differing",
-        F.filter("candidates", lambda c: price_key(c["unit_price"]) != price_key(stored)),
-    )
-    joined = joined.filter(F.size("_differing") > 0)
+    return targets_among(pending_lines(t, scope), t.price_list_items, scope)
+
+
+def targets_among(pending: DataFrame, prices: DataFrame, scope: Scope) -> DataFrame:
+    """The targets among already selected pending lines, priced from ``prices``."""
+    joined = _match_prices(pending, prices, scope, "inner").filter(F.size("_differing") > 0)
     chosen = F.array_min("_differing")
     return joined.select(
-        *pending.columns,
+        *[c for c in joined.columns if c not in ("_differing", "has_list_price")],
         chosen["unit_price"].alias("new_price"),
         chosen["price_list_id"].alias("new_price_list"),
         F.size("_differing").cast("long").alias("n_candidates"),
@@ -142,3 +158,23 @@ def stale_price_lines(t: Tables, scope: Scope) -> DataFrame:
 def affected_orders(targets: DataFrame) -> DataFrame:
     """Distinct order keys of the targets."""
     return targets.select(*OK).distinct()
+
+
+def classified_pending_lines(t: Tables, scope: Scope) -> DataFrame:
+    """Every pending in-scope line with its target status, in one pass.
+
+    Adds ``new_price`` and ``new_price_list`` (null for non-targets),
+    ``n_candidates`` (0 for non-targets), ``is_target`` and
+    ``has_list_price`` (the product has a row in a chosen list).
+    """
+    joined = _match_prices(pending_lines(t, scope), t.price_list_items, scope, "left")
+    n = F.size("_differing").cast("long")
+    chosen = F.array_min("_differing")
+    return joined.select(
+        *[c for c in joined.columns if c not in ("_differing", "has_list_price")],
+        F.when(n > 0, chosen["unit_price"]).alias("new_price"),
+        F.when(n > 0, chosen["price_list_id"]).alias("new_price_list"),
+        n.alias("n_candidates"),
+        (n > 0).alias("is_target"),
+        F.col("has_list_price"),
+    )

@@ -42,6 +42,8 @@ def apply_updates(
     value, written in terms of both frames' columns. ``condition`` narrows
     which matched rows are rewritten. ``carry`` names columns of ``changes``
     to keep in the result (they should start with ``_``, as flags do).
+    A second flag, ``<flag>_changed``, tells whether the row's values differ
+    from before (null-safe).
     """
     marker = f"{flag}__m"
     marked = changes.withColumn(marker, F.lit(True))
@@ -55,22 +57,20 @@ def apply_updates(
         matched = matched & F.coalesce(condition, F.lit(False))
     types = dict(table.dtypes)
     out = []
+    changed = F.lit(False)
     for name in table.columns:
         if name in assignments:
-            new = assignments[name]
-            out.append(F.when(matched, new).otherwise(F.col(name)).cast(types[name]).alias(name))
+            new = F.when(matched, assignments[name]).otherwise(F.col(name)).cast(types[name])
+            out.append(new.alias(name))
+            changed = changed | null_safe_differs(new, F.col(name))
         else:
             out.append(F.col(name))
-    return joined.select(*out, matched.alias(flag), *[F.col(c) for c in carry])
-
-
-def changed_flag(before: DataFrame, columns: Sequence[str], new_prefix: str = "") -> Column:
-    """Null-safe: does any of ``columns`` differ from its ``new_prefix`` version."""
-    diffs = [null_safe_differs(F.col(c), F.col(f"{new_prefix}{c}")) for c in columns]
-    out = diffs[0]
-    for d in diffs[1:]:
-        out = out | d
-    return out
+    return joined.select(
+        *out,
+        matched.alias(flag),
+        changed.alias(f"{flag}_changed"),
+        *[F.col(c) for c in carry],
+    )
 
 
 def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int | None = None) -> DataFrame:

@@ -48,11 +48,13 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return typed(spark.read.parquet(table_path(source, table)), table)
 
 
-def load_tables(
-    spark: SparkSession,
-    source: str | Mapping[str, DataFrame],
-) -> Tables:
-    """Load and type the eight tables from a folder or from caller DataFrames."""
+def load_tables(spark: SparkSession, source: str | Mapping[str, DataFrame] | Tables) -> Tables:
+    """Load and type the eight tables from a folder or from caller DataFrames.
+
+    An existing ``Tables`` bundle is returned as it is.
+    """
+    if isinstance(source, Tables):
+        return source
     if isinstance(source, Mapping):
         frames = {name: typed(source[name], name) for name in TABLE_NAMES}
     else:

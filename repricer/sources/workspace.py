@@ -15,25 +15,22 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up if a local one lacks it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
-    root = tempfile.mkdtemp(prefix="repricer-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for job outputs"
+            )
+        root = tempfile.mkdtemp(prefix="repricer-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(parent: str, prefix: str) -> str:
@@ -77,3 +74,14 @@ def same_location(a: str, b: str) -> bool:
         return os.path.normpath("/" + p.lstrip("/")) if "://" not in p else p.rstrip("/")
 
     return norm(a) == norm(b)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several later steps read, cutting its lineage.
+
+    The rows go to the session's shared checkpoint folder (reliable, unlike a
+    local checkpoint), so a lost executor does not force a recompute from the
+    inputs and the frame is computed once however often it is read.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
