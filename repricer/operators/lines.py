@@ -8,6 +8,11 @@ The order tax rate is the sum of the order's tax rates; an order without any
 order_taxes row keeps the line's stored unit tax. The line discount rate is
 the sum of the line's discount rates, zero without rows. Rates add; they do
 not compound. All steps fuse into one projection over the target frame.
+
+The rate sums are aggregated per order and per line with partial aggregation
+and joined to the targets; they are not pre-filtered by the targets' keys,
+which would evaluate the target selection (a scan of the line table) again.
+On a shuffle join Spark's runtime Bloom filter prunes the rate side instead.
 """
 
 from __future__ import annotations
@@ -24,21 +29,19 @@ from repricer.model import LK, OK, PRICE, REPRICED_LINE_COLUMNS
 SUMMED_RATE = T.DecimalType(12, 4)
 
 
-def order_tax_rates(order_taxes: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order of ``orders``: summed tax rate and a flag that tax rows exist."""
+def order_tax_rates(order_taxes: DataFrame) -> DataFrame:
+    """Per order: summed tax rate and a flag that tax rows exist."""
     return (
-        order_taxes.join(orders, list(OK), "left_semi")
-        .groupBy(*OK)
+        order_taxes.groupBy(*OK)
         .agg(F.sum("tax_rate").cast(SUMMED_RATE).alias("_order_tax_rate"))
         .withColumn("_has_order_tax", F.lit(True))
     )
 
 
-def line_discount_rates(line_discounts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per line of the given orders: summed discount rate."""
+def line_discount_rates(line_discounts: DataFrame) -> DataFrame:
+    """Per line: summed discount rate."""
     return (
-        line_discounts.join(orders, list(OK), "left_semi")
-        .groupBy(*LK)
+        line_discounts.groupBy(*LK)
         .agg(F.sum("discount_pct").cast(SUMMED_RATE).alias("_line_discount_pct"))
     )
 
@@ -56,9 +59,8 @@ def reprice_lines(
     prefix, the repriced values under their own names, and
     ``has_order_tax`` (the order had at least one order_taxes row).
     """
-    orders = targets.select(*OK).distinct()
-    x = targets.join(order_tax_rates(order_taxes, orders), list(OK), "left").join(
-        line_discount_rates(line_discounts, orders), list(LK), "left"
+    x = targets.join(order_tax_rates(order_taxes), list(OK), "left").join(
+        line_discount_rates(line_discounts), list(LK), "left"
     )
     has_tax = F.col("_has_order_tax").isNotNull()
     qty = F.col("qty_ordered")

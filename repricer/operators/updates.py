@@ -92,15 +92,23 @@ def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int |
     return out
 
 
-def order_totals(lines: DataFrame, repriced: DataFrame, affected: DataFrame) -> DataFrame:
+def _small(df: DataFrame, n_rows: int | None) -> DataFrame:
+    return bounded_broadcast(df) if n_rows is None else broadcast_if_counted(df, n_rows)
+
+
+def order_totals(
+    lines: DataFrame, repriced: DataFrame, affected: DataFrame, n_orders: int | None = None
+) -> DataFrame:
     """New net totals of each affected order, over all of its lines.
 
     Computed as the stored sum over the order's lines plus the targets'
     changes, both partially aggregated before the shuffle on the order key,
     so that neither a hot order nor the full line table is ever shuffled.
+    ``n_orders`` (an upper bound on the affected orders, if known) spares
+    the size check of the broadcast.
     """
     stored = (
-        lines.join(bounded_broadcast(affected), list(OK), "left_semi")
+        lines.join(_small(affected, n_orders), list(OK), "left_semi")
         .groupBy(*OK)
         .agg(
             F.sum(z(F.col("net_subtotal_excl_tax"))).alias("_stored_excl"),
@@ -153,11 +161,13 @@ def repriced_line_discounts(
     )
 
 
-def positive_header_discount_rates(header_discounts: DataFrame, affected: DataFrame) -> DataFrame:
+def positive_header_discount_rates(
+    header_discounts: DataFrame, affected: DataFrame, n_orders: int | None = None
+) -> DataFrame:
     """Per affected order: sum of its positive header discount rates (repeats count)."""
     return (
         header_discounts.filter(F.col("discount_pct") > 0)
-        .join(bounded_broadcast(affected), list(OK), "left_semi")
+        .join(_small(affected, n_orders), list(OK), "left_semi")
         .groupBy(*OK)
         .agg(F.sum("discount_pct").cast(SUMMED_RATE_TYPE).alias("_hd_rate"))
     )
@@ -167,7 +177,7 @@ def repriced_header_discounts(
     header_discounts: DataFrame, totals: DataFrame, n_orders: int | None = None
 ) -> DataFrame:
     """Positive discount rows of affected orders: whole discount on the new totals."""
-    rates = positive_header_discount_rates(header_discounts, totals.select(*OK))
+    rates = positive_header_discount_rates(header_discounts, totals.select(*OK), n_orders)
     changes = totals.join(rates, list(OK), "left")
     s = pct(z(F.col("_hd_rate")))
     return apply_updates(

@@ -192,9 +192,9 @@ def merge_into_store(spark: SparkSession, store_dir: str, t: Tables, scope: Scop
     before = {name: df.count() for name, df in stored.items()}
     current = t.with_tables(**{name: typed(df.drop(store.BUCKET), name) for name, df in stored.items()})
     staging = new_folder(f"{store_dir}/_staging", "merge")
-    repriced = run_folders.materialize(spark, repriced_targets(current, scope), staging, "targets")
-    affected = run_folders.materialize(spark, affected_orders(repriced), staging, "affected")
-    totals = run_folders.materialize(
+    repriced, _ = run_folders.materialize(spark, repriced_targets(current, scope), staging, "targets")
+    affected, _ = run_folders.materialize(spark, affected_orders(repriced), staging, "affected")
+    totals, _ = run_folders.materialize(
         spark, order_totals(current.order_lines, repriced, affected), staging, "totals"
     )
     n_buckets = store.DEFAULT_BUCKETS

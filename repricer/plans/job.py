@@ -12,6 +12,8 @@ Counters count rows matched, not values changed. They are collected with
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repricer.model import (
     NO_TARGETS_MESSAGE,
+    OK,
     OUTPUT_TABLES,
     SUMMARY_COLUMNS,
     SUMMARY_SCHEMA,
@@ -125,6 +128,32 @@ class Run:
         return spark.read.parquet(runs.table_path(self.path, name))
 
 
+def _write_observed(name: str, df: DataFrame, run_dir: str) -> dict[str, int]:
+    """Write one updated table, counting its matched rows in the same pass."""
+    obs = Observation(f"repricer_{name}_{uuid.uuid4().hex[:8]}")
+    metrics = [F.count_if(F.expr(expr)).alias(alias) for alias, expr in _TABLE_COUNTERS[name]]
+    runs.write_table(strip_flags(df.observe(obs, *metrics)), run_dir, name)
+    return {k: int(v) for k, v in obs.get.items()}
+
+
+def write_tables(tables: dict[str, DataFrame], run_dir: str, observe: bool) -> dict[str, int]:
+    """Write the six tables as concurrent Spark jobs; return observed counters.
+
+    The writes share only already materialised inputs, so running them side
+    by side lets the scheduler fill idle cores (and executors) with one
+    table's tasks while another table's job is between stages.
+    """
+    observed: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        if observe:
+            futures = [pool.submit(_write_observed, n, df, run_dir) for n, df in tables.items()]
+        else:
+            futures = [pool.submit(runs.write_table, df, run_dir, n) for n, df in tables.items()]
+        for f in futures:
+            observed.update(f.result() or {})
+    return observed
+
+
 def run_reprice(
     spark: SparkSession,
     t: Tables,
@@ -141,34 +170,35 @@ def run_reprice(
     run_dir = runs.new_run(spark, runs_root, inputs)
 
     repriced = reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts)
-    repriced = runs.materialize(spark, repriced, run_dir, "targets")
-    stats = repriced.agg(
+    repriced, stats = runs.materialize(
+        spark,
+        repriced,
+        run_dir,
+        "targets",
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
-    ).first()
+    )
     n_targets = int(stats["n"])
     if n_targets == 0:
-        unchanged = {name: t.get(name) for name in OUTPUT_TABLES}
-        for name in OUTPUT_TABLES:
-            runs.write_table(unchanged[name], run_dir, name)
+        write_tables({name: t.get(name) for name in OUTPUT_TABLES}, run_dir, observe=False)
+        runs.write_run_info(spark, run_dir, NO_TARGETS_MESSAGE)
         counters = {c: 0 for c in SUMMARY_COLUMNS}
-        runs.write_summary(summary_row(spark, counters), run_dir, NO_TARGETS_MESSAGE)
+        runs.write_summary(summary_row(spark, counters), run_dir)
         return Run(run_dir, counters, NO_TARGETS_MESSAGE)
 
-    affected = runs.materialize(spark, affected_orders(repriced), run_dir, "affected")
-    n_orders = affected.count()
-    totals = runs.materialize(
-        spark, order_totals(t.order_lines, repriced, affected), run_dir, "totals"
+    # Affected orders are at most as many as targets: a bound for the broadcast.
+    totals, tstats = runs.materialize(
+        spark,
+        order_totals(t.order_lines, repriced, affected_orders(repriced), n_targets),
+        run_dir,
+        "totals",
+        F.count(F.lit(1)).alias("n"),
     )
+    n_orders = int(tstats["n"])
+    affected = totals.select(*OK)
     flagged = build_tables(t, repriced, affected, totals, n_targets, n_orders)
-
-    observed: dict[str, int] = {}
-    for name in OUTPUT_TABLES:
-        obs = Observation(f"repricer_{name}")
-        metrics = [F.count_if(F.expr(expr)).alias(alias) for alias, expr in _TABLE_COUNTERS[name]]
-        df = flagged[name].observe(obs, *metrics)
-        runs.write_table(strip_flags(df), run_dir, name)
-        observed.update({k: int(v) for k, v in obs.get.items()})
+    observed = write_tables(flagged, run_dir, observe=True)
+    runs.write_run_info(spark, run_dir, None)
 
     counters = {
         "TargetLines": int(stats["pairs"]),
@@ -193,6 +223,5 @@ def run_reprice(
         "Step10_NetUnitPriceExcl",
     ):
         counters[step] = observed["lines_target"]
-    runs.write_summary(summary_row(spark, counters), run_dir, None)
+    runs.write_summary(summary_row(spark, counters), run_dir)
     return Run(run_dir, counters, None)
-

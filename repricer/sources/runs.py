@@ -14,7 +14,9 @@ merges or counts. Every write refuses an existing destination.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from repricer.sources.workspace import (
@@ -64,24 +66,34 @@ def write_table(df: DataFrame, run_dir: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(table_path(run_dir, name))
 
 
-def materialize(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
+def materialize(
+    spark: SparkSession, df: DataFrame, run_dir: str, name: str, *metrics: Column
+) -> tuple[DataFrame, dict]:
     """Write an intermediate table into the run folder and read it back.
 
     This cuts the lineage (a lost executor recomputes from the written
     table, not from the inputs) and lets several later steps share it.
+    ``metrics`` (aggregate columns) are observed during the write and
+    returned with the re-read frame, so they cost no extra pass.
     """
     path = f"{run_dir}/{WORK}/{name}"
+    obs = Observation(f"materialize_{name}_{uuid.uuid4().hex[:8]}") if metrics else None
+    if obs is not None:
+        df = df.observe(obs, *metrics)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), (dict(obs.get) if obs is not None else {})
 
 
-def write_summary(summary: DataFrame, run_dir: str, message: str | None) -> None:
-    """Write the run's message, then its summary: the run's commit point."""
-    spark = summary.sparkSession
+def write_run_info(spark: SparkSession, run_dir: str, message: str | None) -> None:
+    """The run's message (no pending lines, or none); part of the run, not its commit."""
     info = spark.createDataFrame(
         [(message,)], T.StructType([T.StructField("message", T.StringType(), True)])
     )
     info.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{RUN_INFO}")
+
+
+def write_summary(summary: DataFrame, run_dir: str) -> None:
+    """Write the one-row summary: the run's commit point, always last."""
     summary.coalesce(1).write.mode("errorifexists").parquet(summary_path(run_dir))
 
 
