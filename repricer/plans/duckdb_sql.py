@@ -304,3 +304,386 @@ SELECT
   (SELECT count(*) FROM order_taxes x
     WHERE ({_OK}) IN (SELECT ({_OK}) FROM affected))::BIGINT AS Step17_HeaderTaxAmount
 """
+
+# Pending lines with their target status and stored values, for the reports.
+_CLASSIFIED = f"""
+{_CTES},
+classified AS (
+    SELECT p.*, r.line_number IS NOT NULL AS is_target,
+           r.u4 AS new_gross_excl, r.u8 AS new_net_excl
+    FROM pending p LEFT JOIN repriced r USING ({_LK})
+),
+order_impact AS (
+    SELECT t.division_id, t.order_type, t.order_number, h.customer_code,
+           h.total_excl_tax AS old_total_excl, h.total_incl_tax AS old_total_incl,
+           t.e::DECIMAL(18, 2) AS new_total_excl, t.i::DECIMAL(18, 2) AS new_total_incl,
+           (t.e::DECIMAL(18, 2) - coalesce(h.total_excl_tax, 0))::DECIMAL(19, 2) AS delta_excl
+    FROM totals t JOIN order_headers h USING ({_OK})
+)
+"""
+
+NULL_PRICE_TARGETS_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT {_LK}, product_id, unit_price_excl_tax AS old_price FROM targets WHERE new_price IS NULL
+"""
+
+UNPRICED_PENDING_LINES_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT {_LK}, product_id, unit_price_excl_tax FROM pending p
+WHERE NOT EXISTS (SELECT 1 FROM chosen_prices c WHERE c.product_id = p.product_id)
+"""
+
+PRICE_LIST_CONFLICTS_SQL = f"""
+WITH {SELECTION_CTES},
+per_product AS (
+    SELECT product_id, count(*) AS n_rows,
+           count(DISTINCT unit_price) + max(CASE WHEN unit_price IS NULL THEN 1 ELSE 0 END) AS n_prices,
+           min(unit_price) AS min_price, max(unit_price) AS max_price
+    FROM chosen_prices GROUP BY product_id
+)
+SELECT x.product_id, x.n_rows::BIGINT AS n_rows, x.n_prices::BIGINT AS n_prices,
+       x.min_price, x.max_price,
+       (SELECT count(*) FROM pending p WHERE p.product_id = x.product_id)::BIGINT AS pending_lines
+FROM per_product x WHERE x.n_prices >= 2
+"""
+
+DUPLICATE_PRICE_ROWS_SQL = """
+SELECT price_list_id, product_id, count(*)::BIGINT AS n_rows,
+       (count(DISTINCT unit_price) + max(CASE WHEN unit_price IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_prices
+FROM price_list_items GROUP BY price_list_id, product_id HAVING count(*) > 1
+"""
+
+UNKNOWN_PRODUCT_LINES_SQL = f"""
+SELECT {_LK}, l.product_id,
+       (l.product_id IS NOT NULL AND EXISTS (
+            SELECT 1 FROM products p WHERE lower(trim(p.product_id)) = lower(trim(l.product_id)))) AS fixable
+FROM order_lines l
+WHERE l.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+"""
+
+ORPHAN_ORDER_LINES_SQL = f"""
+SELECT {_LK}, product_id FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.division_id = l.division_id
+                  AND h.order_type = l.order_type AND h.order_number = l.order_number)
+"""
+
+ORPHAN_CHILD_ROWS_SQL = f"""
+SELECT 'order_taxes' AS table_name, count(*)::BIGINT AS orphan_rows FROM order_taxes c
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.division_id = c.division_id
+                  AND h.order_type = c.order_type AND h.order_number = c.order_number)
+UNION ALL
+SELECT 'order_header_discounts', count(*)::BIGINT FROM order_header_discounts c
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.division_id = c.division_id
+                  AND h.order_type = c.order_type AND h.order_number = c.order_number)
+UNION ALL
+SELECT 'order_line_taxes', count(*)::BIGINT FROM order_line_taxes c
+WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.division_id = c.division_id
+                  AND l.order_type = c.order_type AND l.order_number = c.order_number
+                  AND l.line_number = c.line_number)
+UNION ALL
+SELECT 'order_line_discounts', count(*)::BIGINT FROM order_line_discounts c
+WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.division_id = c.division_id
+                  AND l.order_type = c.order_type AND l.order_number = c.order_number
+                  AND l.line_number = c.line_number)
+"""
+
+
+def _repeats(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_groups,
+       coalesce(sum(n - 1), 0)::BIGINT AS extra_rows
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) g"""
+
+
+DUPLICATE_CHILD_ROWS_SQL = "\nUNION ALL".join(
+    _repeats(t.strip())
+    for t in "order_taxes, order_line_taxes, order_line_discounts, order_header_discounts, price_list_items".split(",")
+)
+
+LINE_AMOUNT_CONSISTENCY_SQL = f"""
+WITH checks AS (
+    SELECT {_LK},
+        coalesce(unit_price_incl_tax = round(CAST(unit_price_excl_tax AS DECIMAL(38, 4)) + coalesce(unit_tax_amount, 0), 2), false) AS incl_ok,
+        coalesce(gross_subtotal_excl_tax = round(CAST(unit_price_excl_tax AS DECIMAL(38, 4)) * coalesce(qty_ordered, 0), 2), false) AS gross_excl_ok,
+        coalesce(gross_subtotal_incl_tax = round(CAST(coalesce(unit_price_incl_tax, 0) AS DECIMAL(38, 2)) * coalesce(qty_ordered, 0), 2), false) AS gross_incl_ok,
+        coalesce(net_subtotal_excl_tax = coalesce(gross_subtotal_excl_tax, 0) - coalesce(line_discount_excl_tax, 0), false) AS net_excl_ok,
+        coalesce(net_subtotal_incl_tax = coalesce(gross_subtotal_incl_tax, 0) - coalesce(line_discount_incl_tax, 0), false) AS net_incl_ok
+    FROM order_lines WHERE unit_price_excl_tax IS NOT NULL
+)
+SELECT * FROM checks
+WHERE NOT (incl_ok AND gross_excl_ok AND gross_incl_ok AND net_excl_ok AND net_incl_ok)
+"""
+
+HEADER_TOTAL_CONSISTENCY_SQL = f"""
+WITH sums AS (
+    SELECT h.division_id, h.order_type, h.order_number, h.total_excl_tax, h.total_incl_tax,
+           (SELECT coalesce(sum(coalesce(net_subtotal_excl_tax, 0)), 0) FROM order_lines l
+             WHERE l.division_id = h.division_id AND l.order_type = h.order_type
+               AND l.order_number = h.order_number)::DECIMAL(28, 2) AS lines_net_excl,
+           (SELECT coalesce(sum(coalesce(net_subtotal_incl_tax, 0)), 0) FROM order_lines l
+             WHERE l.division_id = h.division_id AND l.order_type = h.order_type
+               AND l.order_number = h.order_number)::DECIMAL(28, 2) AS lines_net_incl
+    FROM order_headers h
+)
+SELECT * FROM sums
+WHERE total_excl_tax IS NULL OR total_incl_tax IS NULL
+   OR total_excl_tax <> lines_net_excl OR total_incl_tax <> lines_net_incl
+"""
+
+DISCOUNT_ROWS_MISMATCH_SQL = f"""
+WITH rows_ AS (
+    SELECT {_LK}, sum(coalesce(discount_amount_excl_tax, 0))::DECIMAL(28, 2) AS rows_sum,
+           count(*)::BIGINT AS n_rows
+    FROM order_line_discounts GROUP BY {_LK}
+)
+SELECT l.division_id, l.order_type, l.order_number, l.line_number, l.line_discount_excl_tax,
+       r.rows_sum, r.n_rows
+FROM order_lines l JOIN rows_ r USING ({_LK})
+WHERE r.rows_sum <> coalesce(l.line_discount_excl_tax, 0)
+"""
+
+ORDERS_WITHOUT_TAX_ROWS_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT {_OK}, count(*)::BIGINT AS n_targets FROM targets t
+WHERE NOT EXISTS (SELECT 1 FROM order_taxes x WHERE x.division_id = t.division_id
+                  AND x.order_type = t.order_type AND x.order_number = t.order_number)
+GROUP BY {_OK}
+"""
+
+ZERO_QUANTITY_PENDING_LINES_SQL = f"""
+SELECT {_LK}, qty_invoiced, qty_delivered FROM order_lines
+WHERE qty_ordered = 0 AND qty_invoiced < 0 AND qty_delivered < 0
+"""
+
+
+def _rate_classes(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, cls AS rate_class, count(*)::BIGINT AS n_rows
+FROM (SELECT CASE WHEN {col} IS NULL THEN 'null' WHEN {col} = 0 THEN 'zero'
+                  WHEN {col} < 0 THEN 'negative' END AS cls FROM {table}) x
+WHERE cls IS NOT NULL GROUP BY cls"""
+
+
+IRREGULAR_RATE_ROWS_SQL = "\nUNION ALL".join(
+    [
+        _rate_classes("order_taxes", "tax_rate"),
+        _rate_classes("order_line_taxes", "tax_rate"),
+        _rate_classes("order_line_discounts", "discount_pct"),
+        _rate_classes("order_header_discounts", "discount_pct"),
+    ]
+)
+
+NEAR_MISS_CODES_SQL = f"""
+SELECT {_LK} FROM order_lines l
+WHERE trim(l.division_id) IN ('01', '02') AND upper(trim(l.order_type)) = 'NP'
+  AND NOT (l.division_id IN ('01', '02') AND l.order_type IN ('NP'))
+  AND EXISTS (SELECT 1 FROM order_headers h WHERE h.division_id = l.division_id
+              AND h.order_type = l.order_type AND h.order_number = l.order_number)
+"""
+
+STALE_TAX_LINES_SQL = f"""
+{_CLASSIFIED}
+SELECT c.division_id, c.order_type, c.order_number, c.line_number, c.unit_tax_amount,
+       round(CAST(coalesce(c.unit_price_excl_tax, 0) AS DECIMAL(38, 4)) * coalesce(r.rate, 0) * 0.01, 2)::DECIMAL(18, 2)
+           AS expected_unit_tax
+FROM classified c JOIN order_rates r USING ({_OK})
+WHERE NOT c.is_target
+  AND coalesce(c.unit_tax_amount, 0)
+      <> round(CAST(coalesce(c.unit_price_excl_tax, 0) AS DECIMAL(38, 4)) * coalesce(r.rate, 0) * 0.01, 2)
+"""
+
+PRICE_LIST_COVERAGE_SQL = """
+SELECT price_list_id, count(*)::BIGINT AS n_rows, count(DISTINCT product_id)::BIGINT AS n_products,
+       count(DISTINCT CASE WHEN product_id IN (SELECT product_id FROM products) THEN product_id END)::BIGINT AS n_known,
+       count(*) FILTER (WHERE unit_price IS NULL)::BIGINT AS null_prices,
+       count(*) FILTER (WHERE unit_price = -1)::BIGINT AS placeholder_prices,
+       (count(DISTINCT CASE WHEN product_id IN (SELECT product_id FROM products) THEN product_id END)
+        / (SELECT count(*) FROM products))::DOUBLE AS coverage
+FROM price_list_items GROUP BY price_list_id
+"""
+
+VALIDATE_ORDER_KEYS_SQL = f"""
+SELECT 'order_headers' AS table_name, count(*)::BIGINT AS key_values_repeated,
+       coalesce(sum(n), 0)::BIGINT AS rows_in_repeats
+FROM (SELECT count(*) AS n FROM order_headers GROUP BY {_OK} HAVING count(*) > 1) x
+UNION ALL
+SELECT 'order_lines', count(*)::BIGINT, coalesce(sum(n), 0)::BIGINT
+FROM (SELECT count(*) AS n FROM order_lines GROUP BY {_LK} HAVING count(*) > 1) x
+UNION ALL
+SELECT 'products', count(*)::BIGINT, coalesce(sum(n), 0)::BIGINT
+FROM (SELECT count(*) AS n FROM products GROUP BY product_id HAVING count(*) > 1) x
+"""
+
+PENDING_BACKLOG_SQL = f"""
+SELECT l.division_id, l.order_type, date_trunc('month', h.issue_date)::DATE AS issue_month,
+       count(*)::BIGINT AS n_lines,
+       count(DISTINCT (l.division_id, l.order_type, l.order_number))::BIGINT AS n_orders,
+       sum(l.qty_ordered - l.qty_invoiced)::DECIMAL(23, 3) AS open_to_invoice,
+       sum(coalesce(l.net_subtotal_excl_tax, 0))::DECIMAL(28, 2) AS open_net_excl
+FROM order_lines l JOIN order_headers h USING ({_OK})
+WHERE l.qty_invoiced < l.qty_ordered AND l.qty_delivered < l.qty_ordered
+GROUP BY ALL
+"""
+
+PENDING_VALUE_BY_PRODUCT_TYPE_SQL = f"""
+{_CLASSIFIED}
+SELECT p.product_type, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE c.is_target)::BIGINT AS n_targets,
+       sum(coalesce(c.net_subtotal_excl_tax, 0))::DECIMAL(28, 2) AS net_before,
+       sum(coalesce(CASE WHEN c.is_target THEN c.new_net_excl ELSE c.net_subtotal_excl_tax END, 0))::DECIMAL(28, 2) AS net_after
+FROM classified c JOIN products p USING (product_id)
+GROUP BY p.product_type
+"""
+
+PRICE_DRIFT_BY_PRODUCT_SQL = f"""
+{_CLASSIFIED}
+SELECT product_id, count(*)::BIGINT AS n_targets,
+       sum(coalesce(gross_subtotal_excl_tax, 0))::DECIMAL(28, 2) AS gross_before,
+       sum(coalesce(new_gross_excl, 0))::DECIMAL(28, 2) AS gross_after,
+       (sum(coalesce(new_gross_excl, 0)) - sum(coalesce(gross_subtotal_excl_tax, 0)))::DECIMAL(29, 2) AS drift
+FROM classified WHERE is_target GROUP BY product_id
+"""
+
+REPRICING_IMPACT_BY_ORDER_SQL = f"""
+{_CLASSIFIED}
+SELECT {_OK}, old_total_excl, old_total_incl, new_total_excl, new_total_incl, delta_excl
+FROM order_impact
+"""
+
+REPRICING_IMPACT_BY_DIVISION_SQL = f"""
+{_CLASSIFIED}
+SELECT division_id, order_type, count(*)::BIGINT AS n_orders, sum(delta_excl)::DECIMAL(29, 2) AS delta_excl
+FROM order_impact GROUP BY division_id, order_type
+"""
+
+REPRICING_IMPACT_BY_CUSTOMER_SQL = f"""
+{_CLASSIFIED}
+SELECT customer_code, count(*)::BIGINT AS n_orders, sum(delta_excl)::DECIMAL(29, 2) AS delta_excl
+FROM order_impact GROUP BY customer_code
+"""
+
+TOP_ORDERS_BY_REPRICING_IMPACT_SQL = f"""
+{_CLASSIFIED}
+SELECT (row_number() OVER (ORDER BY abs(delta_excl) DESC, division_id, order_type, order_number))::INTEGER AS rank,
+       {_OK}, delta_excl
+FROM order_impact
+ORDER BY rank LIMIT 100
+"""
+
+TOP_PRODUCTS_BY_STALE_LINES_SQL = f"""
+WITH {SELECTION_CTES},
+per_product AS (SELECT product_id, count(*) AS n_targets FROM targets GROUP BY product_id)
+SELECT (row_number() OVER (ORDER BY n_targets DESC, product_id))::INTEGER AS rank,
+       product_id, n_targets::BIGINT AS n_targets
+FROM per_product ORDER BY rank LIMIT 20
+"""
+
+TAX_METHOD_DIVERGENCE_SQL = f"""
+{_CTES},
+lines_after AS (
+    SELECT l.division_id, l.order_type, l.order_number, l.qty_ordered,
+           CASE WHEN r.line_number IS NULL THEN l.unit_tax_amount ELSE r.u2 END AS unit_tax
+    FROM order_lines l LEFT JOIN repriced r USING ({_LK})
+),
+line_taxes_after AS (
+    SELECT x.division_id, x.order_type, x.order_number,
+           round(CAST(coalesce(CASE WHEN r.line_number IS NULL THEN x.taxable_amount ELSE r.u8 END, 0) AS DECIMAL(38, 2))
+                 * coalesce(x.tax_rate, 0) * 0.01, 2) AS tax
+    FROM order_line_taxes x LEFT JOIN repriced r USING ({_LK})
+),
+order_taxes_after AS (
+    SELECT x.division_id, x.order_type, x.order_number,
+           round(CAST(t.e AS DECIMAL(38, 2)) * coalesce(x.tax_rate, 0) * 0.01, 2) AS tax
+    FROM order_taxes x JOIN totals t USING ({_OK})
+),
+parts AS (
+    SELECT a.division_id, a.order_type, a.order_number,
+        coalesce((SELECT sum(round(CAST(coalesce(unit_tax, 0) AS DECIMAL(38, 2)) * coalesce(qty_ordered, 0), 2))
+                  FROM lines_after l WHERE l.division_id = a.division_id AND l.order_type = a.order_type
+                    AND l.order_number = a.order_number), 0)::DECIMAL(28, 2) AS unit_based,
+        coalesce((SELECT sum(tax) FROM line_taxes_after l WHERE l.division_id = a.division_id
+                    AND l.order_type = a.order_type AND l.order_number = a.order_number), 0)::DECIMAL(28, 2) AS line_based,
+        coalesce((SELECT sum(tax) FROM order_taxes_after l WHERE l.division_id = a.division_id
+                    AND l.order_type = a.order_type AND l.order_number = a.order_number), 0)::DECIMAL(28, 2) AS order_based
+    FROM affected a
+)
+SELECT *, (greatest(unit_based, line_based, order_based) - least(unit_based, line_based, order_based))::DECIMAL(28, 2) AS gap
+FROM parts
+"""
+
+NEW_PRICE_SOURCE_BY_LIST_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT new_price_list AS price_list_id, count(*)::BIGINT AS n_targets,
+       count(*) FILTER (WHERE new_price IS NULL)::BIGINT AS null_new_prices
+FROM targets GROUP BY new_price_list
+"""
+
+STALE_PRICE_AGE_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT floor((DATE '2026-01-01' - h.issue_date) / 30)::INTEGER AS age_months,
+       count(*)::BIGINT AS n_targets,
+       count(DISTINCT (t.division_id, t.order_type, t.order_number))::BIGINT AS n_orders
+FROM targets t JOIN order_headers h USING ({_OK})
+GROUP BY 1
+"""
+
+REPRICE_STABLE_PRECEDENCE_SQL = f"""
+WITH {SELECTION_CTES},
+reference AS (
+    SELECT product_id, unit_price AS reference_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id
+                                     ORDER BY list_rank, unit_price NULLS FIRST, price_list_id) AS rn
+        FROM chosen_prices) x
+    WHERE rn = 1
+)
+SELECT {_LK}, p.product_id, p.unit_price_excl_tax AS old_price, r.reference_price AS new_price
+FROM pending p JOIN reference r USING (product_id)
+WHERE coalesce(p.unit_price_excl_tax, -1) <> coalesce(r.reference_price, -1)
+"""
+
+ORDER_LINE_CHANGES_SQL = f"""
+{_CTES}
+SELECT l.division_id, l.order_type, l.order_number, l.line_number, l.product_id,
+       l.qty_ordered, l.qty_invoiced, l.qty_delivered,
+       r.p1::DECIMAL(18, 4) AS unit_price_excl_tax, r.u2 AS unit_tax_amount, r.u3 AS unit_price_incl_tax,
+       r.u4 AS gross_subtotal_excl_tax, r.u5 AS gross_subtotal_incl_tax,
+       r.u6 AS line_discount_excl_tax, r.u7 AS line_discount_incl_tax,
+       r.u8 AS net_subtotal_excl_tax, r.u9 AS net_subtotal_incl_tax, r.u10 AS net_unit_price_excl_tax,
+       l.line_note, l.modified_at
+FROM order_lines l JOIN repriced r USING ({_LK})
+WHERE l.unit_price_excl_tax IS DISTINCT FROM r.p1
+   OR l.unit_tax_amount IS DISTINCT FROM r.u2 OR l.unit_price_incl_tax IS DISTINCT FROM r.u3
+   OR l.gross_subtotal_excl_tax IS DISTINCT FROM r.u4 OR l.gross_subtotal_incl_tax IS DISTINCT FROM r.u5
+   OR l.line_discount_excl_tax IS DISTINCT FROM r.u6 OR l.line_discount_incl_tax IS DISTINCT FROM r.u7
+   OR l.net_subtotal_excl_tax IS DISTINCT FROM r.u8 OR l.net_subtotal_incl_tax IS DISTINCT FROM r.u9
+   OR l.net_unit_price_excl_tax IS DISTINCT FROM r.u10
+"""
+
+STREAM_STALE_LINE_DETECTION_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT {_LK}, product_id, unit_price_excl_tax AS old_price, new_price,
+       n_candidates::BIGINT AS n_candidates, modified_at
+FROM targets
+"""
+
+DISTINCT_PRICE_ROWS_SQL = """
+SELECT DISTINCT price_list_id, product_id, unit_price, modified_at FROM price_list_items
+"""
+
+PENDING_VALUE_DAILY_SQL = """
+SELECT CAST(timezone('UTC', modified_at) AS DATE) AS day, division_id,
+       count(*)::BIGINT AS n_lines,
+       sum(coalesce(net_subtotal_excl_tax, 0))::DECIMAL(28, 2) AS open_net_excl
+FROM order_lines
+WHERE qty_invoiced < qty_ordered AND qty_delivered < qty_ordered
+GROUP BY ALL
+"""
+
+PRICE_CHANGE_TRIGGERS_SQL = f"""
+WITH {SELECTION_CTES}
+SELECT t.product_id, count(*)::BIGINT AS n_targets,
+       (SELECT max(modified_at) FROM price_list_items p
+         WHERE p.product_id = t.product_id AND p.price_list_id IN ('4', '7')) AS last_change
+FROM targets t GROUP BY t.product_id
+"""

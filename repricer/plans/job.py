@@ -12,6 +12,7 @@ Counters count rows matched, not values changed. They are collected with
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -42,6 +43,8 @@ from repricer.operators.updates import (
 )
 from repricer.sources import runs
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RepricePlan:
@@ -180,6 +183,7 @@ def run_reprice(
     )
     n_targets = int(stats["n"])
     if n_targets == 0:
+        log.info("%s (run %s)", NO_TARGETS_MESSAGE, run_dir)
         write_tables({name: t.get(name) for name in OUTPUT_TABLES}, run_dir, observe=False)
         runs.write_run_info(spark, run_dir, NO_TARGETS_MESSAGE)
         counters = {c: 0 for c in SUMMARY_COLUMNS}

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repricer.functions.dates import utc_day
 from repricer.functions.money import z
 from repricer.model import BASE_SCOPE, LK, Scope
 from repricer.operators.joins import bounded_broadcast
@@ -141,7 +142,7 @@ def stream_pending_value_daily(
     paths = StreamPaths(spark, "pending_daily", checkpoint, output)
     lines = table_stream(spark, source, "order_lines", max_files_per_trigger)
     pending = lines.filter(is_pending()).select(
-        F.to_date(F.col("modified_at")).alias("day"), "division_id", "net_subtotal_excl_tax"
+        utc_day(F.col("modified_at")).alias("day"), "division_id", "net_subtotal_excl_tax"
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
