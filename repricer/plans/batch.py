@@ -259,13 +259,18 @@ def reprice_until_stable(
     state = reuse(state.join(candidates, "product_id", "left"))
     for k in range(1, max_runs + 1):
         cands = F.coalesce(F.col("candidates"), F.array().cast(CANDIDATES_TYPE))
-        differing = F.filter(cands, lambda c: price_key(c["unit_price"]) != price_key(F.col("price")))
-        is_target = F.size(differing) > 0
-        step = state.select(
+        # Differing rows get their own projection: inside a lambda, a name that
+        # the same select list redefines (``price``) would bind to the new value.
+        marked = state.withColumn(
+            "_differing",
+            F.filter(cands, lambda c: price_key(c["unit_price"]) != price_key(F.col("price"))),
+        )
+        is_target = F.size("_differing") > 0
+        step = marked.select(
             *LK,
             "product_id",
             "candidates",
-            F.when(is_target, F.array_min(differing)["unit_price"]).otherwise(F.col("price")).alias("price"),
+            F.when(is_target, F.array_min("_differing")["unit_price"]).otherwise(F.col("price")).alias("price"),
             F.col("price").alias("price_prev"),
             F.col("price_prev").alias("_price_prev2"),
             (F.col("runs_as_target") + is_target.cast("int")).alias("runs_as_target"),
