@@ -36,3 +36,24 @@ def broadcast_if_counted(df: DataFrame, n_rows: int, max_rows: int | None = None
     """Like ``bounded_broadcast`` when the row count is already known."""
     limit = broadcast_limit(df) if max_rows is None else max_rows
     return F.broadcast(df) if n_rows <= limit else df
+
+
+def fits_broadcast(df: DataFrame, n_rows: int | None) -> bool:
+    """Whether ``df`` (of ``n_rows`` rows, counted here if not known) may be broadcast."""
+    limit = broadcast_limit(df)
+    if n_rows is None:
+        n_rows = df.limit(limit + 1).count()
+    return n_rows <= limit
+
+
+def change_side(df: DataFrame, n_rows: int | None) -> DataFrame:
+    """A key-unique change set prepared for a join with a large table.
+
+    Broadcast when counted small. Otherwise hinted as the build side of a
+    shuffled hash join: both sides are shuffled on the key, but the large
+    table is hashed against the change set rather than sorted, and adaptive
+    execution still splits skewed partitions.
+    """
+    if fits_broadcast(df, n_rows):
+        return F.broadcast(df)
+    return df.hint("shuffle_hash")

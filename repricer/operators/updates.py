@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from repricer.functions.money import null_safe_differs, pct, r2, z
 from repricer.model import LK, MONEY, OK, REPRICED_LINE_COLUMNS
-from repricer.operators.joins import broadcast_if_counted, bounded_broadcast
+from repricer.operators.joins import change_side, fits_broadcast
 
 SUMMED_RATE_TYPE = "decimal(12,4)"
 
@@ -46,11 +46,7 @@ def apply_updates(
     from before (null-safe).
     """
     marker = f"{flag}__m"
-    marked = changes.withColumn(marker, F.lit(True))
-    if changes_rows is None:
-        marked = bounded_broadcast(marked)
-    else:
-        marked = broadcast_if_counted(marked, changes_rows)
+    marked = change_side(changes.withColumn(marker, F.lit(True)), changes_rows)
     joined = table.join(marked, list(keys), "left")
     matched = F.col(marker).isNotNull()
     if condition is not None:
@@ -92,10 +88,6 @@ def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int |
     return out
 
 
-def _small(df: DataFrame, n_rows: int | None) -> DataFrame:
-    return bounded_broadcast(df) if n_rows is None else broadcast_if_counted(df, n_rows)
-
-
 def order_totals(
     lines: DataFrame, repriced: DataFrame, affected: DataFrame, n_orders: int | None = None
 ) -> DataFrame:
@@ -105,16 +97,21 @@ def order_totals(
     changes, both partially aggregated before the shuffle on the order key,
     so that neither a hot order nor the full line table is ever shuffled.
     ``n_orders`` (an upper bound on the affected orders, if known) spares
-    the size check of the broadcast.
+    the size check.
+
+    When the affected orders can be broadcast, lines are filtered to them
+    before aggregating. When they cannot, every order is summed first and
+    the per-order sums are joined, so the shuffle carries one partial sum per
+    order and partition instead of every line.
     """
-    stored = (
-        lines.join(_small(affected, n_orders), list(OK), "left_semi")
-        .groupBy(*OK)
-        .agg(
-            F.sum(z(F.col("net_subtotal_excl_tax"))).alias("_stored_excl"),
-            F.sum(z(F.col("net_subtotal_incl_tax"))).alias("_stored_incl"),
-        )
-    )
+    sums = [
+        F.sum(z(F.col("net_subtotal_excl_tax"))).alias("_stored_excl"),
+        F.sum(z(F.col("net_subtotal_incl_tax"))).alias("_stored_incl"),
+    ]
+    if fits_broadcast(affected, n_orders):
+        stored = lines.join(F.broadcast(affected), list(OK), "left_semi").groupBy(*OK).agg(*sums)
+    else:
+        stored = lines.groupBy(*OK).agg(*sums)
     delta = repriced.groupBy(*OK).agg(
         F.sum(z(F.col("net_subtotal_excl_tax")) - z(F.col("old_net_subtotal_excl_tax"))).alias("_d_excl"),
         F.sum(z(F.col("net_subtotal_incl_tax")) - z(F.col("old_net_subtotal_incl_tax"))).alias("_d_incl"),
@@ -165,12 +162,10 @@ def positive_header_discount_rates(
     header_discounts: DataFrame, affected: DataFrame, n_orders: int | None = None
 ) -> DataFrame:
     """Per affected order: sum of its positive header discount rates (repeats count)."""
-    return (
-        header_discounts.filter(F.col("discount_pct") > 0)
-        .join(_small(affected, n_orders), list(OK), "left_semi")
-        .groupBy(*OK)
-        .agg(F.sum("discount_pct").cast(SUMMED_RATE_TYPE).alias("_hd_rate"))
-    )
+    positive = header_discounts.filter(F.col("discount_pct") > 0)
+    if fits_broadcast(affected, n_orders):
+        positive = positive.join(F.broadcast(affected), list(OK), "left_semi")
+    return positive.groupBy(*OK).agg(F.sum("discount_pct").cast(SUMMED_RATE_TYPE).alias("_hd_rate"))
 
 
 def repriced_header_discounts(

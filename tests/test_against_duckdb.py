@@ -119,3 +119,26 @@ def test_full_run_matches_duckdb(spark, folder):
     for name, statement in RUN_TABLES.items():
         assert_same(run.table(spark, name), con, statement)
     assert_same(run.summary(spark), con, sql.REPRICE_SUMMARY_SQL)
+
+
+def test_full_run_without_broadcasts_matches_duckdb(spark, data_root):
+    """The plan used when change sets outgrow the broadcast bound, as at full scale."""
+    folder = str(data_root / "sf0.01")
+    saved = {k: spark.conf.get(k, None) for k in ("repricer.broadcast.maxRows", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("repricer.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = batch.run(spark, folder)
+        con = duck(folder)
+        for name, statement in RUN_TABLES.items():
+            assert_same(run.table(spark, name), con, statement)
+        assert_same(run.summary(spark), con, sql.REPRICE_SUMMARY_SQL)
+        for name in ("repricing_impact_by_order", "tax_method_divergence", "unknown_product_lines"):
+            fn, statement = CASES[name]
+            assert_same(fn(spark, folder), con, statement)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
