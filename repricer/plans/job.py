@@ -1,10 +1,11 @@
 """The whole repricing job: select, reprice, roll up, update children, report.
 
 ``reprice_plan`` builds the job as lazy DataFrames (for dry runs and reports).
-``run_reprice`` executes it: it checks keys, writes the repriced targets to the
-run folder (this both cuts lineage and lets the five table updates reuse them),
-then writes the six updated tables and, last of all, the one-row summary. A
-run folder without its summary is an incomplete run and is never read back.
+``run_reprice`` executes it: it checks keys while it writes the repriced
+targets to a staging folder (this both cuts lineage and lets the table
+updates reuse them), then writes the six updated tables into a new run folder
+and, last of all, the one-row summary. A run folder without its summary is an
+incomplete run and is never read back.
 
 Counters count rows matched, not values changed. They are collected with
 ``DataFrame.observe`` while each table is written, so no table is scanned twice.
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from repricer.model import (
     NO_TARGETS_MESSAGE,
-    OK,
     OUTPUT_TABLES,
     SUMMARY_COLUMNS,
     SUMMARY_SCHEMA,
@@ -168,19 +168,27 @@ def run_reprice(
 
     ``inputs`` are the caller's source paths; the run refuses to write into
     any of them or below them.
+
+    Independent steps run as concurrent Spark jobs: the key check beside the
+    target selection (staged outside the run folder, so nothing is written
+    into it unless the keys are sound), and the three tables that need only
+    the targets beside the order totals and the three tables that need them.
     """
-    ensure_unique_keys(t)
+    stage = runs.staging_folder(spark)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        keys = pool.submit(ensure_unique_keys, t)
+        selected = pool.submit(
+            runs.materialize_at,
+            spark,
+            reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts),
+            f"{stage}/targets",
+            "targets",
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
+        )
+        keys.result()
+        repriced, stats = selected.result()
     run_dir = runs.new_run(spark, runs_root, inputs)
-
-    repriced = reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts)
-    repriced, stats = runs.materialize(
-        spark,
-        repriced,
-        run_dir,
-        "targets",
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
-    )
     n_targets = int(stats["n"])
     if n_targets == 0:
         log.info("%s (run %s)", NO_TARGETS_MESSAGE, run_dir)
@@ -191,17 +199,31 @@ def run_reprice(
         return Run(run_dir, counters, NO_TARGETS_MESSAGE)
 
     # Affected orders are at most as many as targets: a bound for the broadcast.
-    totals, tstats = runs.materialize(
-        spark,
-        order_totals(t.order_lines, repriced, affected_orders(repriced), n_targets),
-        run_dir,
-        "totals",
-        F.count(F.lit(1)).alias("n"),
-    )
-    n_orders = int(tstats["n"])
-    affected = totals.select(*OK)
-    flagged = build_tables(t, repriced, affected, totals, n_targets, n_orders)
-    observed = write_tables(flagged, run_dir, observe=True)
+    affected = affected_orders(repriced)
+    line_tables = {
+        "order_lines": repriced_order_lines(t.order_lines, repriced, n_targets),
+        "order_line_discounts": repriced_line_discounts(t.order_line_discounts, repriced, n_targets),
+        "order_line_taxes": repriced_line_taxes(t.order_line_taxes, repriced, affected, n_targets, n_targets),
+    }
+    with ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 1) as pool:
+        line_writes = [pool.submit(_write_observed, n, df, run_dir) for n, df in line_tables.items()]
+        totals, tstats = runs.materialize(
+            spark,
+            order_totals(t.order_lines, repriced, affected, n_targets),
+            run_dir,
+            "totals",
+            F.count(F.lit(1)).alias("n"),
+        )
+        n_orders = int(tstats["n"])
+        order_tables = {
+            "order_headers": repriced_order_headers(t.order_headers, totals, n_orders),
+            "order_header_discounts": repriced_header_discounts(t.order_header_discounts, totals, n_orders),
+            "order_taxes": repriced_order_taxes(t.order_taxes, totals, n_orders),
+        }
+        order_writes = [pool.submit(_write_observed, n, df, run_dir) for n, df in order_tables.items()]
+        observed: dict[str, int] = {}
+        for f in line_writes + order_writes:
+            observed.update(f.result())
     runs.write_run_info(spark, run_dir, None)
 
     counters = {

@@ -76,7 +76,18 @@ def materialize(
     ``metrics`` (aggregate columns) are observed during the write and
     returned with the re-read frame, so they cost no extra pass.
     """
-    path = f"{run_dir}/{WORK}/{name}"
+    return materialize_at(spark, df, f"{run_dir}/{WORK}/{name}", name, *metrics)
+
+
+def staging_folder(spark: SparkSession) -> str:
+    """A fresh folder for intermediate tables made before a run folder exists."""
+    return new_folder(f"{checkpoint_root(spark)}/repricer/staging", "stage")
+
+
+def materialize_at(
+    spark: SparkSession, df: DataFrame, path: str, name: str, *metrics: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize`` into an explicit path."""
     obs = Observation(f"materialize_{name}_{uuid.uuid4().hex[:8]}") if metrics else None
     if obs is not None:
         df = df.observe(obs, *metrics)
