@@ -8,8 +8,9 @@ LK = OK + line_number. Money, prices, quantities and rates are exact decimals.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
-from dataclasses import dataclass, fields, replace
+import threading
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -224,24 +225,39 @@ BASE_SCOPE = Scope(
 )
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The eight input tables of one repricing run, typed as in ``SCHEMAS``."""
+    """The eight input tables of one repricing run, typed as in ``SCHEMAS``.
+
+    Each table is given as a DataFrame or as a function that makes one; a
+    function is called the first time its table is used, so a query that
+    reads four tables never lists or inspects the other four.
+    """
 
-    order_headers: DataFrame
-    order_lines: DataFrame
-    order_taxes: DataFrame
-    order_line_taxes: DataFrame
-    order_line_discounts: DataFrame
-    order_header_discounts: DataFrame
-    products: DataFrame
-    price_list_items: DataFrame
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]):
+        missing = set(TABLE_NAMES) - set(frames)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._frames: dict[str, DataFrame | Callable[[], DataFrame]] = dict(frames)
+        self._lock = threading.Lock()
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        with self._lock:
+            frame = self._frames[name]
+            if not isinstance(frame, DataFrame):
+                frame = frame()
+                self._frames[name] = frame
+            return frame
 
-    def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.get(name)
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.get(name)) for name in TABLE_NAMES]
 
     def with_tables(self, **changes: DataFrame) -> Tables:
-        return replace(self, **changes)
+        with self._lock:
+            frames = dict(self._frames)
+        frames.update(changes)
+        return Tables(**frames)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,18 @@ def typed(df: DataFrame, table: str) -> DataFrame:
     A known column missing from the source is added as a typed null, so
     callers that hold only the columns the job reads can still run it.
     """
-    present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
     known = []
     for name, dtype in SCHEMAS[table]:
-        if name in present:
+        if name in types:
             col = F.col(name)
-            if df.schema[name].dataType != dtype:
+            if types[name] != dtype:
                 col = col.cast(dtype)
         else:
             col = F.lit(None).cast(dtype)
         known.append(col.alias(name))
     names = {n for n, _ in SCHEMAS[table]}
-    extras = [F.col(c) for c in df.columns if c not in names]
+    extras = [F.col(c) for c in types if c not in names]
     return df.select(*known, *extras)
 
 
@@ -58,5 +59,5 @@ def load_tables(spark: SparkSession, source: str | Mapping[str, DataFrame] | Tab
     if isinstance(source, Mapping):
         frames = {name: typed(source[name], name) for name in TABLE_NAMES}
     else:
-        frames = {name: read_table(spark, source, name) for name in TABLE_NAMES}
+        frames = {name: partial(read_table, spark, source, name) for name in TABLE_NAMES}
     return Tables(**frames)
