@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from repricer.functions.money import price_key
 from repricer.model import LK, OK, Scope, Tables
-from repricer.operators.joins import bounded_broadcast
+from repricer.operators.joins import bounded_broadcast, fits_broadcast
 
 
 def is_pending(lines_prefix: str = "") -> Column:
@@ -104,6 +104,18 @@ def price_candidates(prices: DataFrame, scope: Scope) -> DataFrame:
     return rows.groupBy("product_id").agg(F.collect_list("c").alias("candidates"))
 
 
+def candidates_for_join(prices: DataFrame, scope: Scope) -> DataFrame:
+    """``price_candidates``, broadcast when the chosen rows are few enough.
+
+    The chosen rows bound the number of grouped candidates, and counting them
+    needs no shuffle, unlike counting the grouped result.
+    """
+    candidates = price_candidates(prices, scope)
+    if fits_broadcast(chosen_price_rows(prices, scope).select("product_id"), None):
+        return F.broadcast(candidates)
+    return candidates
+
+
 CANDIDATES_TYPE = (
     "array<struct<list_rank:int,has_price:int,unit_price:decimal(18,4),price_list_id:string>>"
 )
@@ -111,7 +123,7 @@ CANDIDATES_TYPE = (
 
 def _match_prices(pending: DataFrame, prices: DataFrame, scope: Scope, how: str) -> DataFrame:
     """Pending lines with their differing candidate rows (``how``: inner or left)."""
-    candidates = bounded_broadcast(price_candidates(prices, scope))
+    candidates = candidates_for_join(prices, scope)
     stored = F.col("unit_price_excl_tax")
     cands = F.coalesce(F.col("candidates"), F.array().cast(CANDIDATES_TYPE))
     differing = F.filter(cands, lambda c: price_key(c["unit_price"]) != price_key(stored))

@@ -356,3 +356,30 @@ def load_order_tables(spark: SparkSession, source) -> DataFrame:
         )
     return _union_all(frames)
 
+
+
+def order_tax_consistency(spark: SparkSession, source) -> DataFrame:
+    """Order tax rows whose stored base or tax disagrees with their order.
+
+    For each order_taxes row with a header (order key matched exactly):
+    ``base_ok`` when taxable_amount equals the header's total_excl_tax, and
+    ``tax_ok`` when tax_amount equals r(taxable_amount * tax_rate / 100), null
+    read as 0; a null stored value fails. These are the values a repricing
+    run writes for affected orders, so the audit shows how far the stored
+    rows have drifted. One row per failing tax row, repeats kept.
+    """
+    t = load_tables(spark, source)
+    heads = t.order_headers.select(*OK, F.col("total_excl_tax").alias("_order_total"))
+    rows = t.order_taxes.join(heads, list(OK))
+    expected_tax = r2(z(F.col("taxable_amount")) * pct(z(F.col("tax_rate"))))
+    checked = rows.select(
+        *OK,
+        "tax_id",
+        "tax_rate",
+        "taxable_amount",
+        "tax_amount",
+        F.col("_order_total").alias("order_total_excl_tax"),
+        _equal_or_fail(F.col("taxable_amount"), F.col("_order_total")).alias("base_ok"),
+        _equal_or_fail(F.col("tax_amount"), expected_tax).alias("tax_ok"),
+    )
+    return checked.filter(~(F.col("base_ok") & F.col("tax_ok")))

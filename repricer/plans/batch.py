@@ -17,8 +17,8 @@ from repricer.operators.joins import bounded_broadcast
 from repricer.operators.selection import (
     CANDIDATES_TYPE,
     affected_orders,
+    candidates_for_join,
     pending_lines,
-    price_candidates,
     target_lines,
 )
 from repricer.operators.updates import order_totals
@@ -247,7 +247,7 @@ def reprice_until_stable(
     ``max_runs`` runs.
     """
     t = load_tables(spark, source)
-    candidates = bounded_broadcast(price_candidates(t.price_list_items, scope))
+    candidates = candidates_for_join(t.price_list_items, scope)
     state = pending_lines(t, scope).select(
         *LK,
         "product_id",

@@ -687,3 +687,15 @@ SELECT t.product_id, count(*)::BIGINT AS n_targets,
          WHERE p.product_id = t.product_id AND p.price_list_id IN ('4', '7')) AS last_change
 FROM targets t GROUP BY t.product_id
 """
+
+ORDER_TAX_CONSISTENCY_SQL = f"""
+WITH checked AS (
+    SELECT x.division_id, x.order_type, x.order_number, x.tax_id, x.tax_rate, x.taxable_amount,
+           x.tax_amount, h.total_excl_tax AS order_total_excl_tax,
+           coalesce(x.taxable_amount = h.total_excl_tax, false) AS base_ok,
+           coalesce(x.tax_amount = round(CAST(coalesce(x.taxable_amount, 0) AS DECIMAL(38, 2))
+                                         * coalesce(x.tax_rate, 0) * 0.01, 2), false) AS tax_ok
+    FROM order_taxes x JOIN order_headers h USING ({_OK})
+)
+SELECT * FROM checked WHERE NOT (base_ok AND tax_ok)
+"""
