@@ -11,12 +11,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repricer.functions.money import pct, price_key, r2, z
 from repricer.model import BASE_SCOPE, LK, MONEY, OK, Scope
 from repricer.operators.joins import bounded_broadcast
+from repricer.operators.prefix import running_sum
 from repricer.operators.selection import affected_orders, pending_lines, price_candidates
 from repricer.operators.updates import order_totals
 from repricer.plans.job import repriced_targets
@@ -52,12 +53,16 @@ def header_discount_share_allocation(
     """Each positive header discount row of an affected order with its share.
 
     The order's whole discount W = r(E*S/100) (E, I the new totals, S the sum
-    of positive rates) is split in proportion to each row's rate: every row
-    gets the floor of its exact share in cents, and the cents left over go to
-    the rows with the largest remainders, so the rows add up to W exactly and
-    each is within one cent of its exact share. Ties go to the lower
-    discount id; repeated rows are identical, so which of them gets a cent
-    does not change the result.
+    of positive rates, repeats included) is split by cumulative rounding: with
+    C the running sum of rates up to and including a row (in discount id
+    order), the row gets floor(|W| * C / S) - floor(|W| * (C - rate) / S)
+    cents, signed like W. The shares add up to W exactly and each is within
+    one cent of its exact share W * rate / S. Repeated rows are identical, so
+    which of them gets an odd cent does not change the result.
+
+    Only a running sum is needed, and it is computed without sending an
+    order's rows to one task (``operators.prefix``), so an order with very
+    many discount rows stays parallel.
     """
     t = load_tables(spark, source)
     repriced = reuse(repriced_targets(t, scope))
@@ -66,32 +71,23 @@ def header_discount_share_allocation(
     rows = t.order_header_discounts.filter(F.col("discount_pct") > 0).join(
         bounded_broadcast(totals), list(OK)
     )
-    w_order = Window.partitionBy(*OK)
-    s = F.sum("discount_pct").over(w_order).cast("decimal(12,4)")
-    rows = rows.withColumn("_s", s)
     # Rates in ten-thousandths, so every share is a ratio of exact integers.
-    rows = rows.withColumn("_p", (F.col("discount_pct") * 10000).cast("decimal(38,0)")).withColumn(
-        "_sp", (F.col("_s") * 10000).cast("decimal(38,0)")
-    )
+    units = (F.col("discount_pct") * 10000).cast("decimal(38,0)")
+    rates = rows.groupBy(*OK).agg(F.sum(units).alias("_s_units"))
+    rows = running_sum(rows, OK, ["discount_id", "discount_pct"], units, "_c_units")
+    rows = rows.join(rates, list(OK)).withColumn("_p_units", units)
+    s = (F.col("_s_units") / 10000).cast("decimal(12,4)")
     out = rows
     for kind, total in (("excl", "new_total_excl"), ("incl", "new_total_incl")):
-        whole = r2(F.col(total) * pct(z(F.col("_s"))))
-        cents = (whole * 100).cast("decimal(38,0)")
-        num = F.abs(cents) * F.col("_p")
-        floor_c = F.expr(f"_num_{kind} div _sp")
-        out = out.withColumn(f"_cents_{kind}", cents).withColumn(f"_num_{kind}", num)
-        out = out.withColumn(f"_floor_{kind}", floor_c)
-        out = out.withColumn(
-            f"_rem_{kind}", F.col(f"_num_{kind}") - F.col(f"_floor_{kind}") * F.col("_sp")
-        )
-        left = F.abs(F.col(f"_cents_{kind}")) - F.sum(f"_floor_{kind}").over(w_order)
-        rank = F.row_number().over(
-            w_order.orderBy(F.col(f"_rem_{kind}").desc(), F.col("discount_id").asc_nulls_last())
+        cents = (r2(F.col(total) * pct(z(s))) * 100).cast("decimal(38,0)")
+        whole = F.abs(cents)
+        upto = F.expr(f"(_w_{kind} * _c_units) div _s_units")
+        before = F.expr(f"(_w_{kind} * (_c_units - _p_units)) div _s_units")
+        share = (upto - before).cast("decimal(38,0)")
+        signed = F.when(cents < 0, -share).otherwise(share)
+        out = out.withColumn(f"_w_{kind}", whole).withColumn(
+            f"_share_{kind}", (signed / 100).cast(MONEY)
         )
-        out = out.withColumn(f"_left_{kind}", left).withColumn(f"_rank_{kind}", rank)
-        share = F.col(f"_floor_{kind}") + F.when(F.col(f"_rank_{kind}") <= F.col(f"_left_{kind}"), 1).otherwise(0)
-        signed = F.when(F.col(f"_cents_{kind}") < 0, -share).otherwise(share)
-        out = out.withColumn(f"_share_{kind}", (signed.cast("decimal(38,0)") / 100).cast(MONEY))
     return out.select(
         *OK,
         "discount_id",
