@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from repricer.functions.dates import utc_day
 from repricer.functions.money import z
-from repricer.model import BASE_SCOPE, LK, Scope
+from repricer.model import BASE_SCOPE, LK, OK, Scope
 from repricer.operators.joins import bounded_broadcast
-from repricer.operators.lines import repriced_target_values
+from repricer.operators.lines import reprice_lines, repriced_target_values
 from repricer.operators.selection import (
     chosen_price_rows,
     is_pending,
@@ -33,7 +33,6 @@ from repricer.operators.selection import (
     target_lines,
     targets_among,
 )
-from repricer.plans.job import repriced_targets
 from repricer.sources.tables import load_tables
 from repricer.sources.workspace import reuse
 from repricer.streaming.feeds import (
@@ -202,8 +201,16 @@ def incremental_reprice_checkpointed(
     lines = table_stream(spark, source, "order_lines", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        repriced = repriced_target_values(repriced_targets(t.with_tables(order_lines=batch), scope))
-        write_batch(repriced, paths.output, batch_id)
+        # A batch holds few targets: restrict the rate tables to their orders
+        # (a broadcast semi-join) instead of aggregating them whole each time.
+        targets = reuse(target_lines(t.with_tables(order_lines=batch), scope))
+        orders = bounded_broadcast(targets.select(*OK).distinct())
+        repriced = reprice_lines(
+            targets,
+            t.order_taxes.join(orders, list(OK), "left_semi"),
+            t.order_line_discounts.join(orders, list(OK), "left_semi"),
+        )
+        write_batch(repriced_target_values(repriced), paths.output, batch_id)
 
     run_batches(lines, paths, "incremental_reprice", handle)
     out = read_batches(
