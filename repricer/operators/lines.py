@@ -17,7 +17,7 @@ On a shuffle join Spark's runtime Bloom filter prunes the rate side instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,41 @@ def line_discount_rates(line_discounts: DataFrame) -> DataFrame:
     )
 
 
+def sync_unit_price(new_price: Column) -> Column:
+    """Step 1: the list price, unrounded; may be null."""
+    return new_price.cast(PRICE)
+
+
+def unit_tax(price: Column, order_rate: Column, has_order_tax: Column, stored: Column) -> Column:
+    """Step 2: r(price * summed order rate / 100); the stored value without order tax rows."""
+    return F.when(has_order_tax, r2(z(price) * pct(z(order_rate)))).otherwise(stored)
+
+
+def unit_price_incl_tax(price: Column, unit_tax_amount: Column) -> Column:
+    """Step 3: r(price + unit tax)."""
+    return r2(z(price) + z(unit_tax_amount))
+
+
+def gross_subtotal(unit_price: Column, qty: Column) -> Column:
+    """Steps 4 and 5: r(unit price * ordered quantity)."""
+    return r2(z(unit_price) * z(qty))
+
+
+def line_discount(gross: Column, discount_rate: Column) -> Column:
+    """Steps 6 and 7: r(gross * summed line discount rate / 100); zero without rows."""
+    return r2(z(gross) * pct(z(discount_rate)))
+
+
+def net_subtotal(gross: Column, discount: Column) -> Column:
+    """Steps 8 and 9: r(gross - discount)."""
+    return r2(z(gross) - z(discount))
+
+
+def net_unit_price(price: Column, discount_excl: Column, qty: Column) -> Column:
+    """Step 10: r(price - discount / quantity); null when the quantity is 0."""
+    return r2(z(price) - F.when(qty != 0, z(discount_excl) / qty))
+
+
 def reprice_lines(
     targets: DataFrame,
     order_taxes: DataFrame,
@@ -58,30 +93,25 @@ def reprice_lines(
     ``n_candidates``, ``new_price_list``, the stored values under an ``old_``
     prefix, the repriced values under their own names, and
     ``has_order_tax`` (the order had at least one order_taxes row).
+    Each step reads the rounded column of the step before it; Catalyst fuses
+    the chain into one projection.
     """
     x = targets.join(order_tax_rates(order_taxes), list(OK), "left").join(
         line_discount_rates(line_discounts), list(LK), "left"
     )
     has_tax = F.col("_has_order_tax").isNotNull()
     qty = F.col("qty_ordered")
-    price = F.col("_s1")
-    x = x.withColumn("_s1", F.col("new_price").cast(PRICE))
-    x = x.withColumn(
-        "_s2",
-        F.when(has_tax, r2(z(price) * pct(z(F.col("_order_tax_rate"))))).otherwise(
-            F.col("unit_tax_amount")
-        ),
-    )
-    x = x.withColumn("_s3", r2(z(price) + z(F.col("_s2"))))
-    x = x.withColumn("_s4", r2(z(price) * z(qty)))
-    x = x.withColumn("_s5", r2(z(F.col("_s3")) * z(qty)))
-    disc = pct(z(F.col("_line_discount_pct")))
-    x = x.withColumn("_s6", r2(z(F.col("_s4")) * disc))
-    x = x.withColumn("_s7", r2(z(F.col("_s5")) * disc))
-    x = x.withColumn("_s8", r2(z(F.col("_s4")) - z(F.col("_s6"))))
-    x = x.withColumn("_s9", r2(z(F.col("_s5")) - z(F.col("_s7"))))
-    per_unit_discount = F.when(qty != 0, z(F.col("_s6")) / qty)
-    x = x.withColumn("_s10", r2(z(price) - per_unit_discount))
+    c = F.col
+    x = x.withColumn("_s1", sync_unit_price(c("new_price")))
+    x = x.withColumn("_s2", unit_tax(c("_s1"), c("_order_tax_rate"), has_tax, c("unit_tax_amount")))
+    x = x.withColumn("_s3", unit_price_incl_tax(c("_s1"), c("_s2")))
+    x = x.withColumn("_s4", gross_subtotal(c("_s1"), qty))
+    x = x.withColumn("_s5", gross_subtotal(c("_s3"), qty))
+    x = x.withColumn("_s6", line_discount(c("_s4"), c("_line_discount_pct")))
+    x = x.withColumn("_s7", line_discount(c("_s5"), c("_line_discount_pct")))
+    x = x.withColumn("_s8", net_subtotal(c("_s4"), c("_s6")))
+    x = x.withColumn("_s9", net_subtotal(c("_s5"), c("_s7")))
+    x = x.withColumn("_s10", net_unit_price(c("_s1"), c("_s6"), qty))
     steps = ["_s1", "_s2", "_s3", "_s4", "_s5", "_s6", "_s7", "_s8", "_s9", "_s10"]
     return x.select(
         *LK,
@@ -89,8 +119,8 @@ def reprice_lines(
         "qty_ordered",
         "n_candidates",
         "new_price_list",
-        *[F.col(c).alias(f"old_{c}") for c in REPRICED_LINE_COLUMNS],
-        *[F.col(s).alias(c) for s, c in zip(steps, REPRICED_LINE_COLUMNS)],
+        *[F.col(col).alias(f"old_{col}") for col in REPRICED_LINE_COLUMNS],
+        *[F.col(step).alias(col) for step, col in zip(steps, REPRICED_LINE_COLUMNS)],
         has_tax.alias("has_order_tax"),
     )
 

@@ -64,6 +64,19 @@ class RepricePlan:
     def tables(self) -> dict[str, DataFrame]:
         return {name: strip_flags(df) for name, df in self.flagged.items()}
 
+    def changes(self, name: str) -> DataFrame:
+        """The rows of one updated table whose values differ from before (null-safe).
+
+        This is the delta a caller merges into storage that supports row
+        updates; repeated child rows each appear.
+        """
+        df = self.flagged[name]
+        changed = F.lit(False)
+        for col in df.columns:
+            if col.endswith("_changed"):
+                changed = changed | F.col(col)
+        return strip_flags(df.filter(changed))
+
 
 def strip_flags(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if not c.startswith("_")])

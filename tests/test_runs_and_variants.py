@@ -169,3 +169,13 @@ def test_sample_size_and_seed(spark, small):
         assert abs(s.count() - 0.01 * n) <= bound
     assert multiset(a.collect()) != multiset(b.collect())
     assert a.exceptAll(stale_price_lines(spark, small)).count() == 0
+
+
+def test_plan_changes_equal_line_delta(spark, small):
+    from repricer.plans.job import reprice_plan
+
+    plan = reprice_plan(small, BASE_SCOPE)
+    delta = batch.order_line_changes(spark, small)
+    assert multiset(plan.changes("order_lines").collect()) == multiset(delta.collect())
+    changed_taxes = plan.changes("order_taxes")
+    assert changed_taxes.exceptAll(plan.tables["order_taxes"]).count() == 0
