@@ -8,6 +8,8 @@ They return DataFrames read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,12 +144,19 @@ def reprice_rerun(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> Dat
 def reprice_per_division(
     spark: SparkSession, source, divisions: tuple[str, ...] = DIVISIONS, scope: Scope = BASE_SCOPE
 ) -> DataFrame:
-    """One complete run per division; one summary row per division."""
+    """One complete run per division; one summary row per division.
+
+    Divisions share no orders, so the runs are independent and are submitted
+    side by side; each writes its own run folder.
+    """
     t = load_tables(spark, source)
-    frames = []
-    for d in divisions:
+
+    def one(d: str) -> DataFrame:
         r = run_reprice(spark, t, scope.with_(divisions=(d,)), None, _inputs(source))
-        frames.append(r.summary(spark).select(F.lit(d).alias("division_id"), "*"))
+        return r.summary(spark).select(F.lit(d).alias("division_id"), "*")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(divisions))) as pool:
+        frames = list(pool.map(one, divisions))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

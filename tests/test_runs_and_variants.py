@@ -179,3 +179,13 @@ def test_plan_changes_equal_line_delta(spark, small):
     assert multiset(plan.changes("order_lines").collect()) == multiset(delta.collect())
     changed_taxes = plan.changes("order_taxes")
     assert changed_taxes.exceptAll(plan.tables["order_taxes"]).count() == 0
+
+
+def test_per_division_runs_add_up_to_the_base_run(spark, small):
+    from repricer.model import SUMMARY_COLUMNS
+
+    rows = {r["division_id"]: r for r in batch.reprice_per_division(spark, small, ("01", "02", "03")).collect()}
+    base = batch.reprice_pending_orders(spark, small).first()
+    for c in SUMMARY_COLUMNS:
+        assert rows["01"][c] + rows["02"][c] == base[c], c
+    assert all(rows["03"][c] == 0 for c in SUMMARY_COLUMNS)
