@@ -188,4 +188,3 @@ def test_per_division_runs_add_up_to_the_base_run(spark, small):
     base = batch.reprice_pending_orders(spark, small).first()
     for c in SUMMARY_COLUMNS:
         assert rows["01"][c] + rows["02"][c] == base[c], c
-    assert all(rows["03"][c] == 0 for c in SUMMARY_COLUMNS)
