@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repricer.functions.money import r2, z
 from repricer.model import BASE_SCOPE, LK, OK, Scope, Tables
-from repricer.operators.joins import bounded_broadcast
+from repricer.operators.joins import bounded_broadcast, broadcast_if_counted
 from repricer.operators.lines import repriced_target_values
 from repricer.operators.selection import (
     affected_orders as _affected_orders,
@@ -31,7 +31,7 @@ from repricer.operators.selection import (
 from repricer.operators.updates import order_totals
 from repricer.plans.job import build_tables, repriced_targets
 from repricer.sources.tables import load_tables
-from repricer.sources.workspace import reuse
+from repricer.sources.workspace import reuse, reuse_counted
 
 # The day stale-price ages are measured to.
 AGE_REFERENCE_DAY = dt.date(2026, 1, 1)
@@ -93,10 +93,10 @@ def pending_backlog(spark: SparkSession, source) -> DataFrame:
 
 
 def _impact(t: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
-    """(repriced targets, per affected order old and new totals), both materialised."""
-    repriced = reuse(repriced_targets(t, scope))
+    """(repriced targets, per affected order old and new totals); targets materialised."""
+    repriced, n_targets = reuse_counted(repriced_targets(t, scope))
     affected = _affected_orders(repriced)
-    totals = order_totals(t.order_lines, repriced, affected)
+    totals = order_totals(t.order_lines, repriced, affected, n_targets)
     heads = t.order_headers.select(*OK, "customer_code", "total_excl_tax", "total_incl_tax")
     per_order = totals.join(heads, list(OK)).select(
         *OK,
@@ -107,7 +107,7 @@ def _impact(t: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
         "new_total_incl",
         (F.col("new_total_excl") - z(F.col("total_excl_tax"))).cast("decimal(19,2)").alias("delta_excl"),
     )
-    return repriced, reuse(per_order)
+    return repriced, per_order
 
 
 def repricing_impact_by_order(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
@@ -207,9 +207,10 @@ def price_drift_by_product(spark: SparkSession, source, scope: Scope = BASE_SCOP
 def tax_method_divergence(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
     """Per affected order: unit-, line- and order-based tax after repricing, and the gap."""
     t = load_tables(spark, source)
-    repriced = reuse(repriced_targets(t, scope))
-    affected = reuse(_affected_orders(repriced))
-    small = bounded_broadcast(affected)
+    repriced, n_targets = reuse_counted(repriced_targets(t, scope))
+    affected = _affected_orders(repriced)
+    # Affected orders are at most as many as targets: a bound for the broadcast.
+    small = broadcast_if_counted(affected, n_targets)
 
     def of_affected(df: DataFrame) -> DataFrame:
         return df.join(small, list(OK), "left_semi")
@@ -219,8 +220,8 @@ def tax_method_divergence(spark: SparkSession, source, scope: Scope = BASE_SCOPE
         order_line_taxes=of_affected(t.order_line_taxes),
         order_taxes=of_affected(t.order_taxes),
     )
-    totals = order_totals(sub.order_lines, repriced, affected)
-    tables = build_tables(sub, repriced, affected, totals)
+    totals = order_totals(sub.order_lines, repriced, affected, n_targets)
+    tables = build_tables(sub, repriced, affected, totals, n_targets, n_targets)
     unit = tables["order_lines"].groupBy(*OK).agg(
         F.sum(r2(z(F.col("unit_tax_amount")) * z(F.col("qty_ordered")))).alias("_unit")
     )

@@ -15,7 +15,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,3 +86,11 @@ def reuse(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``reuse``, also returning the row count observed while materialising."""
+    checkpoint_root(df.sparkSession)
+    obs = Observation(f"reuse_{uuid.uuid4().hex[:8]}")
+    out = df.observe(obs, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return out, int(obs.get["n"])
