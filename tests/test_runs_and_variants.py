@@ -55,7 +55,9 @@ def _simulate_until_stable(lines, rows, max_runs=10):
     return {line: (n, prices[line], line in last_targets) for line, n in runs_as_target.items()}
 
 
-def test_until_stable_matches_simulation(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_until_stable_matches_simulation(spark, data_root, folder):
+    small = load_tables(spark, str(data_root / folder))
     got = {
         tuple(r[c] for c in LK): (r["runs_as_target"], r["final_price"], r["oscillates"])
         for r in batch.reprice_until_stable(spark, small).collect()
