@@ -630,16 +630,16 @@ GROUP BY 1
 
 REPRICE_STABLE_PRECEDENCE_SQL = f"""
 WITH {SELECTION_CTES},
-reference AS (
-    SELECT product_id, unit_price AS reference_price FROM (
+precedence AS (
+    SELECT product_id, unit_price AS precedence_price FROM (
         SELECT *, row_number() OVER (PARTITION BY product_id
                                      ORDER BY list_rank, unit_price NULLS FIRST, price_list_id) AS rn
         FROM chosen_prices) x
     WHERE rn = 1
 )
-SELECT {_LK}, p.product_id, p.unit_price_excl_tax AS old_price, r.reference_price AS new_price
-FROM pending p JOIN reference r USING (product_id)
-WHERE coalesce(p.unit_price_excl_tax, -1) <> coalesce(r.reference_price, -1)
+SELECT {_LK}, p.product_id, p.unit_price_excl_tax AS old_price, r.precedence_price AS new_price
+FROM pending p JOIN precedence r USING (product_id)
+WHERE coalesce(p.unit_price_excl_tax, -1) <> coalesce(r.precedence_price, -1)
 """
 
 ORDER_LINE_CHANGES_SQL = f"""

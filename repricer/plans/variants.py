@@ -1,6 +1,6 @@
 """Opt-in departures from the routine job, for teams that want them.
 
-* Stable precedence: choose one reference price per product by list order
+* Stable precedence: choose one precedence price per product by list order
   before comparing, so that a rerun finds nothing to change (the routine job
   compares against every chosen row, so disagreeing lists flip a price on
   every run).
@@ -25,25 +25,25 @@ from repricer.sources.tables import load_tables
 from repricer.sources.workspace import reuse
 
 
-def reference_prices(prices: DataFrame, scope: Scope) -> DataFrame:
+def precedence_prices(prices: DataFrame, scope: Scope) -> DataFrame:
     """One price per product: earliest chosen list, then lowest price, null first."""
     best = F.array_min("candidates")
     return price_candidates(prices, scope).select(
-        "product_id", best["unit_price"].alias("reference_price")
+        "product_id", best["unit_price"].alias("precedence_price")
     )
 
 
 def reprice_stable_precedence(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
-    """Targets against one reference price per product; a rerun finds none."""
+    """Targets against one precedence price per product; a rerun finds none."""
     t = load_tables(spark, source)
-    refs = bounded_broadcast(reference_prices(t.price_list_items, scope))
+    refs = bounded_broadcast(precedence_prices(t.price_list_items, scope))
     lines = pending_lines(t, scope).join(refs, "product_id")
-    stale = price_key(F.col("unit_price_excl_tax")) != price_key(F.col("reference_price"))
+    stale = price_key(F.col("unit_price_excl_tax")) != price_key(F.col("precedence_price"))
     return lines.filter(stale).select(
         *LK,
         "product_id",
         F.col("unit_price_excl_tax").alias("old_price"),
-        F.col("reference_price").alias("new_price"),
+        F.col("precedence_price").alias("new_price"),
     )
 
 
