@@ -21,6 +21,7 @@ from repricer.functions.money import pct, r2, z
 from repricer.model import BASE_SCOPE, LK, OK, TABLE_KEYS, TABLE_NAMES, Scope
 from repricer.operators.checks import validate_order_keys as _validate_order_keys
 from repricer.operators.joins import bounded_broadcast
+from repricer.operators.repeats import repeat_stats
 from repricer.operators.selection import (
     chosen_price_rows,
     classified_pending_lines,
@@ -152,11 +153,8 @@ def orphan_child_rows(spark: SparkSession, source) -> DataFrame:
 
 def _repeat_stats(df: DataFrame, name: str) -> DataFrame:
     """Rows equal in every column (null equal to null): groups and extra rows."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.lit(name).alias("table_name"),
-        F.count_if(F.col("_n") > 1).cast("long").alias("repeated_groups"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows"),
+    return repeat_stats(df).select(
+        F.lit(name).alias("table_name"), "repeated_groups", "extra_rows"
     )
 
 
@@ -331,33 +329,39 @@ def validate_order_keys(spark: SparkSession, source) -> DataFrame:
 
 
 def load_order_tables(spark: SparkSession, source) -> DataFrame:
-    """Row counts, null keys and exact repeated rows of the eight typed tables."""
+    """Row counts, null keys and exact repeated rows of the eight typed tables.
+
+    Null keys are counted in a plain scan; repeated rows with the two-phase
+    hash-then-verify count of ``operators.repeats``, which shuffles whole
+    rows only when many rows are suspects.
+    """
     t = load_tables(spark, source)
     frames = []
     for name in TABLE_NAMES:
         df = t.get(name)
-        keys = TABLE_KEYS[name]
         null_key = F.lit(False)
-        for k in keys:
+        for k in TABLE_KEYS[name]:
             null_key = null_key | F.col(k).isNull()
-        groups = df.groupBy(*df.columns).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.first(null_key).alias("_null_key"),
+        nulls = df.agg(F.count_if(null_key).cast("long").alias("null_key_rows"))
+        stats = repeat_stats(df).select(
+            "row_count", (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")
         )
-        frames.append(
-            groups.agg(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_n"))), F.lit(0))
-                .cast("long")
-                .alias("null_key_rows"),
-                F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-            )
+        row = stats.unionByName(
+            nulls.select(
+                F.lit(0).cast("long").alias("row_count"),
+                F.lit(0).cast("long").alias("repeated_rows"),
+                F.col("null_key_rows"),
+            ),
+            allowMissingColumns=True,
+        ).agg(
+            F.sum("row_count").cast("long").alias("row_count"),
+            F.coalesce(F.sum("null_key_rows"), F.lit(0)).cast("long").alias("null_key_rows"),
+            F.sum("repeated_rows").cast("long").alias("repeated_rows"),
         )
+        frames.append(row.select(F.lit(name).alias("table_name"), "*"))
     return _union_all(frames)
 
 
-
 def order_tax_consistency(spark: SparkSession, source) -> DataFrame:
     """Order tax rows whose stored base or tax disagrees with their order.
 

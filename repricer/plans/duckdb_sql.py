@@ -699,3 +699,26 @@ WITH checked AS (
 )
 SELECT * FROM checked WHERE NOT (base_ok AND tax_ok)
 """
+
+_TABLE_KEY_COLUMNS = {
+    "order_headers": _OK,
+    "order_lines": _LK,
+    "order_taxes": _OK,
+    "order_line_taxes": _LK,
+    "order_line_discounts": _LK,
+    "order_header_discounts": _OK,
+    "products": "product_id",
+    "price_list_items": "price_list_id, product_id",
+}
+
+
+def _load_report(table: str, keys: str) -> str:
+    null_key = " OR ".join(f"{k.strip()} IS NULL" for k in keys.split(","))
+    return f"""
+SELECT '{table}' AS table_name, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE {null_key})::BIGINT AS null_key_rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))::BIGINT AS repeated_rows
+FROM {table}"""
+
+
+LOAD_ORDER_TABLES_SQL = "\nUNION ALL".join(_load_report(t, k) for t, k in _TABLE_KEY_COLUMNS.items())

@@ -56,6 +56,7 @@ CASES = {
     "reprice_stable_precedence": (variants.reprice_stable_precedence, sql.REPRICE_STABLE_PRECEDENCE_SQL),
     "order_line_changes": (batch.order_line_changes, sql.ORDER_LINE_CHANGES_SQL),
     "order_tax_consistency": (audits.order_tax_consistency, sql.ORDER_TAX_CONSISTENCY_SQL),
+    "load_order_tables": (audits.load_order_tables, sql.LOAD_ORDER_TABLES_SQL),
     "stream_stale_line_detection": (jobs.stream_stale_line_detection, sql.STREAM_STALE_LINE_DETECTION_SQL),
     "incremental_reprice_checkpointed": (jobs.incremental_reprice_checkpointed, sql.REPRICED_TARGET_LINES_SQL),
     "stream_price_row_dedup": (jobs.stream_price_row_dedup, sql.DISTINCT_PRICE_ROWS_SQL),
