@@ -1,9 +1,9 @@
 """Key checks the repricing job relies on before it writes anything.
 
 Headers must be unique on the order key, lines on the line key and products
-on product_id; otherwise the keyed updates would fan out. Each check is a
-grouped count over the key columns only (the scan reads just those columns
-and partial aggregation runs before the shuffle).
+on product_id; otherwise the keyed updates would fan out. Each check reads
+only the key columns and shuffles two hashes of them per row; only rows whose
+key hashes are shared are grouped on the keys themselves.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repricer.model import LK, OK, Tables
+from repricer.operators.repeats import key_repeat_stats
 
 UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("order_headers", OK),
@@ -26,11 +27,8 @@ class KeyRepeatError(ValueError):
 
 def key_repeats(df: DataFrame, keys: tuple[str, ...], table_name: str) -> DataFrame:
     """One row: distinct key values held by more than one row, and those rows."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    return counts.agg(
-        F.lit(table_name).alias("table_name"),
-        F.count(F.lit(1)).cast("long").alias("key_values_repeated"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_in_repeats"),
+    return key_repeat_stats(df, list(keys)).select(
+        F.lit(table_name).alias("table_name"), "key_values_repeated", "rows_in_repeats"
     )
 
 

@@ -66,3 +66,23 @@ def repeat_stats(df: DataFrame) -> DataFrame:
         suspects = hashed.join(F.broadcast(shared), ["_h1", "_h2"], "left_semi").select(*columns)
         return _combine(once, _exact(suspects, columns), with_singles=True)
     return _combine(once, _exact(df, columns), with_singles=False)
+
+
+def key_repeat_stats(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: ``key_values_repeated`` and ``rows_in_repeats`` for ``keys``.
+
+    Same two phases as ``repeat_stats``: key hashes first, exact key groups
+    only for rows whose key hashes are shared.
+    """
+    hashed = df.select(F.xxhash64(*keys).alias("_h1"), F.hash(*keys).alias("_h2"), *keys)
+    by_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    shared = reuse(by_hash.filter(F.col("_n") > 1).select("_h1", "_h2"))
+    if fits_broadcast(shared, None):
+        rows = hashed.join(F.broadcast(shared), ["_h1", "_h2"], "left_semi")
+    else:
+        rows = hashed
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return groups.agg(
+        F.count(F.lit(1)).cast("long").alias("key_values_repeated"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in_repeats"),
+    )
