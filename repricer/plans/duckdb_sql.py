@@ -14,12 +14,26 @@ from __future__ import annotations
 _LK = "division_id, order_type, order_number, line_number"
 _OK = "division_id, order_type, order_number"
 
-# Scope, pending lines, targets and affected orders of the routine run.
-SELECTION_CTES = f"""
+def _quoted(values: tuple[str, ...]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def selection_ctes(
+    divisions: tuple[str, ...] = ("01", "02"),
+    price_lists: tuple[str, ...] = ("4", "7"),
+    pending_filter: str = "",
+) -> str:
+    """Scope, pending lines, targets and affected orders of one run.
+
+    ``pending_filter`` is an extra condition on the line ``l`` (one order
+    number, one product, one product type).
+    """
+    ranks = " ".join(f"WHEN '{v}' THEN {i}" for i, v in enumerate(price_lists, 1))
+    return f"""
 scoped_orders AS (
     SELECT {_OK} FROM order_headers
     WHERE issue_date > DATE '2024-06-30'
-      AND division_id IN ('01', '02') AND order_type IN ('NP')
+      AND division_id IN ({_quoted(divisions)}) AND order_type IN ('NP')
 ),
 pending AS (
     SELECT l.* FROM order_lines l
@@ -28,11 +42,12 @@ pending AS (
                   WHERE h.division_id = l.division_id AND h.order_type = l.order_type
                     AND h.order_number = l.order_number)
       AND EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+      {pending_filter}
 ),
 chosen_prices AS (
     SELECT product_id, price_list_id, unit_price,
-           CASE price_list_id WHEN '4' THEN 1 WHEN '7' THEN 2 END AS list_rank
-    FROM price_list_items WHERE price_list_id IN ('4', '7')
+           CASE price_list_id {ranks} END AS list_rank
+    FROM price_list_items WHERE price_list_id IN ({_quoted(price_lists)})
 ),
 candidate_pairs AS (
     SELECT p.division_id, p.order_type, p.order_number, p.line_number,
@@ -57,6 +72,10 @@ targets AS (
 affected AS (SELECT DISTINCT {_OK} FROM targets)
 """
 
+
+# Scope, pending lines, targets and affected orders of the routine run.
+SELECTION_CTES = selection_ctes()
+
 # Steps 1 to 10 on the target lines.
 LINE_STEP_CTES = f"""
 order_rates AS (
@@ -274,8 +293,11 @@ LEFT JOIN totals t
   ON t.division_id = x.division_id AND t.order_type = x.order_type AND t.order_number = x.order_number
 """
 
-REPRICE_SUMMARY_SQL = f"""
-{_CTES}
+def reprice_summary_sql(**scope) -> str:
+    """The 18 counters of one run; ``scope`` as in ``selection_ctes``."""
+    ctes = "WITH " + ",".join([selection_ctes(**scope), LINE_STEP_CTES, ORDER_STEP_CTES])
+    return f"""
+{ctes}
 SELECT
   (SELECT coalesce(sum(n_candidates), 0) FROM repriced)::BIGINT AS TargetLines,
   (SELECT count(*) FROM affected)::BIGINT AS AffectedOrders,
@@ -305,6 +327,34 @@ SELECT
     WHERE ({_OK}) IN (SELECT ({_OK}) FROM affected))::BIGINT AS Step17_HeaderTaxAmount
 """
 
+
+REPRICE_SUMMARY_SQL = reprice_summary_sql()
+
+REPRICE_PRODUCT_TYPE_SQL = reprice_summary_sql(
+    pending_filter="AND EXISTS (SELECT 1 FROM products t WHERE t.product_id = l.product_id"
+    " AND t.product_type = 'PROMO')"
+)
+
+REPRICE_NO_TARGETS_SQL = reprice_summary_sql(price_lists=("99",))
+
+# The order number and the product with the most targets of the routine run
+# (ties: the smallest), the parameters of the single-order and single-product runs.
+_BUSIEST_ORDER = f"""(WITH {SELECTION_CTES}
+    SELECT order_number FROM targets GROUP BY order_number
+    ORDER BY count(*) DESC, order_number LIMIT 1)"""
+_BUSIEST_PRODUCT = f"""(WITH {SELECTION_CTES}
+    SELECT product_id FROM targets GROUP BY product_id
+    ORDER BY count(*) DESC, product_id LIMIT 1)"""
+
+REPRICE_SINGLE_ORDER_SQL = reprice_summary_sql(pending_filter=f"AND l.order_number = {_BUSIEST_ORDER}")
+
+REPRICE_SINGLE_PRODUCT_SQL = reprice_summary_sql(pending_filter=f"AND l.product_id = {_BUSIEST_PRODUCT}")
+
+REPRICE_PER_DIVISION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS division_id, * FROM ({reprice_summary_sql(divisions=(d,))})"
+    for d in ("01", "02", "03", "04", "05", "06")
+)
+
 # Pending lines with their target status and stored values, for the reports.
 _CLASSIFIED = f"""
 {_CTES},

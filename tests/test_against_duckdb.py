@@ -57,6 +57,11 @@ CASES = {
     "order_line_changes": (batch.order_line_changes, sql.ORDER_LINE_CHANGES_SQL),
     "order_tax_consistency": (audits.order_tax_consistency, sql.ORDER_TAX_CONSISTENCY_SQL),
     "load_order_tables": (audits.load_order_tables, sql.LOAD_ORDER_TABLES_SQL),
+    "reprice_product_type": (batch.reprice_product_type, sql.REPRICE_PRODUCT_TYPE_SQL),
+    "reprice_no_targets": (batch.reprice_no_targets, sql.REPRICE_NO_TARGETS_SQL),
+    "reprice_single_order": (batch.reprice_single_order, sql.REPRICE_SINGLE_ORDER_SQL),
+    "reprice_single_product": (batch.reprice_single_product, sql.REPRICE_SINGLE_PRODUCT_SQL),
+    "reprice_per_division": (batch.reprice_per_division, sql.REPRICE_PER_DIVISION_SQL),
     "stream_stale_line_detection": (jobs.stream_stale_line_detection, sql.STREAM_STALE_LINE_DETECTION_SQL),
     "incremental_reprice_checkpointed": (jobs.incremental_reprice_checkpointed, sql.REPRICED_TARGET_LINES_SQL),
     "stream_price_row_dedup": (jobs.stream_price_row_dedup, sql.DISTINCT_PRICE_ROWS_SQL),
