@@ -218,7 +218,8 @@ def run_reprice(
         "order_line_discounts": repriced_line_discounts(t.order_line_discounts, repriced, n_targets),
         "order_line_taxes": repriced_line_taxes(t.order_line_taxes, repriced, affected, n_targets, n_targets),
     }
-    with ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 1) as pool:
+    with ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 2) as pool:
+        info = pool.submit(runs.write_run_info, spark, run_dir, None)
         line_writes = [pool.submit(_write_observed, n, df, run_dir) for n, df in line_tables.items()]
         totals, tstats = runs.materialize(
             spark,
@@ -237,7 +238,7 @@ def run_reprice(
         observed: dict[str, int] = {}
         for f in line_writes + order_writes:
             observed.update(f.result())
-    runs.write_run_info(spark, run_dir, None)
+        info.result()
 
     counters = {
         "TargetLines": int(stats["pairs"]),
