@@ -70,7 +70,7 @@ def apply_updates(
 
 
 def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int | None = None) -> DataFrame:
-    """order_lines with the targets' ten columns replaced; flags ``_target``, ``_has_tax``."""
+    """order_lines with the targets' ten columns replaced; flags ``_target``, ``_new_has_tax``."""
     changes = repriced.select(
         *LK,
         *[F.col(c).alias(f"_new_{c}") for c in REPRICED_LINE_COLUMNS],
