@@ -11,6 +11,8 @@ exact integers (DuckDB divides decimals as doubles).
 
 from __future__ import annotations
 
+import re
+
 _LK = "division_id, order_type, order_number, line_number"
 _OK = "division_id, order_type, order_number"
 
@@ -772,3 +774,24 @@ FROM {table}"""
 
 
 LOAD_ORDER_TABLES_SQL = "\nUNION ALL".join(_load_report(t, k) for t, k in _TABLE_KEY_COLUMNS.items())
+
+
+def _rerun_sql() -> str:
+    """The second run's counters: run 1's six outputs stand in for the six tables."""
+    outputs = {
+        "order_lines": REPRICED_ORDER_LINES_SQL,
+        "order_headers": REPRICED_ORDER_HEADERS_SQL,
+        "order_line_discounts": REPRICED_ORDER_LINE_DISCOUNTS_SQL,
+        "order_header_discounts": REPRICED_ORDER_HEADER_DISCOUNTS_SQL,
+        "order_line_taxes": REPRICED_ORDER_LINE_TAXES_SQL,
+        "order_taxes": REPRICED_ORDER_TAXES_SQL,
+    }
+    first = ",\n".join(f"first_{name} AS ({statement})" for name, statement in outputs.items())
+    second = reprice_summary_sql()
+    for name in outputs:
+        second = re.sub(rf"\b{name}\b", f"first_{name}", second)
+    assert second.lstrip().startswith("WITH ")
+    return f"WITH {first},\n{second.lstrip()[len('WITH '):]}"
+
+
+REPRICE_RERUN_SQL = _rerun_sql()
