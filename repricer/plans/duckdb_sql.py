@@ -795,3 +795,75 @@ def _rerun_sql() -> str:
 
 
 REPRICE_RERUN_SQL = _rerun_sql()
+
+UPSERT_REPRICED_ROWS_SQL = f"""
+{_CTES},
+line_changes AS (
+    SELECT count(*) FILTER (WHERE r.line_number IS NOT NULL AND (
+               l.unit_price_excl_tax IS DISTINCT FROM r.p1 OR l.unit_tax_amount IS DISTINCT FROM r.u2
+            OR l.unit_price_incl_tax IS DISTINCT FROM r.u3 OR l.gross_subtotal_excl_tax IS DISTINCT FROM r.u4
+            OR l.gross_subtotal_incl_tax IS DISTINCT FROM r.u5 OR l.line_discount_excl_tax IS DISTINCT FROM r.u6
+            OR l.line_discount_incl_tax IS DISTINCT FROM r.u7 OR l.net_subtotal_excl_tax IS DISTINCT FROM r.u8
+            OR l.net_subtotal_incl_tax IS DISTINCT FROM r.u9 OR l.net_unit_price_excl_tax IS DISTINCT FROM r.u10))
+           AS changed, count(*) AS n
+    FROM order_lines l LEFT JOIN repriced r USING ({_LK})
+),
+header_changes AS (
+    SELECT count(*) FILTER (WHERE t.division_id IS NOT NULL AND (
+               h.total_excl_tax IS DISTINCT FROM t.e::DECIMAL(18, 2)
+            OR h.total_incl_tax IS DISTINCT FROM t.i::DECIMAL(18, 2))) AS changed, count(*) AS n
+    FROM order_headers h LEFT JOIN totals t USING ({_OK})
+),
+line_discount_changes AS (
+    SELECT count(*) FILTER (WHERE r.line_number IS NOT NULL AND (
+               d.discount_amount_excl_tax IS DISTINCT FROM r.u6
+            OR d.discount_amount_incl_tax IS DISTINCT FROM r.u7)) AS changed, count(*) AS n
+    FROM order_line_discounts d
+    LEFT JOIN repriced r
+      ON r.division_id = d.division_id AND r.order_type = d.order_type
+     AND r.order_number = d.order_number AND r.line_number = d.line_number
+),
+header_discount_changes AS (
+    SELECT count(*) FILTER (WHERE t.division_id IS NOT NULL AND d.discount_pct > 0 AND (
+               d.discount_amount_excl_tax IS DISTINCT FROM round(CAST(t.e AS DECIMAL(38, 2)) * s.s * 0.01, 2)
+            OR d.discount_amount_incl_tax IS DISTINCT FROM round(CAST(t.i AS DECIMAL(38, 2)) * s.s * 0.01, 2)))
+           AS changed, count(*) AS n
+    FROM order_header_discounts d
+    LEFT JOIN totals t
+      ON t.division_id = d.division_id AND t.order_type = d.order_type AND t.order_number = d.order_number
+    LEFT JOIN positive_header_rates s
+      ON s.division_id = d.division_id AND s.order_type = d.order_type AND s.order_number = d.order_number
+),
+line_tax_rows AS (
+    SELECT x.*, CASE WHEN r.line_number IS NULL THEN x.taxable_amount ELSE r.u8 END AS new_base,
+           a.division_id IS NOT NULL AS is_affected
+    FROM order_line_taxes x
+    LEFT JOIN repriced r
+      ON r.division_id = x.division_id AND r.order_type = x.order_type
+     AND r.order_number = x.order_number AND r.line_number = x.line_number
+    LEFT JOIN affected a
+      ON a.division_id = x.division_id AND a.order_type = x.order_type AND a.order_number = x.order_number
+),
+line_tax_changes AS (
+    SELECT count(*) FILTER (WHERE new_base IS DISTINCT FROM taxable_amount
+            OR (is_affected AND tax_amount IS DISTINCT FROM
+                round(CAST(coalesce(new_base, 0) AS DECIMAL(38, 2)) * coalesce(tax_rate, 0) * 0.01, 2)))
+           AS changed, count(*) AS n
+    FROM line_tax_rows
+),
+order_tax_changes AS (
+    SELECT count(*) FILTER (WHERE t.division_id IS NOT NULL AND (
+               x.taxable_amount IS DISTINCT FROM t.e::DECIMAL(18, 2)
+            OR x.tax_amount IS DISTINCT FROM round(CAST(t.e AS DECIMAL(38, 2)) * coalesce(x.tax_rate, 0) * 0.01, 2)))
+           AS changed, count(*) AS n
+    FROM order_taxes x
+    LEFT JOIN totals t
+      ON t.division_id = x.division_id AND t.order_type = x.order_type AND t.order_number = x.order_number
+)
+SELECT 'order_lines' AS table_name, n::BIGINT AS rows_before, n::BIGINT AS rows_after, changed::BIGINT AS rows_changed FROM line_changes
+UNION ALL SELECT 'order_headers', n, n, changed FROM header_changes
+UNION ALL SELECT 'order_line_discounts', n, n, changed FROM line_discount_changes
+UNION ALL SELECT 'order_header_discounts', n, n, changed FROM header_discount_changes
+UNION ALL SELECT 'order_line_taxes', n, n, changed FROM line_tax_changes
+UNION ALL SELECT 'order_taxes', n, n, changed FROM order_tax_changes
+"""

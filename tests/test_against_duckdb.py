@@ -63,6 +63,7 @@ CASES = {
     "reprice_single_product": (batch.reprice_single_product, sql.REPRICE_SINGLE_PRODUCT_SQL),
     "reprice_per_division": (batch.reprice_per_division, sql.REPRICE_PER_DIVISION_SQL),
     "reprice_rerun": (batch.reprice_rerun, sql.REPRICE_RERUN_SQL),
+    "upsert_repriced_rows": (batch.upsert_repriced_rows, sql.UPSERT_REPRICED_ROWS_SQL),
     "stream_stale_line_detection": (jobs.stream_stale_line_detection, sql.STREAM_STALE_LINE_DETECTION_SQL),
     "incremental_reprice_checkpointed": (jobs.incremental_reprice_checkpointed, sql.REPRICED_TARGET_LINES_SQL),
     "stream_price_row_dedup": (jobs.stream_price_row_dedup, sql.DISTINCT_PRICE_ROWS_SQL),
