@@ -206,8 +206,8 @@ def merge_into_store(spark: SparkSession, store_dir: str, t: Tables, scope: Scop
     totals, _ = run_folders.materialize(
         spark, order_totals(current.order_lines, repriced, affected), staging, "totals"
     )
-    n_buckets = store.DEFAULT_BUCKETS
-    buckets = [r[0] for r in affected.select(store.order_bucket(n_buckets)).distinct().collect()]
+    # At most as many buckets as the store has: a short, bounded list.
+    buckets = [r[0] for r in affected.select(store.store_bucket(spark, store_dir)).distinct().collect()]
     touched = {
         name: stored[name].filter(F.col(store.BUCKET).isin(buckets)) for name in OUTPUT_TABLES
     }

@@ -1,11 +1,14 @@
 """Stored copies of the six order tables that a repricing run can merge into.
 
 Plain Parquet has no row-level update, so a store partitions each table by an
-order bucket (a hash of the order key). A merge rewrites only the buckets
+order bucket: a slot for the division (a hash of division_id) times a slot
+for the order (a hash of the order key). A merge rewrites only the buckets
 that hold an affected order, through dynamic partition overwrite; every other
-bucket's files are left as they are. The rewritten buckets are first written
-to a staging folder and read back from there, so a table is never written
-while the same plan is still reading it.
+bucket's files are left as they are, and a run scoped to some divisions never
+touches the buckets of the others. The rewritten buckets are first written to
+a staging folder and read back from there, so a table is never written while
+the same plan is still reading it. The store records its bucket layout, so a
+merge computes buckets exactly as the store was made.
 """
 
 from __future__ import annotations
@@ -18,11 +21,16 @@ from pyspark.sql import functions as F
 from repricer.model import OK, OUTPUT_TABLES
 
 BUCKET = "order_bucket"
-DEFAULT_BUCKETS = 64
+LAYOUT = "_layout"
+DEFAULT_DIVISION_SLOTS = 8
+DEFAULT_BUCKETS = 8
 
 
-def order_bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*OK), F.lit(n_buckets)).cast("int")
+def order_bucket(n_buckets: int, division_slots: int = DEFAULT_DIVISION_SLOTS) -> Column:
+    """Division slot times ``n_buckets`` plus the order's slot within it."""
+    division = F.pmod(F.xxhash64("division_id"), F.lit(division_slots))
+    order = F.pmod(F.xxhash64(*OK), F.lit(n_buckets))
+    return (division * n_buckets + order).cast("int")
 
 
 def create_store(
@@ -30,13 +38,24 @@ def create_store(
     tables: Mapping[str, DataFrame],
     store_dir: str,
     n_buckets: int = DEFAULT_BUCKETS,
+    division_slots: int = DEFAULT_DIVISION_SLOTS,
 ) -> None:
     """Write the six order tables into a new store, partitioned by order bucket."""
+    layout = spark.createDataFrame(
+        [(n_buckets, division_slots)], "n_buckets int, division_slots int"
+    )
+    layout.coalesce(1).write.mode("errorifexists").parquet(f"{store_dir}/{LAYOUT}")
     for name in OUTPUT_TABLES:
-        df = tables[name].withColumn(BUCKET, order_bucket(n_buckets))
+        df = tables[name].withColumn(BUCKET, order_bucket(n_buckets, division_slots))
         df.write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{store_dir}/{name}")
 
 
+def store_bucket(spark: SparkSession, store_dir: str) -> Column:
+    """The bucket expression a store was made with."""
+    row = spark.read.parquet(f"{store_dir}/{LAYOUT}").first()
+    return order_bucket(row["n_buckets"], row["division_slots"])
+
+
 def read_store_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     """A stored table with its bucket column (use it to prune partitions)."""
     return spark.read.parquet(f"{store_dir}/{name}")

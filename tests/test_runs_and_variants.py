@@ -190,3 +190,31 @@ def test_per_division_runs_add_up_to_the_base_run(spark, small):
     base = batch.reprice_pending_orders(spark, small).first()
     for c in SUMMARY_COLUMNS:
         assert rows["01"][c] + rows["02"][c] == base[c], c
+
+
+def test_merge_leaves_untouched_buckets_alone(spark, small, scratch):
+    import os
+
+    store_dir = new_folder(scratch, "store")
+    store.create_store(spark, {n: small.get(n) for n in OUTPUT_TABLES}, store_dir)
+    lines_dir = store_dir.replace("file:", "") + "/order_lines"
+
+    def files():
+        return {d: sorted(os.listdir(f"{lines_dir}/{d}")) for d in os.listdir(lines_dir) if d.startswith(store.BUCKET)}
+
+    before = files()
+    batch.merge_into_store(spark, store_dir, small, BASE_SCOPE)
+    after = files()
+    touched = {
+        f"{store.BUCKET}={r[0]}"
+        for r in affected_orders(target_lines(small, BASE_SCOPE))
+        .select(store.store_bucket(spark, store_dir))
+        .distinct()
+        .collect()
+    }
+    assert touched and len(touched) < len(before)
+    for d in before:
+        if d in touched:
+            assert after[d] != before[d], d
+        else:
+            assert after[d] == before[d], d
