@@ -57,3 +57,17 @@ def change_side(df: DataFrame, n_rows: int | None) -> DataFrame:
     if fits_broadcast(df, n_rows):
         return F.broadcast(df)
     return df.hint("shuffle_hash")
+
+
+# Inputs smaller than this (Spark's own estimate) are grouped directly.
+TWO_PHASE_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan's output (from file sizes and projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def worth_two_phases(df: DataFrame) -> bool:
+    """Whether a hash-first pass pays for its extra jobs on this input."""
+    return estimated_bytes(df) >= TWO_PHASE_MIN_BYTES

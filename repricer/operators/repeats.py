@@ -7,7 +7,8 @@ in larger hash groups (true copies, or different rows whose hashes collide)
 are then grouped on all their columns, which is exact. When those rows are
 few they are picked out with a broadcast semi-join on the hashes, so the
 table itself is never shuffled; when they are many, the whole table is
-grouped on all columns directly.
+grouped on all columns directly. Inputs Spark estimates under a gigabyte
+are grouped on all columns in one pass, which costs fewer jobs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repricer.operators.joins import fits_broadcast
+from repricer.operators.joins import fits_broadcast, worth_two_phases
 from repricer.sources.workspace import reuse
 
 
@@ -28,6 +29,17 @@ def _exact(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _direct(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same one-row result by grouping whole rows in one pass."""
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        F.count_if(F.col("_n") > 1).cast("long").alias("repeated_groups"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows"),
+    )
+
+
 def _combine(once: DataFrame, exact: DataFrame, with_singles: bool) -> DataFrame:
     """Add the one-row hash summary and the one-row exact summary column-wise."""
     zero = F.lit(0).cast("long")
@@ -55,6 +67,8 @@ def repeat_stats(df: DataFrame) -> DataFrame:
     ``extra_rows`` is ``row_count - distinct_rows``.
     """
     columns = df.columns
+    if not worth_two_phases(df):
+        return _direct(df, columns)
     hashed = df.select(F.xxhash64(*columns).alias("_h1"), F.hash(*columns).alias("_h2"), *columns)
     by_hash = reuse(hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
     once = by_hash.agg(
@@ -72,8 +86,16 @@ def key_repeat_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row: ``key_values_repeated`` and ``rows_in_repeats`` for ``keys``.
 
     Same two phases as ``repeat_stats``: key hashes first, exact key groups
-    only for rows whose key hashes are shared.
+    only for rows whose key hashes are shared. Small inputs are grouped on
+    the keys directly.
     """
+    if not worth_two_phases(df.select(*keys)):
+        rows = df.select(*keys)
+        groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+        return groups.agg(
+            F.count(F.lit(1)).cast("long").alias("key_values_repeated"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_in_repeats"),
+        )
     hashed = df.select(F.xxhash64(*keys).alias("_h1"), F.hash(*keys).alias("_h2"), *keys)
     by_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     shared = reuse(by_hash.filter(F.col("_n") > 1).select("_h1", "_h2"))
