@@ -4,9 +4,9 @@ A table feed is a folder (or a single file) of Parquet files that grows as
 rows land. Each stream reads it with the table's fixed schema and keeps its
 progress in a checkpoint folder, so a stopped query restarts where it left
 off. Sinks are either Spark's file sink (exactly once through its commit
-log) or ``foreachBatch`` writers that put each micro-batch into a folder named
-by the batch id, overwriting it when a batch is replayed after a restart, so
-no row is lost or repeated.
+log) or ``foreachBatch`` writers that publish each micro-batch into a folder
+named by the batch id exactly once, skipping a batch replayed after a
+restart, so no row is lost or repeated and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from repricer.model import SCHEMAS
 from repricer.sources.tables import table_path, typed
-from repricer.sources.workspace import hadoop_fs, work_folder
+from repricer.sources.workspace import hadoop_fs, new_folder, work_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -81,8 +81,24 @@ def run_batches(
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replayed batch replaces its own folder only."""
-    df.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch's rows exactly once, deleting nothing.
+
+    The rows go to a fresh attempt folder (hidden from readers by its leading
+    underscore) and are then renamed into ``batch_id=<id>``, so that folder
+    only ever appears whole. A batch replayed after a restart finds its folder
+    already there and writes nothing; a crashed attempt leaves only a hidden
+    folder behind.
+    """
+    spark = df.sparkSession
+    final = f"{output}/{BATCH_COLUMN}={batch_id}"
+    fs, final_path = hadoop_fs(spark, final)
+    if fs.exists(final_path):
+        return
+    attempt = new_folder(f"{output}/_attempts", f"{BATCH_COLUMN}-{batch_id}")
+    df.write.mode("errorifexists").parquet(attempt)
+    _, attempt_path = hadoop_fs(spark, attempt)
+    if not fs.rename(attempt_path, final_path) and not fs.exists(final_path):
+        raise OSError(f"could not publish batch {batch_id} to {final}")
 
 
 def read_batches(spark: SparkSession, output: str, schema: T.StructType | str) -> DataFrame:
