@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repricer.functions.money import r2, z
 from repricer.model import BASE_SCOPE, LK, OK, Scope, Tables
-from repricer.operators.joins import bounded_broadcast, broadcast_if_counted
+from repricer.operators.joins import bounded_broadcast, broadcast_if_counted, fits_broadcast
 from repricer.operators.lines import repriced_target_values
 from repricer.operators.selection import (
     affected_orders as _affected_orders,
@@ -58,14 +58,14 @@ def pending_lines(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> Dat
 def affected_orders(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
     """Orders with at least one stale-price pending line: target and total line counts."""
     t = load_tables(spark, source)
-    per_order = target_lines(t, scope).groupBy(*OK).agg(F.count(F.lit(1)).alias("n_targets"))
-    per_order = reuse(per_order)
-    lines = (
-        t.order_lines.select(*OK)
-        .join(bounded_broadcast(per_order.select(*OK)), list(OK), "left_semi")
-        .groupBy(*OK)
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+    per_order, n_orders = reuse_counted(
+        target_lines(t, scope).groupBy(*OK).agg(F.count(F.lit(1)).alias("n_targets"))
     )
+    keys = t.order_lines.select(*OK)
+    if fits_broadcast(per_order, n_orders):
+        keys = keys.join(F.broadcast(per_order.select(*OK)), list(OK), "left_semi")
+    # Otherwise every order is counted first, so only per-order counts are shuffled.
+    lines = keys.groupBy(*OK).agg(F.count(F.lit(1)).alias("n_lines"))
     return per_order.join(lines, list(OK), "left").select(
         *OK, "n_targets", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines")
     )

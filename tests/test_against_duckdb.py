@@ -142,7 +142,7 @@ def test_full_run_without_broadcasts_matches_duckdb(spark, data_root):
         for name, statement in RUN_TABLES.items():
             assert_same(run.table(spark, name), con, statement)
         assert_same(run.summary(spark), con, sql.REPRICE_SUMMARY_SQL)
-        for name in ("repricing_impact_by_order", "tax_method_divergence", "unknown_product_lines"):
+        for name in ("repricing_impact_by_order", "tax_method_divergence", "unknown_product_lines", "affected_orders"):
             fn, statement = CASES[name]
             assert_same(fn(spark, folder), con, statement)
     finally:
