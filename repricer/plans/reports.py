@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repricer.functions.money import r2, z
+from repricer.functions.money import pct, r2, z
 from repricer.model import BASE_SCOPE, LK, OK, Scope, Tables
-from repricer.operators.joins import bounded_broadcast, broadcast_if_counted, fits_broadcast
+from repricer.operators.joins import bounded_broadcast, change_side, fits_broadcast
 from repricer.operators.lines import repriced_target_values
 from repricer.operators.selection import (
     affected_orders as _affected_orders,
@@ -29,7 +29,7 @@ from repricer.operators.selection import (
     target_lines,
 )
 from repricer.operators.updates import order_totals
-from repricer.plans.job import build_tables, repriced_targets
+from repricer.plans.job import repriced_targets
 from repricer.sources.tables import load_tables
 from repricer.sources.workspace import reuse, reuse_counted
 
@@ -205,30 +205,52 @@ def price_drift_by_product(spark: SparkSession, source, scope: Scope = BASE_SCOP
 
 
 def tax_method_divergence(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
-    """Per affected order: unit-, line- and order-based tax after repricing, and the gap."""
+    """Per affected order: unit-, line- and order-based tax after repricing, and the gap.
+
+    Each sum is the stored per-order sum plus what the targets change, so the
+    line table is only aggregated, never joined: unit-based tax adds each
+    target's change of r(unit tax * quantity); line-based tax recomputes every
+    row of the order from its stored base and adds the change on target lines'
+    rows (new base instead of the stored one); order-based tax recomputes each
+    order tax row from the order's new total.
+    """
     t = load_tables(spark, source)
     repriced, n_targets = reuse_counted(repriced_targets(t, scope))
     affected = _affected_orders(repriced)
-    # Affected orders are at most as many as targets: a bound for the broadcast.
-    small = broadcast_if_counted(affected, n_targets)
+    totals = order_totals(t.order_lines, repriced, affected, n_targets)
+    rate = pct(z(F.col("tax_rate")))
 
-    def of_affected(df: DataFrame) -> DataFrame:
-        return df.join(small, list(OK), "left_semi")
+    def per_unit(tax: str) -> Column:
+        return r2(z(F.col(tax)) * z(F.col("qty_ordered")))
 
-    sub = t.with_tables(
-        order_lines=of_affected(t.order_lines),
-        order_line_taxes=of_affected(t.order_line_taxes),
-        order_taxes=of_affected(t.order_taxes),
+    unit_stored = t.order_lines.groupBy(*OK).agg(F.sum(per_unit("unit_tax_amount")).alias("_u"))
+    unit_delta = repriced.groupBy(*OK).agg(
+        F.sum(per_unit("unit_tax_amount") - per_unit("old_unit_tax_amount")).alias("_du")
+    )
+    line_stored = t.order_line_taxes.groupBy(*OK).agg(
+        F.sum(r2(z(F.col("taxable_amount")) * rate)).alias("_l")
+    )
+    bases = change_side(
+        repriced.select(*LK, F.col("net_subtotal_excl_tax").alias("_new_base")), n_targets
+    )
+    line_delta = (
+        t.order_line_taxes.join(bases, list(LK))
+        .groupBy(*OK)
+        .agg(F.sum(r2(z(F.col("_new_base")) * rate) - r2(z(F.col("taxable_amount")) * rate)).alias("_dl"))
     )
-    totals = order_totals(sub.order_lines, repriced, affected, n_targets)
-    tables = build_tables(sub, repriced, affected, totals, n_targets, n_targets)
-    unit = tables["order_lines"].groupBy(*OK).agg(
-        F.sum(r2(z(F.col("unit_tax_amount")) * z(F.col("qty_ordered")))).alias("_unit")
+    order_based = (
+        t.order_taxes.join(change_side(totals, n_targets), list(OK))
+        .groupBy(*OK)
+        .agg(F.sum(r2(F.col("new_total_excl") * rate)).alias("_o"))
     )
-    line = tables["order_line_taxes"].groupBy(*OK).agg(F.sum(z(F.col("tax_amount"))).alias("_line"))
-    order = tables["order_taxes"].groupBy(*OK).agg(F.sum(z(F.col("tax_amount"))).alias("_order"))
-    joined = affected.join(unit, list(OK), "left").join(line, list(OK), "left").join(order, list(OK), "left")
-    vals = [z(F.col(c)).cast("decimal(28,2)") for c in ("_unit", "_line", "_order")]
+    joined = affected
+    for part in (unit_stored, unit_delta, line_stored, line_delta, order_based):
+        joined = joined.join(part, list(OK), "left")
+    vals = [
+        (z(F.col("_u")) + z(F.col("_du"))).cast("decimal(28,2)"),
+        (z(F.col("_l")) + z(F.col("_dl"))).cast("decimal(28,2)"),
+        z(F.col("_o")).cast("decimal(28,2)"),
+    ]
     return joined.select(
         *OK,
         vals[0].alias("unit_based"),
