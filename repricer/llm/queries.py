@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repricer.llm.exact_copies import exact_copies
+from repricer.llm.near_texts import near_copies
+from repricer.llm.near_vectors import near_vectors
 from repricer.llm.packing import pack_documents
 from repricer.llm.personal_data import find_personal_data
 from repricer.llm.secret_scan import scan_secrets
@@ -49,3 +51,13 @@ def stored_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "token-files")
     write_tokens(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return token_index(spark, path)
+
+
+def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicates of every document."""
+    return near_copies(table(spark, folder, "documents"))
+
+
+def near_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and component of every embedding."""
+    return near_vectors(table(spark, folder, "embeddings"))
