@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repricer.llm.exact_copies import exact_copies
 from repricer.llm.near_texts import near_copies
 from repricer.llm.near_vectors import near_vectors
 from repricer.llm.packing import pack_documents
+from repricer.llm.page_text import extract_main_text, train_pages
 from repricer.llm.personal_data import find_personal_data
+from repricer.llm.piece_transducer import encode_pieces
 from repricer.llm.secret_scan import scan_secrets
 from repricer.llm.severity import grade_toxicity, train_severity
 from repricer.llm.token_files import token_index, write_tokens
@@ -61,3 +65,14 @@ def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The links and component of every embedding."""
     return near_vectors(table(spark, folder, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages")
+    return extract_main_text(pages, train_pages(pages))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding gives its text back."""
+    return encode_pieces(table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
