@@ -18,6 +18,8 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+MARKS = frozenset(".,;:!?")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; ``folder`` defaults to TOKENIZER_DIR."""
@@ -56,33 +58,45 @@ def byte_level_encoder(content: str):
 
 
 class WordEncoder:
-    """Encodes with a tokenizer that drops white space, remembering each word's ids.
+    """Encodes with a lower-casing tokenizer that drops white space, remembering each word's ids.
 
-    Such a tokenizer never joins characters across white space, so a text's
-    ids are the ids of its words in order. Words met before cost a lookup;
-    the memory is emptied when it holds ``max_words``.
+    Such a tokenizer never joins characters across white space, nor a letter
+    or digit with the punctuation after it, so a text's ids are those of its
+    words in order. Words met before cost a lookup. At most ``max_words`` are
+    held; those not met lately go first.
     """
 
     def __init__(self, content: str, max_words: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
-        self.ids_of: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.ids_of))
-        if len(self.ids_of) + len(new) > self.max_words:
-            self.ids_of = {}
-            new = list(set().union(*words))
+    def _learn(self, words: set[str]) -> None:
+        """Adds these words to the recent ones, encoding only what neither part of the memory holds."""
+        new = list(words.difference(self.older))
+        self.recent.update((w, self.older[w]) for w in words.difference(new))
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.ids_of.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        get = self.ids_of.__getitem__
+            self.recent.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        words = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        every = set().union(*words)
+        new = every.difference(self.recent)
+        if len(self.recent) + len(new) > self.max_words // 2:
+            self.older, self.recent, new = self.recent, {}, every
+        ended = {w for w in new.difference(self.older) if w[-1:] in MARKS and w[-2:-1].isalnum()}
+        parts = {w[:-1] for w in ended} | {w[-1] for w in ended}
+        self._learn((new - ended | parts).difference(self.recent))
+        self.recent.update([(w, self.recent[w[:-1]] + self.recent[w[-1]]) for w in ended])
+        get = self.recent.__getitem__
         return [np.frombuffer(b"".join(map(get, ws)), "<u4") for ws in words]
 
 
