@@ -2,46 +2,57 @@
 
 One weight per text feature is shared by all thresholds between grades:
 P(grade <= k) = sigmoid(threshold_k - weights . features). Training texts are
-labelled toxic or not; among toxic ones the grade follows how dense the
-vocabulary typical of toxic texts is. Features are words and word beginnings,
+labelled toxic or not; among toxic ones the grade follows how much of the
+vocabulary typical of toxic texts they hold. Features are words and word beginnings,
 so an unseen inflection of a known insult still counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repricer.llm.staging import staged
+
 TRAINING_ROWS = 8_000  # labelled rows to train on, half of them toxic where there are as many
 GRADES = 4  # 0: not toxic, 1 to 3: mild to severe
 STARTS = range(4, 9)
+HASHED = 1 << 20  # features are hashed to so many numbers
+LEAST_APART = 20.0  # 4.5 standard errors, so that none of a million features passes by chance
+LEAST_RATIO = 4.0
 WORDS = re.compile(r"[^\W\d_]+")
 
 
 
 
-def word_features(word: str) -> list[str]:
-    """The whole word and its beginnings."""
-    return [f"{word}$", *(word[:n] for n in STARTS if n < len(word))]
+def word_features(word: str) -> list[int]:
+    """Hashes of the whole word and of its beginnings."""
+    return [crc32(f.encode()) % HASHED for f in (f"{word}$", *(word[:n] for n in STARTS if n < len(word)))]
 
 
 def distinct_words(text: str | None) -> set[str]:
     return set(WORDS.findall((text or "").lower()))
 
 
+def text_features(text: str | None) -> np.ndarray:
+    """The distinct features of a text, in order."""
+    return np.array(sorted(set(chain.from_iterable(map(word_features, distinct_words(text))))), "i4")
+
+
 @dataclass
 class SeverityModel:
-    """Feature weights (sparse) and the ordered thresholds between grades."""
+    """A weight per hashed feature and the ordered thresholds between grades."""
 
-    weights: dict[str, float]
-    thresholds: list[float]
+    weights: np.ndarray
+    thresholds: np.ndarray
 
     def __post_init__(self):
         self.known: dict[str, float] = {}
@@ -51,77 +62,78 @@ class SeverityModel:
         if found is None:
             if len(self.known) > 500_000:
                 self.known.clear()
-            found = self.known[word] = sum(self.weights.get(f, 0.0) for f in word_features(word))
+            found = self.known[word] = float(self.weights[word_features(word)].sum())
         return found
 
     def above(self, text: str | None) -> np.ndarray:
         """Probability that the text's grade is above 0, above 1, and so on."""
-        score = sum(map(self._weight, distinct_words(text)))
-        return sigmoid(score - np.array(self.thresholds))
+        return sigmoid(sum(map(self._weight, distinct_words(text))) - self.thresholds)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def typical_features(features: list[set[str]], toxic: np.ndarray) -> tuple[dict[str, int], set[str]]:
-    """Features whose share differs between toxic and other texts, numbered; and those seen almost only in toxic ones."""
-    seen = [Counter(f for fs, t in zip(features, toxic, strict=True) if t == side for f in fs) for side in (True, False)]
-    n = [max(1, int((toxic == side).sum())) for side in (True, False)]
-    chosen, marked = [], set()
-    for f in sorted(seen[0].keys() | seen[1].keys()):
-        a, b = seen[0][f], seen[1][f]
-        share = (a + b) / (n[0] + n[1])
-        # squared difference of the shares in standard errors
-        apart = (a / n[0] - b / n[1]) ** 2 / max(share * (1 - share) * (1 / n[0] + 1 / n[1]), 1e-12)
-        if a + b >= 4 and apart >= 4:
-            chosen.append(f)
-            if a / n[0] >= 9 * b / n[1] and apart >= 9:
-                marked.add(f)
-    return {f: i for i, f in enumerate(chosen)}, marked
+def typical_features(doc: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features toxic texts have much more often than others, and which almost only those have."""
+    n, m = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    a, b = (np.bincount(feature[toxic[doc] == side], minlength=HASHED) for side in (True, False))
+    share = (a + b) / (n + m)
+    # squared difference of the shares in standard errors
+    apart = (a / n - b / m) ** 2 / np.maximum(share * (1 - share) * (1 / n + 1 / m), 1e-12)
+    # Only what toxic texts have counts: in a long text, the rest would drown it.
+    typical = (a >= 4) & (apart >= LEAST_APART) & (a / n >= LEAST_RATIO * b / m)
+    return typical, typical & (a / n >= 9 * b / m)
 
 
-def severity_grades(features: list[set[str]], toxic: np.ndarray, marked: set[str], grades: int) -> np.ndarray:
-    """0 for texts that are not toxic; toxic ones in equal groups by their density of typical features."""
-    density = np.array([len(fs & marked) / max(1, len(fs)) for fs in features])
-    edges = np.quantile(density[toxic], np.arange(1, grades - 1) / (grades - 1)) if toxic.any() else []
-    return np.where(toxic, 1 + np.searchsorted(edges, density, side="right"), 0)
+def severity_grades(held: np.ndarray, toxic: np.ndarray, grades: int) -> np.ndarray:
+    """0 for texts that are not toxic; toxic ones in equal groups by how many marked features they hold."""
+    edges = np.quantile(held[toxic], np.arange(1, grades - 1) / (grades - 1))
+    return np.where(toxic, 1 + np.searchsorted(edges, held, side="right"), 0)
 
 
 def fit_severity(
-    texts: list[str | None], toxic: list[bool], grades: int = GRADES, steps: int = 250, penalty: float = 1e-3
+    features: list[np.ndarray], toxic: list[bool], grades: int = GRADES, steps: int = 500, penalty: float = 1e-4
 ) -> SeverityModel:
     """Fits shared weights and ordered thresholds by gradient descent (Adam).
 
     Without a toxic example, every text gets grade 0.
     """
-    marks = np.array(toxic, bool)
-    features = [set().union(*map(word_features, distinct_words(t))) for t in texts]
-    index, marked = typical_features(features, marks)
-    if not marks.any() or not index:
-        return SeverityModel({}, [50.0] * (grades - 1))
-    grade = severity_grades(features, marks, marked, grades)
-    pairs = [(d, index[f]) for d, fs in enumerate(features) for f in fs if f in index]
-    doc, feature = np.array(pairs, np.int64).reshape(-1, 2).T
-    above = grade[:, None] > np.arange(grades - 1)  # is the grade above k?
+    marks, n = np.array(toxic, bool), len(features)
+    sizes = np.array([len(f) for f in features], int)
+    doc, feature = np.repeat(np.arange(n), sizes), np.concatenate([*features, np.empty(0, "i4")])
+    typical, marked = typical_features(doc, feature, marks)
+    weights = np.zeros(HASHED)
+    if not marks.any() or not typical.any():
+        return SeverityModel(weights, np.full(grades - 1, 50.0))
+    held = np.bincount(doc[marked[feature]], minlength=n)
+    above = severity_grades(held, marks, grades)[:, None] > np.arange(grades - 1)  # is the grade above k?
+    chosen = np.flatnonzero(typical)
+    doc, feature = doc[typical[feature]], np.searchsorted(chosen, feature[typical[feature]])
     # parameters: weights, the first threshold, logs of the gaps to the next ones
-    x = np.concatenate([np.zeros(len(index)), [1.0], np.zeros(grades - 2)])
+    k = len(chosen)
+    x = np.concatenate([np.zeros(k), [1.0], np.zeros(grades - 2)])
     mean, square = np.zeros_like(x), np.zeros_like(x)
+    order = lambda: x[k] + np.concatenate([[0.0], np.cumsum(np.exp(x[k + 1 :]))])
     for step in range(1, steps + 1):
-        w, gaps = x[: len(index)], np.exp(x[len(index) + 1 :])
-        thresholds = x[len(index)] + np.concatenate([[0.0], np.cumsum(gaps)])
-        score = np.bincount(doc, w[feature], len(texts))
-        off = (sigmoid(score[:, None] - thresholds) - above) / len(texts)
-        by_threshold = -off.sum(0)
-        tail = by_threshold[::-1].cumsum()[::-1]
+        score = np.bincount(doc, x[feature], n)
+        off = (sigmoid(score[:, None] - order()) - above) / n
+        tail = -off.sum(0)[::-1].cumsum()[::-1]
         slope = np.concatenate(
-            [np.bincount(feature, off.sum(1)[doc], len(index)) + penalty * w, [tail[0]], tail[1:] * gaps]
+            [np.bincount(feature, off.sum(1)[doc], k) + penalty * x[:k], [tail[0]], tail[1:] * np.exp(x[k + 1 :])]
         )
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         x -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    thresholds = x[len(index)] + np.concatenate([[0.0], np.cumsum(np.exp(x[len(index) + 1 :]))])
-    return SeverityModel({f: float(x[i]) for f, i in index.items() if abs(x[i]) > 1e-4}, thresholds.tolist())
+    weights[chosen] = x[:k]
+    return SeverityModel(weights, order())
+
+
+def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label and features of each text."""
+    for batch in batches:
+        features = [text_features(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.list_(pa.int32()))], names=["toxic", "features"])
 
 
 def train_severity(
@@ -137,14 +149,22 @@ def train_severity(
     Labels that are null, or whose document is missing, are ignored.
     """
     known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("labelled")).agg(
-        F.max(F.col(label_col)).alias("toxic")
+        F.max(F.col(label_col)).cast("int").alias("toxic")
     )
-    sides = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("labelled"), "labelled").limit(rows // 2) for side in (0, 1)]
-    chosen = sides[0].unionByName(sides[1])
     texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "labelled").select("labelled", "text", "toxic").orderBy("labelled", "text").limit(rows)
-    found = sample.collect()
-    return fit_severity([r["text"] for r in found], [bool(r["toxic"]) for r in found])
+    known = staged(known.join(texts.select("labelled"), "labelled", "left_semi"), "severity")
+    sides = [known.where(F.col("toxic") == side).orderBy(F.xxhash64("labelled")).limit(rows // 2) for side in (0, 1)]
+    chosen = sides[0].unionByName(sides[1])
+    found = (
+        texts.join(F.broadcast(chosen), "labelled")
+        .select("toxic", "text")
+        .mapInArrow(described, "toxic int, features array<int>")
+        .toArrow()
+    )
+    sample = zip(found.column("features"), found.column("toxic").to_pylist(), strict=True)
+    texts_once = {(np.asarray(f.values, "i4").tobytes(), t == 1) for f, t in sample}
+    features, toxic = zip(*sorted(texts_once), strict=True) if texts_once else ((), ())
+    return fit_severity([np.frombuffer(f, "i4") for f in features], list(toxic))
 
 
 def grade_toxicity(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from repricer.llm.severity import fit_severity, grade_toxicity, train_severity
+from repricer.llm.severity import fit_severity, grade_toxicity, text_features, train_severity
 from tests.llm.rows import ODD_TEXTS, documents, with_odd_ids
 
 
@@ -24,12 +24,13 @@ def made_up_texts(seed: int, n: int = 400):
 
 
 def test_held_out_accuracy_and_order():
-    model = fit_severity(*made_up_texts(1))
+    texts, toxic = made_up_texts(1)
+    model = fit_severity([text_features(t) for t in texts], toxic)
     texts, toxic = made_up_texts(2)
     above = [model.above(t) for t in texts]
     right = sum((p[0] >= 0.5) == t for p, t in zip(above, toxic, strict=True))
     assert right >= 0.97 * len(texts)
-    assert model.thresholds == sorted(model.thresholds)
+    assert model.thresholds.tolist() == sorted(model.thresholds)
     assert model.above("zorgoab").sum() < model.above("zorgoab quabbcd zorgoef quabbgh zorgoij").sum()
 
 
