@@ -1,10 +1,10 @@
 """Join helpers: broadcasting only what is proven small.
 
 A side is broadcast only after counting that it holds at most a bounded
-number of rows (``repricer.broadcast.maxRows``, 2 million by default). Past
-the bound the plain DataFrame is returned and Spark shuffles both sides,
-with adaptive execution splitting skewed keys. Callers broadcast narrow
-projections (keys and a few values), so the row bound also bounds bytes.
+number of rows (``repricer.broadcast.maxRows``, 2 million by default) and of
+bytes (rows times the width of their columns, 128 MB). Past either bound the
+plain DataFrame is returned and Spark shuffles both sides by a sort-merge
+join, which can spill, with adaptive execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "repricer.broadcast.maxRows"
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -21,42 +22,29 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> int:
+    """Spark's default width of a row of these columns."""
+    return int(df._jdf.schema().defaultSize())
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
 
+def fits_broadcast(df: DataFrame, n_rows: int | None, max_rows: int | None = None) -> bool:
+    """Whether ``df`` (of ``n_rows`` rows, counted here if not known) may be broadcast.
 
-def broadcast_if_counted(df: DataFrame, n_rows: int, max_rows: int | None = None) -> DataFrame:
-    """Like ``bounded_broadcast`` when the row count is already known."""
+    Counting sends one number per task to the driver, whatever the size.
+    """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    return F.broadcast(df) if n_rows <= limit else df
+    limit = min(limit, MAX_BROADCAST_BYTES // row_bytes(df))
+    return (df.count() if n_rows is None else n_rows) <= limit
 
 
-def fits_broadcast(df: DataFrame, n_rows: int | None) -> bool:
-    """Whether ``df`` (of ``n_rows`` rows, counted here if not known) may be broadcast."""
-    limit = broadcast_limit(df)
-    if n_rows is None:
-        n_rows = df.limit(limit + 1).count()
-    return n_rows <= limit
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to be small enough."""
+    return F.broadcast(df) if fits_broadcast(df, None, max_rows) else df
 
 
 def change_side(df: DataFrame, n_rows: int | None) -> DataFrame:
-    """A key-unique change set prepared for a join with a large table.
-
-    Broadcast when counted small. Otherwise hinted as the build side of a
-    shuffled hash join: both sides are shuffled on the key, but the large
-    table is hashed against the change set rather than sorted, and adaptive
-    execution still splits skewed partitions.
-    """
-    if fits_broadcast(df, n_rows):
-        return F.broadcast(df)
-    return df.hint("shuffle_hash")
+    """A key-unique change set prepared for a join with a large table."""
+    return F.broadcast(df) if fits_broadcast(df, n_rows) else df
 
 
 # Inputs smaller than this (Spark's own estimate) are grouped directly.

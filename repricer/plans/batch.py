@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from repricer.functions.money import null_safe_differs, price_key
 from repricer.model import BASE_SCOPE, LK, OUTPUT_TABLES, REPRICED_LINE_COLUMNS, Scope, Tables
+from repricer.operators.checks import ensure_unique_keys
 from repricer.operators.joins import bounded_broadcast
 from repricer.operators.selection import (
     CANDIDATES_TYPE,
@@ -150,9 +151,10 @@ def reprice_per_division(
     side by side; each writes its own run folder.
     """
     t = load_tables(spark, source)
+    ensure_unique_keys(t)
 
     def one(d: str) -> DataFrame:
-        r = run_reprice(spark, t, scope.with_(divisions=(d,)), None, _inputs(source))
+        r = run_reprice(spark, t, scope.with_(divisions=(d,)), None, _inputs(source), keys_checked=True)
         return r.summary(spark).select(F.lit(d).alias("division_id"), "*")
 
     with ThreadPoolExecutor(max_workers=max(1, len(divisions))) as pool:

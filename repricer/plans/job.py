@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repricer.model import (
+    TABLE_NAMES,
     NO_TARGETS_MESSAGE,
     OUTPUT_TABLES,
     SUMMARY_COLUMNS,
@@ -176,31 +177,30 @@ def run_reprice(
     scope: Scope,
     runs_root: str | None = None,
     inputs: tuple[str, ...] = (),
+    keys_checked: bool = False,
 ) -> Run:
     """Execute the job into a new run folder and return the finished run.
 
     ``inputs`` are the caller's source paths; the run refuses to write into
     any of them or below them.
 
-    Independent steps run as concurrent Spark jobs: the key check beside the
-    target selection (staged outside the run folder, so nothing is written
-    into it unless the keys are sound), and the three tables that need only
-    the targets beside the order totals and the three tables that need them.
+    Nothing is written, in the run folder or beside it, before every table is
+    known to have its columns and unique keys; ``keys_checked`` tells that the
+    caller has made sure of the keys. The three tables that need only the
+    targets are written beside the order totals and the three that need them.
     """
-    stage = runs.staging_folder(spark)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        keys = pool.submit(ensure_unique_keys, t)
-        selected = pool.submit(
-            runs.materialize_at,
-            spark,
-            reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts),
-            f"{stage}/targets",
-            "targets",
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
-        )
-        keys.result()
-        repriced, stats = selected.result()
+    for name in TABLE_NAMES:
+        t.get(name)
+    if not keys_checked:
+        ensure_unique_keys(t)
+    repriced, stats = runs.materialize_at(
+        spark,
+        reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts),
+        f"{runs.staging_folder(spark)}/targets",
+        "targets",
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
+    )
     run_dir = runs.new_run(spark, runs_root, inputs)
     n_targets = int(stats["n"])
     if n_targets == 0:

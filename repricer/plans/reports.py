@@ -16,11 +16,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repricer.functions.money import pct, r2, z
+from repricer.functions.money import pct, price_key, r2, z
 from repricer.model import BASE_SCOPE, LK, OK, Scope, Tables
 from repricer.operators.joins import bounded_broadcast, change_side, fits_broadcast
 from repricer.operators.lines import repriced_target_values
 from repricer.operators.selection import (
+    price_candidates,
     affected_orders as _affected_orders,
     classified_pending_lines,
     is_pending,
@@ -273,6 +274,27 @@ def new_price_source_by_list(spark: SparkSession, source, scope: Scope = BASE_SC
     )
 
 
+def price_list_precedence_report(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
+    """Per product, the list that the job's precedence and the stable one price its targets from.
+
+    The job takes the earliest chosen list that differs from the stored price,
+    the stable precedence the earliest list that has the product at all.
+    ``n_kept`` counts targets that the stable precedence would leave alone.
+    """
+    t = load_tables(spark, source)
+    best = F.array_min("candidates")
+    stable = price_candidates(t.price_list_items, scope).select(
+        "product_id", best["price_list_id"].alias("stable_list"), best["unit_price"].alias("stable_price")
+    )
+    kept = price_key(F.col("unit_price_excl_tax")) == price_key(F.col("stable_price"))
+    return (
+        target_lines(t, scope)
+        .join(bounded_broadcast(stable), "product_id")
+        .groupBy("product_id", F.col("new_price_list").alias("routine_list"), "stable_list", "stable_price")
+        .agg(F.count(F.lit(1)).alias("n_targets"), F.count_if(kept).cast("long").alias("n_kept"))
+    )
+
+
 def stale_price_age(
     spark: SparkSession, source, scope: Scope = BASE_SCOPE, as_of: dt.date = AGE_REFERENCE_DAY
 ) -> DataFrame:

@@ -18,23 +18,32 @@ from pyspark.sql import functions as F
 
 from repricer.model import SCHEMAS, TABLE_NAMES, Tables
 
+# Columns that no step of the job reads.
+DESCRIPTIVE = frozenset(
+    ("customer_code", "currency_code", "order_note", "line_note", "modified_at", "product_name", "unit_of_measure",
+     "tax_id", "discount_id")
+)
+
+
+class MissingColumnError(ValueError):
+    """A source table lacks a column that the job reads."""
+
 
 def typed(df: DataFrame, table: str) -> DataFrame:
     """Cast the known columns of ``table`` to their fixed types, keep extras.
 
-    A known column missing from the source is added as a typed null, so
-    callers that hold only the columns the job reads can still run it.
+    A source without a column that the job reads is refused: nulls in its
+    place would wipe prices or totals. Descriptive columns may be missing.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    known = []
-    for name, dtype in SCHEMAS[table]:
-        if name in types:
-            col = F.col(name)
-            if types[name] != dtype:
-                col = col.cast(dtype)
-        else:
-            col = F.lit(None).cast(dtype)
-        known.append(col.alias(name))
+    missing = [name for name, _ in SCHEMAS[table] if name not in types and name not in DESCRIPTIVE]
+    if missing:
+        raise MissingColumnError(f"{table} lacks {', '.join(missing)}")
+    known = [
+        (F.col(name) if types[name] == dtype else F.col(name).cast(dtype)).alias(name)
+        for name, dtype in SCHEMAS[table]
+        if name in types
+    ]
     names = {n for n, _ in SCHEMAS[table]}
     extras = [F.col(c) for c in types if c not in names]
     return df.select(*known, *extras)

@@ -11,7 +11,11 @@ from repricer.model import REPRICED_LINE_COLUMNS, Scope
 from repricer.operators.checks import KeyRepeatError
 from repricer.operators.selection import stale_price_lines
 from repricer.plans.job import repriced_targets, run_reprice
+from repricer.model import TABLE_NAMES
+from repricer.plans.reports import price_list_precedence_report
 from repricer.sources import runs
+from repricer.sources.tables import MissingColumnError, load_tables
+from repricer.sources.workspace import checkpoint_root, list_folders
 from tests.tables import D, make_tables
 
 SCOPE = Scope(dt.date(2025, 1, 1), "01,02", "NP", "4,7")
@@ -155,9 +159,26 @@ def test_repeated_keys_fail_before_any_write(spark, scratch, table):
     t = build(spark, [line(1)], [price(2)])
     doubled = t.get(table).unionByName(t.get(table).limit(1))
     t = t.with_tables(**{table: doubled})
+    staged = list_folders(spark, f"{checkpoint_root(spark)}/repricer/staging")
     with pytest.raises(KeyRepeatError):
         run_reprice(spark, t, SCOPE, scratch)
     assert runs.run_folders(spark, scratch) == []
+    assert list_folders(spark, f"{checkpoint_root(spark)}/repricer/staging") == staged
+
+
+def test_source_without_a_needed_column_is_refused(spark, scratch):
+    t = build(spark, [line(1)], [price(2)])
+    frames = {name: t.get(name) for name in TABLE_NAMES}
+    frames["price_list_items"] = frames["price_list_items"].drop("unit_price")
+    with pytest.raises(MissingColumnError, match="unit_price"):
+        run_reprice(spark, load_tables(spark, frames), SCOPE, scratch)
+    assert runs.run_folders(spark, scratch) == []
+
+
+def test_precedence_report_where_two_lists_disagree(spark):
+    t = build(spark, [line(1), line(2, n=2)], [price(2), price(3, "7"), price(3, "7")])
+    rows = price_list_precedence_report(spark, t, SCOPE).collect()
+    assert sorted(map(tuple, rows)) == [("A", "4", "4", D("2"), 1, 0), ("A", "7", "4", D("2"), 1, 1)]
 
 
 def test_no_targets_writes_inputs_unchanged(spark, scratch):

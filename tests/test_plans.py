@@ -49,3 +49,14 @@ def test_selection_pushes_filters_and_prunes_columns(spark, sf001):
     assert "PushedFilters: [" in scan and "division_id" in scan.split("PushedFilters: [")[1]
     assert "line_note" not in scan.split("ReadSchema:")[1]
     assert "isFinalPlan=true" in text and "*(" in text
+
+
+def test_large_change_sets_join_in_a_way_that_can_spill(spark, sf001):
+    spark.conf.set("repricer.broadcast.maxRows", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tables = reprice_plan(load_tables(spark, sf001), BASE_SCOPE).tables
+        assert all("ShuffledHashJoin" not in _executed(df) and "SortMergeJoin" in _executed(df) for df in tables.values())
+    finally:
+        spark.conf.unset("repricer.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

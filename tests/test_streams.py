@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -121,3 +122,19 @@ def test_late_rows_match_a_sequential_scan(spark, sf0001):
             if ts is not None and (newest is None or ts > newest):
                 newest = ts
         assert got.filter(got.table_name == table).count() == late, table
+
+
+def test_late_rows_follow_the_order_in_which_files_landed(spark, scratch):
+    """Made-up feed: files of unequal size, written in time order; one row is truly late."""
+    hour = 3_600_000_000
+    for name in ("order_lines", "price_list_items"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        for k, size in enumerate((3, 4000, 10, 900)):
+            stamps = [10 * k * hour + i for i in range(size)] + ([5 * hour] if (name, k) == ("order_lines", 3) else [])
+            columns = {c: pa.array(["1"] * len(stamps)) for c in ("division_id", "order_type", "order_number", "price_list_id", "product_id")}
+            columns |= {"line_number": pa.array(range(len(stamps)), pa.int32()), "modified_at": pa.array(stamps, pa.timestamp("us", "UTC"))}
+            path = f"{scratch}/{name}.parquet/{9 - k}.parquet"
+            pq.write_table(pa.table(columns), path)
+            os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    rows = arrival.late_arriving_rows(spark, scratch).collect()
+    assert [(r["table_name"], round(r["hours_late"])) for r in rows] == [("order_lines", 25)]
