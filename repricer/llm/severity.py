@@ -60,7 +60,7 @@ class SeverityModel:
     def _weight(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             found = self.known[word] = float(self.weights[word_features(word)].sum())
         return found
