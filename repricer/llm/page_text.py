@@ -216,12 +216,11 @@ def main_text(page: str | None, model: PageModel) -> str:
 
 def train_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", rows: int = TRAINING_PAGES) -> PageModel:
     """Trains on at most ``rows`` pages that have an article element."""
-    chosen = (
-        pages.where(F.col(html_col).contains("<article") & (F.length(html_col) < 50_000))
-        .select(F.col(html_col).alias("page"), F.xxhash64(id_col).alias("place"))
-        .orderBy("place", "page")
-        .limit(rows)
-    )
+    known = pages.where(F.col(html_col).contains("<article") & (F.length(html_col) < 50_000))
+    placed = known.select(F.xxhash64(id_col).alias("place"), F.col(html_col).alias("page"))
+    # First only the places, so that each task sends numbers and not pages.
+    places = [r["place"] for r in placed.select("place").orderBy("place").limit(rows).collect()]
+    chosen = placed.where(F.col("place") <= max(places, default=0)).orderBy("place", "page").limit(rows)
     return fit_pages([r["page"] for r in chosen.collect()])
 
 
