@@ -141,16 +141,14 @@ def segments(
         return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["content"])
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            rows = batch.slice(at, 500)
-            texts = [t or "" for t in rows.column(1).to_pylist()]
-            for doc_id, found in zip(rows.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                if ids and held + len(found) >= segment_tokens:
-                    yield full()
-                    ids, tokens, held, number = [], [], 0, number + 1
-                ids.append(doc_id)
-                tokens.append(np.concatenate([found, end]))
-                held += len(found) + 1
+        for doc_id, text in zip(*batch.columns, strict=True):
+            found = encoder.encode(text.as_py() or "")
+            if ids and held + len(found) >= segment_tokens:
+                yield full()
+                ids, tokens, held, number = [], [], 0, number + 1
+            ids.append(doc_id.as_py())
+            tokens.append(np.concatenate([found, end]))
+            held += len(found) + 1
     if ids:
         yield full()
 

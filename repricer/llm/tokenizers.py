@@ -13,12 +13,14 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import regex
 
 BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-MARKS = frozenset(".,;:!?")
+# What stands between runs of letters, apart from spaces: English endings, digits, punctuation, other white space.
+BETWEEN_WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\t-\r\x20\x85\xa0\p{L}\p{N}]+|[\t-\r\x85\xa0]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,46 +60,40 @@ def byte_level_encoder(content: str):
 
 
 class WordEncoder:
-    """Encodes with a lower-casing tokenizer that drops white space, remembering each word's ids.
+    """Encodes with a lower-casing BPE tokenizer that drops white space and marks where words end.
 
-    Such a tokenizer never joins characters across white space, nor a letter
-    or digit with the punctuation after it, so a text's ids are those of its
-    words in order. Words met before cost a lookup. At most ``max_words`` are
-    held; those not met lately go first.
+    A space after each word, digit and run of punctuation stands for the end
+    mark, so that tiktoken can merge by the same ranks, several times faster.
+    Its ids are the tokenizer's own as long as ids follow the merge order.
+    Texts with characters beyond Latin-1, whose case and composition have
+    rules of their own, go through the tokenizer itself.
     """
 
-    def __init__(self, content: str, max_words: int = 1_000_000):
+    def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds these words to the recent ones, encoding only what neither part of the memory holds."""
-        new = list(words.difference(self.older))
-        self.recent.update((w, self.older[w]) for w in words.difference(new))
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.recent.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        words = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        every = set().union(*words)
-        new = every.difference(self.recent)
-        if len(self.recent) + len(new) > self.max_words // 2:
-            self.older, self.recent, new = self.recent, {}, every
-        ended = {w for w in new.difference(self.older) if w[-1:] in MARKS and w[-2:-1].isalnum()}
-        parts = {w[:-1] for w in ended} | {w[-1] for w in ended}
-        self._learn((new - ended | parts).difference(self.recent))
-        self.recent.update([(w, self.recent[w[:-1]] + self.recent[w[-1]]) for w in ended])
-        get = self.recent.__getitem__
-        return [np.frombuffer(b"".join(map(get, ws)), "<u4") for ws in words]
+        spec = json.loads(content)
+        special = {t["content"] for t in spec["added_tokens"]}
+        suffix = spec["model"]["end_of_word_suffix"]
+        to_byte = _byte_of_character()
+        ranks = {
+            bytes(to_byte[c] for c in piece.removesuffix(suffix)) + b" " * piece.endswith(suffix): i
+            for piece, i in spec["model"]["vocab"].items()
+            if piece not in special
+        }
+        self.words = tiktoken.Encoding("words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's token ids."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.words.encode_to_numpy(BETWEEN_WORDS.sub(r" \g<0> ", text.lower()) + " ")
 
 
 @lru_cache(maxsize=1)

@@ -37,11 +37,13 @@ def test_empty_segment():
     assert Segment(encode_segment(0, 0, [], [])).n_tokens == 0
 
 
-def test_words_encode_like_whole_texts():
-    encoder, whole = WordEncoder(FILE, max_words=40), tokenizer()
-    texts = [t or "" for t in ODD_TEXTS]
-    for found, text in zip(encoder.encode(texts), texts, strict=True):
-        assert found.tolist() == whole.encode(text, add_special_tokens=False).ids
+def test_encoder_agrees_with_the_tokenizer():
+    encoder, whole = WordEncoder(FILE), tokenizer()
+    common = list("abcdefghijklmnopqrstuvwxyz''  .,") * 20
+    random = np.random.default_rng(5)
+    mixed = ["".join(random.choice([*map(chr, range(256)), *common], 50)) for _ in range(2000)]
+    for text in [t or "" for t in ODD_TEXTS] + mixed:
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_files_hold_all_documents_in_order(spark, scratch):
