@@ -197,12 +197,26 @@ def merge_into_store(spark: SparkSession, store_dir: str, t: Tables, scope: Scop
     """Merge one run's changes into a store; per table rows before, after and changed.
 
     ``t`` supplies products and price lists; the six order tables are read
-    from the store. Only buckets holding an affected order are rewritten.
+    from the store. Only buckets holding an affected order are rewritten. If an
+    earlier merge stopped while it was published, this call finishes that one
+    and reports on it, and starts no other.
     """
+    staging = store.unfinished_merge(spark, store_dir) or stage_merge(spark, store_dir, t, scope)
+    store.publish_merge(spark, store_dir, staging)
+    rows = []
+    for name, before, changed in spark.read.parquet(f"{staging}/{store.RECORD}").collect():
+        rows.append((name, before, store.read_store_table(spark, store_dir, name).count(), changed))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint"
+    )
+
+
+def stage_merge(spark: SparkSession, store_dir: str, t: Tables, scope: Scope) -> str:
+    """Write a merge's new buckets beside the store, then its record; returns their folder."""
     stored = {name: store.read_store_table(spark, store_dir, name) for name in OUTPUT_TABLES}
     before = {name: df.count() for name, df in stored.items()}
     current = t.with_tables(**{name: typed(df.drop(store.BUCKET), name) for name, df in stored.items()})
-    staging = new_folder(f"{store_dir}/_staging", "merge")
+    staging = new_folder(f"{store_dir}/{store.STAGING}", "merge")
     repriced, _ = run_folders.materialize(spark, repriced_targets(current, scope), staging, "targets")
     affected, _ = run_folders.materialize(spark, affected_orders(repriced), staging, "affected")
     totals, _ = run_folders.materialize(
@@ -215,7 +229,7 @@ def merge_into_store(spark: SparkSession, store_dir: str, t: Tables, scope: Scop
     }
     sub = t.with_tables(**touched)
     flagged = build_tables(sub, repriced, affected, totals)
-    changed_rows: dict[str, int] = {}
+    rows = []
     for name in OUTPUT_TABLES:
         df = flagged[name]
         changed = F.lit(False)
@@ -224,18 +238,11 @@ def merge_into_store(spark: SparkSession, store_dir: str, t: Tables, scope: Scop
                 changed = changed | F.col(c)
         obs = Observation(f"store_{name}")
         df = df.observe(obs, F.count_if(changed).alias("changed"))
-        if buckets:
-            store.overwrite_buckets(spark, strip_flags(df), store_dir, name, staging)
-            changed_rows[name] = int(obs.get["changed"])
-        else:
-            changed_rows[name] = 0
-    rows = []
-    for name in OUTPUT_TABLES:
-        after = store.read_store_table(spark, store_dir, name).count()
-        rows.append((name, before[name], after, changed_rows[name]))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint"
-    )
+        store.write_buckets(strip_flags(df), f"{staging}/{name}")
+        rows.append((name, before[name], int(obs.get["changed"])))
+    record = spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_changed bigint")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{staging}/{store.RECORD}")
+    return staging
 
 
 def upsert_repriced_rows(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:

@@ -5,10 +5,11 @@ order bucket: a slot for the division (a hash of division_id) times a slot
 for the order (a hash of the order key). A merge rewrites only the buckets
 that hold an affected order, through dynamic partition overwrite; every other
 bucket's files are left as they are, and a run scoped to some divisions never
-touches the buckets of the others. The rewritten buckets are first written to
-a staging folder and read back from there, so a table is never written while
-the same plan is still reading it. The store records its bucket layout, so a
-merge computes buckets exactly as the store was made.
+touches the buckets of the others. The rewritten buckets of all six tables are first
+staged, then the merge is recorded, then the tables take the staged buckets: a
+merge that stops before its record has changed nothing, and one that stops
+later is finished from its staged buckets. The store records its bucket layout,
+so a merge computes buckets exactly as the store was made.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repricer.model import OK, OUTPUT_TABLES
+from repricer.sources.workspace import list_folders, path_exists
 
 BUCKET = "order_bucket"
 LAYOUT = "_layout"
+STAGING = "_staging"
+RECORD = "record"
+DONE = "done"
 DEFAULT_DIVISION_SLOTS = 8
 DEFAULT_BUCKETS = 8
 
@@ -47,7 +52,12 @@ def create_store(
     layout.coalesce(1).write.mode("errorifexists").parquet(f"{store_dir}/{LAYOUT}")
     for name in OUTPUT_TABLES:
         df = tables[name].withColumn(BUCKET, order_bucket(n_buckets, division_slots))
-        df.write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{store_dir}/{name}")
+        write_buckets(df, f"{store_dir}/{name}")
+
+
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Write a new folder by bucket; rows are gathered by bucket first and large buckets split, for few, even files."""
+    df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(path)
 
 
 def store_bucket(spark: SparkSession, store_dir: str) -> Column:
@@ -61,16 +71,29 @@ def read_store_table(spark: SparkSession, store_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{store_dir}/{name}")
 
 
-def overwrite_buckets(
-    spark: SparkSession, df: DataFrame, store_dir: str, name: str, staging_dir: str
-) -> None:
-    """Replace the buckets present in ``df`` (which carries the bucket column)."""
-    staged_path = f"{staging_dir}/{name}"
-    df.write.partitionBy(BUCKET).mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+def unfinished_merge(spark: SparkSession, store_dir: str) -> str | None:
+    """The staging folder of a merge that was recorded but not published to all tables."""
+    for folder in list_folders(spark, f"{store_dir}/{STAGING}"):
+        if path_exists(spark, f"{folder}/{RECORD}/_SUCCESS") and not path_exists(spark, f"{folder}/{DONE}/_SUCCESS"):
+            return folder
+    return None
+
+
+def replace_buckets(spark: SparkSession, store_dir: str, name: str, staging_dir: str) -> None:
+    """Put one table's staged buckets in the place of the stored ones; repeating this changes nothing."""
+    schema = read_store_table(spark, store_dir, name).schema
     (
-        staged.write.partitionBy(BUCKET)
+        spark.read.schema(schema)
+        .parquet(f"{staging_dir}/{name}")
+        .write.partitionBy(BUCKET)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(f"{store_dir}/{name}")
     )
+
+
+def publish_merge(spark: SparkSession, store_dir: str, staging_dir: str) -> None:
+    """Bring a recorded merge into all six tables, then mark it as done."""
+    for name in OUTPUT_TABLES:
+        replace_buckets(spark, store_dir, name, staging_dir)
+    spark.range(1).coalesce(1).write.mode("append").parquet(f"{staging_dir}/{DONE}")

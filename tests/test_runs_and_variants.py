@@ -87,6 +87,31 @@ def test_merge_into_store_equals_full_run(spark, small, scratch):
         assert report[name]["rows_changed"] == changed, name
 
 
+def test_stopped_merge_is_finished_by_the_next(spark, data_root, scratch, monkeypatch):
+    small = load_tables(spark, str(data_root / "sf0.001"))
+    run = run_reprice(spark, small, BASE_SCOPE, f"{scratch}/runs")
+    want = {n: multiset(run.table(spark, n).select(*small.get(n).columns).collect()) for n in OUTPUT_TABLES}
+    replace = store.replace_buckets
+    store_dir = new_folder(scratch, "store")
+    store.create_store(spark, {n: small.get(n) for n in OUTPUT_TABLES}, store_dir, n_buckets=2, division_slots=1)
+    for last in OUTPUT_TABLES:
+
+        def stopping(spark, store_dir, name, staging, last=last):
+            replace(spark, store_dir, name, staging)
+            if name == last:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(store, "replace_buckets", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            batch.merge_into_store(spark, store_dir, small, BASE_SCOPE)
+    monkeypatch.setattr(store, "replace_buckets", replace)
+    assert batch.merge_into_store(spark, store_dir, small, BASE_SCOPE).count() == len(OUTPUT_TABLES)
+    assert store.unfinished_merge(spark, store_dir) is None
+    for name, rows in want.items():
+        merged = store.read_store_table(spark, store_dir, name).select(*small.get(name).columns)
+        assert multiset(merged.collect()) == rows, name
+
+
 def test_stable_precedence_leaves_nothing_for_a_rerun(spark, small):
     first = variants.reprice_stable_precedence(spark, small)
     assert first.count() > 0
