@@ -30,9 +30,11 @@ KINDS = ("assign", "access", "hex", "literal")
 NAME = r"[A-Za-z_][\w.\-]{0,99}"
 # name = "text", "name": 'text', name := OTHER, export NAME=text, with + between parts
 ASSIGNMENT = re.compile(
-    rf"""["']?(?P<name>{NAME})["']?[ \t]*(?:=>|:=|=(?![=~])|:(?!:))[ \t]*(?P<value>[^\s#;,][^\n;,]{{0,999}})""", re.A
+    rf"""["']?(?P<name>{NAME})["']?[ \t]*(?:=>|:=|=(?![=~])|:(?!:))[ \t]*(?=[^\s#;,])""", re.A
 )
-PART = re.compile(rf"""[ \t]*(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<name>{NAME}))[ \t]*(?P<plus>\+?)""", re.A)
+# The type between a name and its value, as in name: str = "text"
+TYPE = re.compile(r"[A-Za-z_][\w.]{0,99}(?:\[[^\]\n=]{0,99}\]+)?(?:[ \t]*\|[ \t]*\w{1,99})*[ \t]*=(?![=~>])[ \t]*", re.A)
+PART = re.compile(rf"""[ \t]*(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<name>{NAME}))[ \t]*(?P<plus>\+?)""", re.A)
 BARE = re.compile(r"[^\s\"'#;,(){}\[\]]+")
 
 # How much a word in a name says that its value is confidential.
@@ -64,12 +66,14 @@ def strength(literal: str) -> float:
 
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[str]]]:
     """Name, literal parts (start, end) and referenced names of each assignment in the text."""
-    for found in ASSIGNMENT.finditer(text):
-        at, end = found.span("value")
+    resume = 0
+    while found := ASSIGNMENT.search(text, resume):
+        resume = found.end()
+        typed = TYPE.match(text, resume) if ":" in found[0] else None
+        start = at = typed.end() if typed else resume
         literals, names = [], []
-        while part := PART.match(text, at, end):
-            kind = part.lastgroup if part.lastgroup != "plus" else None
-            kind = kind or next(k for k in ("double", "single", "name") if part[k] is not None)
+        while part := PART.match(text, at):
+            kind = next(k for k in ("double", "single", "name") if part[k] is not None)
             if kind == "name":
                 names.append(part["name"])
             else:
@@ -77,8 +81,10 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[st
             at = part.end()
             if not part["plus"]:
                 break
-        if not literals and (bare := BARE.match(text, *found.span("value"))):
+        if not literals and (bare := BARE.match(text, start)):
             literals.append(bare.span())
+        # What looks like a type can be a name with a value of its own.
+        resume = resume if typed else at
         yield found["name"], literals, names
 
 

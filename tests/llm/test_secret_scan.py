@@ -52,6 +52,18 @@ def test_lexer_follows_names():
     assert literals("auth:\n  signing-passphrase: Wq8%zK2pL0x\n") == ["Wq8%zK2pL0x"]
 
 
+def test_literals_are_read_to_their_closing_quote():
+    long = "Ab3+" * 400
+    assert literals(f'private_key_pwd = "{long}"') == [long]
+    assert literals('db_pwd = "ab,cd!9Xk2"\ndb_pwd = \'q;8!Lm2@xPz\'') == ["ab,cd!9Xk2", "q;8!Lm2@xPz"]
+
+
+def test_later_assignments_of_a_line_are_read():
+    assert literals('{"db": {"pwd": "q8!Lm2@xPz"}}') == ["q8!Lm2@xPz"]
+    assert literals("USER=bob DB_PWD=q8!Lm2@xPz") == ["q8!Lm2@xPz"]
+    assert literals('DB_PWD: str = "q8!Lm2@xPz"\nsettings: pwd="x7Kq!92Lm"') == ["q8!Lm2@xPz", "x7Kq!92Lm"]
+
+
 def test_lexer_leaves_ordinary_values():
     assert literals('title = "A long title of a page"\nkey: value\nsecretary = "Ann-Marie7"') == []
     assert literals('password_hint = "changeme"\ncredential = "${VAULT_REF}"') == []
