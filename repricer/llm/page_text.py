@@ -25,9 +25,14 @@ from pyspark.sql import functions as F
 TRAINING_PAGES = 200
 
 # Elements whose text is never shown as text.
-HIDDEN = "script|style|noscript|template|textarea|select|button|svg|iframe|object|head|title"
+HIDDEN = frozenset("script style noscript template textarea select button svg iframe object title".split())
+# Those whose content is raw text: without an end tag they run to the end of the page.
+RAW = frozenset("script style textarea iframe title".split())
+ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
+# What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base link meta".split()) | {"html"}
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<hidden>{HIDDEN})\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
     re.S | re.I,
 )
@@ -63,6 +68,8 @@ def page_tree(page: str) -> list[Node]:
     stack: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
     linked = depth = at = 0
+    in_head = False
+    unclosed: set[str] = set()  # hidden elements without an end tag from here on
 
     def flush() -> None:
         nonlocal linked
@@ -82,12 +89,28 @@ def page_tree(page: str) -> list[Node]:
             parts.append(html.unescape(text))
             linked += len(text) if depth else 0
 
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         add(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if tag in HIDDEN and not token["end"] and tag not in unclosed:
+            if tag == "svg" and token["attributes"].endswith("/"):
+                continue
+            if end := ENDS[tag].search(page, at):
+                at = end.end()
+                continue
+            if tag in RAW:
+                at = len(page)
+                break
+            unclosed.add(tag)
+        if tag == "head":
+            in_head = not token["end"]
+            continue
+        if in_head and tag in IN_HEAD:
+            continue
+        in_head = False
         if tag == "a":
             depth = 0 if token["end"] else 1
         if tag == "br":

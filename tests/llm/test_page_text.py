@@ -49,6 +49,14 @@ def test_marginals_are_exact(model):
     assert model.marginals(nodes)[0] == pytest.approx([c / total for c in content])
 
 
+def test_hidden_elements_without_an_end_tag(model):
+    whole = page(99)
+    assert "</head>" in whole and main_text(whole.replace("</head>", ""), model) == wanted(99)
+    assert main_text(whole.replace("<nav>", '<svg viewBox="0 0 1 1"/><nav>').replace("<footer>", "<svg><text>no</text></svg><footer>"), model) == wanted(99)
+    assert main_text(whole.replace("<nav>", "<nav><button>"), model) == wanted(99)
+    assert page_tree("<p>a<script>b<p>c")[-1].text == "a"
+
+
 def test_odd_pages():
     for text in (None, "", "<", "<<p", "</div></p>", "<p " + "a='" * 3000, "<div>" * 5000, "&#x110000; &bogus; &"):
         assert isinstance(main_text(text, untrained()), str)
