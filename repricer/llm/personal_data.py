@@ -29,8 +29,8 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Capitalised words inside a sentence.
-NAME = re.compile(r"(?<=[^\W\d_][ ,] |[^\W\d_]{2} )[A-Z][^\W\d_]{2,}")
+# Whole words; names among them start with a capital or a letter of a script without case.
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{2,}")
 
 NEAR = 200  # characters between a name and a protected value that it may reveal
 MIN_TEXTS = 3  # different texts in which they must meet
@@ -76,8 +76,13 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def may_be_name(word: str) -> bool:
+    """Whether a word of three letters, or two in a script without case, doesn't start in lower case."""
+    return not word[0].islower() and (len(word) > 2 or not word[0].isupper())
+
+
 def name_spans(text: str, base: list[Span]) -> list[Span]:
-    return [Span("term", *m.span()) for m in NAME.finditer(text) if not overlaps(base, *m.span())]
+    return [Span("term", *m.span()) for m in WORD.finditer(text) if may_be_name(m[0]) and not overlaps(base, *m.span())]
 
 
 SCANNED = (

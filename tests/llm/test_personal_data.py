@@ -64,6 +64,16 @@ def test_revealing_names_are_found_wherever_they_stand(spark):
     assert all("term:" in r["spans"] for r in rows if r["n_term"])
 
 
+def test_revealing_names_are_redacted_in_every_place_and_script(spark):
+    places = ["{} wrote", "Name: {}", "by Dr. {}", "by J. {}", "({})", '"{}"', "so\n{}"]
+    names = ["Zorblat", "Émiloz", "Жорблат", "佐藤花子"]
+    texts = [f"{p.format(n)} {k}@mail.example.com" for k, n in enumerate(names) for p in places]
+    cleaned = without_personal_data(documents(spark, texts + [f"filler {i}" for i in range(200)])).collect()
+    got = {r["doc_id"]: r["text"] for r in cleaned}
+    for i in range(len(texts)):
+        assert "[NAME]" in got[i] and not any(n in got[i] for n in names)
+
+
 def test_copies_of_one_text_reveal_nothing(spark):
     docs = documents(spark, ["we know that Quixon wrote from q@mail.example.com"] * 50 + ["other"] * 50)
     assert sum(r["n_term"] for r in find_personal_data(docs).collect()) == 0
