@@ -32,7 +32,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Whole words; names among them start with a capital or a letter of a script without case.
 WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{2,}")
 
-NEAR = 200  # characters between a name and a protected value that it may reveal
 MIN_TEXTS = 3  # different texts in which they must meet
 MIN_SHARE = 0.5  # of the name's texts
 MIN_BITS = 3.0
@@ -87,28 +86,23 @@ def name_spans(text: str, base: list[Span]) -> list[Span]:
 
 SCANNED = (
     "id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, text_key binary,"
-    "names array<struct<term string, start long, end long>>, near array<struct<term string, value string>>"
+    "names array<struct<term string, start long, end long>>, protected array<string>"
 )
 
 
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's findings, its names, and which names stand near which protected values."""
+    """Each text's findings, its names and its protected values."""
     name_type = pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    near_type = pa.struct([("term", pa.string()), ("value", pa.string())])
     for batch in batches:
-        found, names, near, keys = [], [], [], []
+        found, names, protected, keys = [], [], [], []
         for value in batch.column(1):
             text = value.as_py() or ""
             base = pattern_spans(text)
             named = name_spans(text, base)
             found.append(base)
-            keys.append(hashlib.sha256(text.encode()).digest()[:16] if named else None)
+            keys.append(hashlib.sha256(text.encode()).digest()[:16] if named or base else None)
             names.append([{"term": text[s.start : s.end], "start": s.start, "end": s.end} for s in named])
-            pairs = {
-                (text[n.start : n.end], text[s.start : s.end])
-                for s in base for n in named if n.start < s.end + NEAR and s.start < n.end + NEAR
-            }
-            near.append([{"term": t, "value": v} for t, v in sorted(pairs)])
+            protected.append(sorted({text[s.start : s.end] for s in base}))
         counts = [Counter(s.kind for s in spans) for spans in found]
         yield pa.RecordBatch.from_arrays(
             [
@@ -118,9 +112,9 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([joined(spans) for spans in found], pa.string()),
                 pa.array(keys, pa.binary()),
                 pa.array(names, pa.list_(name_type)),
-                pa.array(near, pa.list_(near_type)),
+                pa.array(protected, pa.list_(pa.string())),
             ],
-            names=["id", *(f"n_{k}" for k in KINDS), "base_sha256", "base", "text_key", "names", "near"],
+            names=["id", *(f"n_{k}" for k in KINDS), "base_sha256", "base", "text_key", "names", "protected"],
         )
 
 
@@ -129,15 +123,24 @@ def revealing_terms(scanned: DataFrame) -> DataFrame:
 
     Copies of a text count once.
     """
-    texts = scanned.where("text_key is not null").select("names", "near", F.col("text_key").alias("text"))
     n_texts = scanned.count()
-    pairs = texts.select("text", F.explode("near").alias("n")).select("text", "n.term", "n.value").distinct()
+    texts = scanned.where("text_key is not null").select(
+        F.col("text_key").alias("text"), F.array_distinct("names.term").alias("terms"), "protected"
+    )
+    texts = staged(texts.dropDuplicates(["text"]), "personal-data")
+
+    def counted(column: str, name: str) -> DataFrame:
+        # Bounds that every disclosing pair keeps, so that few words and values are paired.
+        most = n_texts / 2**MIN_BITS
+        counts = texts.select(F.explode(column).alias(name)).groupBy(name).agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        return staged(counts.where(F.col(f"n_{name}").between(MIN_TEXTS, most)), "personal-data")
+
+    of_term, of_value = counted("terms", "term"), counted("protected", "value")
+    both = texts.where(F.size("protected") > 0)
+    terms = both.select("text", F.explode("terms").alias("term")).join(of_term.select("term"), "term")
+    values = both.select("text", F.explode("protected").alias("value")).join(of_value.select("value"), "value")
+    pairs = terms.join(values, "text")
     together = pairs.groupBy("term", "value").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
-    of_term = (
-        texts.select("text", F.explode("names.term").alias("term")).distinct()
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    )
-    of_value = pairs.select("text", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     bits = F.log2(F.col("n_both") * F.lit(float(n_texts)) / (F.col("n_term") * F.col("n_value")))
     return (
         together.join(of_term, "term")

@@ -74,6 +74,12 @@ def test_revealing_names_are_redacted_in_every_place_and_script(spark):
         assert "[NAME]" in got[i] and not any(n in got[i] for n in names)
 
 
+def test_names_far_from_the_address_they_reveal(spark):
+    texts = [f"from z@mail.example.com {'word ' * 100}{i} says that Zorblat" for i in range(6)]
+    rows = find_personal_data(documents(spark, texts + [f"filler {i}" for i in range(60)])).collect()
+    assert {r["doc_id"] for r in rows if r["n_term"]} == set(range(6))
+
+
 def test_copies_of_one_text_reveal_nothing(spark):
     docs = documents(spark, ["we know that Quixon wrote from q@mail.example.com"] * 50 + ["other"] * 50)
     assert sum(r["n_term"] for r in find_personal_data(docs).collect()) == 0
