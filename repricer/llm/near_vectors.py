@@ -1,6 +1,7 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 Every vector is described by its nearest reference points (pivots), in order.
+No two pivots are similar, so a dense group has few of its own and shares them.
 Inverted lists from each pivot to its vectors bring together candidates;
 those that share enough pivots are verified by their exact cosine. A list is
 worked on in blocks of bounded size, so one that holds a third of the table
@@ -37,6 +38,16 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), "f8").reshape(len(column), -1)
 
 
+def apart(points: np.ndarray, similar: float) -> np.ndarray:
+    """The points without those that are similar to an earlier one that stays."""
+    near = points @ points.T >= similar
+    stays = np.ones(len(points), bool)
+    for k in range(len(points)):
+        if stays[k]:
+            stays[k + 1 :] &= ~near[k, k + 1 :]
+    return points[stays]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """Numbers of each vector's nearest pivots, the nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest]
@@ -110,7 +121,8 @@ def near_vectors(
         return table.select(
             F.col(id_col), F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"), F.lit(True).alias("kept")
         )
-    points = table.sparkSession.sparkContext.broadcast(unit(np.array([r["vector"] for r in chosen])))
+    reference = apart(unit(np.array([r["vector"] for r in chosen])), similar)
+    points = table.sparkSession.sparkContext.broadcast(reference)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +154,7 @@ def near_vectors(
         .withColumn("j", F.greatest("side", "other"))
         .select("node", "copies", "vector", "pivots", "pivot", "i", "j", "side")
     )
-    least = min(LEAST_SHARED, wanted)
+    least = min(LEAST_SHARED, len(reference))
     links = staged(
         met.groupBy("pivot", "i", "j").applyInPandas(
             lambda block: links_in_block(block, least, similar), "node long, links long, label long"
