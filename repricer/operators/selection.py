@@ -34,16 +34,18 @@ def _in_list(col: Column, values: tuple[str, ...]) -> Column:
     return col.isin(list(values)) if values else F.lit(False)
 
 
+def listed_codes(scope: Scope) -> Column:
+    """The row's division and order type are in the scope's lists."""
+    return _in_list(F.col("division_id"), scope.divisions) & _in_list(F.col("order_type"), scope.order_types)
+
+
 def scoped_headers(headers: DataFrame, scope: Scope) -> DataFrame:
     """Order keys of headers in scope: issued after the start date, listed codes."""
     if scope.start_date is None:
         after = F.lit(False)
     else:
         after = F.col("issue_date") > F.lit(scope.start_date)
-    cond = after & _in_list(F.col("division_id"), scope.divisions) & _in_list(
-        F.col("order_type"), scope.order_types
-    )
-    return headers.filter(cond).select(*OK)
+    return headers.filter(after & listed_codes(scope)).select(*OK)
 
 
 def scoped_products(products: DataFrame, scope: Scope) -> DataFrame:
@@ -56,11 +58,7 @@ def scoped_products(products: DataFrame, scope: Scope) -> DataFrame:
 
 def pending_lines(t: Tables, scope: Scope) -> DataFrame:
     """All columns of the pending in-scope lines (the optional filters applied)."""
-    cond = (
-        is_pending()
-        & _in_list(F.col("division_id"), scope.divisions)
-        & _in_list(F.col("order_type"), scope.order_types)
-    )
+    cond = is_pending() & listed_codes(scope)
     if scope.order_number is not None:
         cond = cond & (F.col("order_number") == F.lit(scope.order_number))
     if scope.product_id is not None:

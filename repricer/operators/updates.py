@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repricer.functions.money import null_safe_differs, pct, r2, z
-from repricer.model import LK, MONEY, OK, REPRICED_LINE_COLUMNS
+from repricer.model import LK, MONEY, OK, REPRICED_LINE_COLUMNS, Scope
 from repricer.operators.joins import change_side, fits_broadcast
+from repricer.operators.selection import listed_codes
 
 SUMMED_RATE_TYPE = "decimal(12,4)"
 
@@ -69,6 +70,15 @@ def apply_updates(
     )
 
 
+def row_changed(df: DataFrame) -> Column:
+    """Whether an updated row's values differ from before, by its ``_changed`` flags."""
+    changed = F.lit(False)
+    for col in df.columns:
+        if col.startswith("_") and col.endswith("_changed"):
+            changed = changed | F.col(col)
+    return changed
+
+
 def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int | None = None) -> DataFrame:
     """order_lines with the targets' ten columns replaced; flags ``_target``, ``_new_has_tax``."""
     changes = repriced.select(
@@ -89,7 +99,11 @@ def repriced_order_lines(lines: DataFrame, repriced: DataFrame, n_targets: int |
 
 
 def order_totals(
-    lines: DataFrame, repriced: DataFrame, affected: DataFrame, n_orders: int | None = None
+    lines: DataFrame,
+    repriced: DataFrame,
+    affected: DataFrame,
+    n_orders: int | None = None,
+    scope: Scope | None = None,
 ) -> DataFrame:
     """New net totals of each affected order, over all of its lines.
 
@@ -100,9 +114,9 @@ def order_totals(
     the size check.
 
     When the affected orders can be broadcast, lines are filtered to them
-    before aggregating. When they cannot, every order is summed first and
-    the per-order sums are joined, so the shuffle carries one partial sum per
-    order and partition instead of every line.
+    before aggregating. When they cannot, every order in the scope's divisions
+    and order types is summed first and the per-order sums are joined, so the
+    shuffle carries one partial sum per order and partition instead of every line.
     """
     sums = [
         F.sum(z(F.col("net_subtotal_excl_tax"))).alias("_stored_excl"),
@@ -111,7 +125,8 @@ def order_totals(
     if fits_broadcast(affected, n_orders):
         stored = lines.join(F.broadcast(affected), list(OK), "left_semi").groupBy(*OK).agg(*sums)
     else:
-        stored = lines.groupBy(*OK).agg(*sums)
+        in_scope = lines if scope is None else lines.filter(listed_codes(scope))
+        stored = in_scope.groupBy(*OK).agg(*sums)
     delta = repriced.groupBy(*OK).agg(
         F.sum(z(F.col("net_subtotal_excl_tax")) - z(F.col("old_net_subtotal_excl_tax"))).alias("_d_excl"),
         F.sum(z(F.col("net_subtotal_incl_tax")) - z(F.col("old_net_subtotal_incl_tax"))).alias("_d_incl"),

@@ -24,7 +24,7 @@ from repricer.operators.selection import (
     pending_lines,
     target_lines,
 )
-from repricer.operators.updates import order_totals
+from repricer.operators.updates import order_totals, row_changed
 from repricer.plans.job import Run, build_tables, repriced_targets, run_reprice, strip_flags
 from repricer.sources import runs as run_folders
 from repricer.sources import store
@@ -220,7 +220,7 @@ def stage_merge(spark: SparkSession, store_dir: str, t: Tables, scope: Scope) ->
     repriced, _ = run_folders.materialize(spark, repriced_targets(current, scope), staging, "targets")
     affected, _ = run_folders.materialize(spark, affected_orders(repriced), staging, "affected")
     totals, _ = run_folders.materialize(
-        spark, order_totals(current.order_lines, repriced, affected), staging, "totals"
+        spark, order_totals(current.order_lines, repriced, affected, scope=scope), staging, "totals"
     )
     # At most as many buckets as the store has: a short, bounded list.
     buckets = [r[0] for r in affected.select(store.store_bucket(spark, store_dir)).distinct().collect()]
@@ -232,12 +232,8 @@ def stage_merge(spark: SparkSession, store_dir: str, t: Tables, scope: Scope) ->
     rows = []
     for name in OUTPUT_TABLES:
         df = flagged[name]
-        changed = F.lit(False)
-        for c in df.columns:
-            if c.endswith("_changed"):
-                changed = changed | F.col(c)
         obs = Observation(f"store_{name}")
-        df = df.observe(obs, F.count_if(changed).alias("changed"))
+        df = df.observe(obs, F.count_if(row_changed(df)).alias("changed"))
         store.write_buckets(strip_flags(df), f"{staging}/{name}")
         rows.append((name, before[name], int(obs.get["changed"])))
     record = spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_changed bigint")

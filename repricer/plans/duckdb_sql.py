@@ -867,3 +867,116 @@ UNION ALL SELECT 'order_header_discounts', n, n, changed FROM header_discount_ch
 UNION ALL SELECT 'order_line_taxes', n, n, changed FROM line_tax_changes
 UNION ALL SELECT 'order_taxes', n, n, changed FROM order_tax_changes
 """
+
+INVOICED_AT_OLD_PRICE_SQL = f"""
+{_CTES}
+SELECT l.division_id, l.order_type, l.order_number, l.line_number, h.customer_code, h.currency_code,
+       l.qty_invoiced, l.net_unit_price_excl_tax AS old_net_unit_price, r.u10 AS new_net_unit_price,
+       round(CAST(l.qty_invoiced AS DECIMAL(19, 3)) * CAST(r.u10 - l.net_unit_price_excl_tax AS DECIMAL(19, 2)), 2)
+           ::DECIMAL(28, 2) AS correction_excl
+FROM repriced r JOIN order_lines l USING ({_LK}) JOIN order_headers h USING ({_OK})
+WHERE l.qty_invoiced > 0
+"""
+
+POSSIBLE_AGREED_PRICES_SQL = f"""
+WITH {SELECTION_CTES},
+set_times AS (
+    SELECT {_LK}, min(c.modified_at) AS price_set_at
+    FROM targets t JOIN price_list_items c
+      ON c.product_id = t.product_id AND c.price_list_id = t.new_price_list
+     AND c.unit_price IS NOT DISTINCT FROM t.new_price
+    GROUP BY {_LK}
+)
+SELECT {_LK}, t.product_id, h.customer_code, h.issue_date,
+       t.unit_price_excl_tax AS old_price, t.new_price, s.price_set_at
+FROM targets t JOIN set_times s USING ({_LK}) JOIN order_headers h USING ({_OK})
+WHERE t.unit_price_excl_tax <> -1 AND s.price_set_at < CAST(h.issue_date AS TIMESTAMPTZ)
+"""
+
+COMPARE_PRICE_LISTS_SQL = f"""
+WITH {SELECTION_CTES},
+lists AS (SELECT DISTINCT price_list_id FROM price_list_items),
+discounts AS (SELECT {_LK}, sum(discount_pct) AS d FROM order_line_discounts GROUP BY {_LK}),
+scenario AS (
+    SELECT s.price_list_id, p.*, coalesce(d.d, 0) AS d,
+           EXISTS (SELECT 1 FROM price_list_items c
+                   WHERE c.price_list_id = s.price_list_id AND c.product_id = p.product_id) AS is_priced,
+           EXISTS (SELECT 1 FROM price_list_items c
+                   WHERE c.price_list_id = s.price_list_id AND c.product_id = p.product_id
+                     AND coalesce(c.unit_price, -1) <> coalesce(p.unit_price_excl_tax, -1)) AS is_target,
+           (SELECT coalesce(min(coalesce(c.unit_price, -1e12)), 0) FROM price_list_items c
+            WHERE c.price_list_id = s.price_list_id AND c.product_id = p.product_id
+              AND coalesce(c.unit_price, -1) <> coalesce(p.unit_price_excl_tax, -1)) AS lowest
+    FROM lists s CROSS JOIN pending p LEFT JOIN discounts d USING ({_LK})
+),
+valued AS (
+    SELECT *, round(CAST(CASE WHEN lowest = -1e12 THEN 0 ELSE lowest END AS DECIMAL(18, 4))
+                    * qty_ordered, 2)::DECIMAL(18, 2) AS gross
+    FROM scenario
+),
+netted AS (
+    SELECT *, coalesce(net_subtotal_excl_tax, 0) AS old_net,
+           CASE WHEN is_target THEN gross - round(gross * CAST(d AS DECIMAL(12, 4)) * 0.01, 2)::DECIMAL(18, 2)
+                ELSE coalesce(net_subtotal_excl_tax, 0) END AS new_net
+    FROM valued
+)
+SELECT s.price_list_id,
+       count(*) FILTER (is_target)::BIGINT AS n_targets,
+       count(DISTINCT ({_OK})) FILTER (is_target)::BIGINT AS n_orders,
+       count(*) FILTER (NOT is_priced)::BIGINT AS n_unpriced,
+       coalesce(sum(new_net), 0)::DECIMAL(28, 2) AS net_excl,
+       coalesce(sum(new_net) - sum(old_net), 0)::DECIMAL(29, 2) AS delta_excl
+FROM lists s LEFT JOIN netted n ON n.price_list_id = s.price_list_id
+GROUP BY s.price_list_id
+"""
+
+CURRENT_PRICE_LISTS_SQL = """
+WITH usable AS (
+    SELECT trim(price_list_id, ' ') AS list, product_id, unit_price, modified_at
+    FROM price_list_items
+    WHERE unit_price <> -1 AND product_id IN (SELECT product_id FROM products)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY list, product_id
+                                 ORDER BY modified_at DESC NULLS LAST, unit_price) AS place
+    FROM usable
+)
+SELECT list AS price_list_id, product_id, unit_price, modified_at AS set_at,
+       (SELECT count(DISTINCT u.unit_price) - 1 FROM usable u
+        WHERE u.list = r.list AND u.product_id = r.product_id)::BIGINT AS n_replaced
+FROM ranked r WHERE place = 1
+"""
+
+
+def run_ctes(targets: str) -> str:
+    """All steps of a run over the lines that ``targets`` selects from the pending ones."""
+    pending = SELECTION_CTES[: SELECTION_CTES.index("chosen_prices AS")]
+    affected = f"affected AS (SELECT DISTINCT {_OK} FROM targets)"
+    return "WITH " + ",".join([pending + f"targets AS ({targets})", affected, LINE_STEP_CTES, ORDER_STEP_CTES])
+
+
+def _count_changes(name: str, statement: str, table: str) -> str:
+    """Rows per order that a written table holds and the stored one doesn't, as a CTE."""
+    body = statement.replace(_CTES, "").strip().removeprefix(",")
+    extra, select = body.split(")\nSELECT", 1) if body.lstrip().startswith("based") else ("", body)
+    ctes = f"{extra})," if extra else ""
+    rows = f"SELECT{select}" if extra else select
+    return f"{ctes} {name} AS (SELECT {_OK}, count(*) AS n FROM (({rows}) EXCEPT ALL SELECT * FROM {table}) GROUP BY {_OK})"
+
+
+RECALCULATE_OPEN_ORDERS_SQL = f"""
+{run_ctes("SELECT *, unit_price_excl_tax AS new_price, 1 AS n_candidates FROM pending")},
+{_count_changes("c1", REPRICED_ORDER_LINES_SQL, "order_lines")},
+{_count_changes("c2", REPRICED_ORDER_LINE_DISCOUNTS_SQL, "order_line_discounts")},
+{_count_changes("c3", REPRICED_ORDER_HEADER_DISCOUNTS_SQL, "order_header_discounts")},
+{_count_changes("c4", REPRICED_ORDER_LINE_TAXES_SQL, "order_line_taxes")},
+{_count_changes("c5", REPRICED_ORDER_TAXES_SQL, "order_taxes")}
+SELECT {_OK}, h.total_excl_tax AS old_total_excl, h.total_incl_tax AS old_total_incl,
+       t.e::DECIMAL(18, 2) AS new_total_excl, t.i::DECIMAL(18, 2) AS new_total_incl,
+       coalesce(c1.n, 0)::BIGINT AS lines_changed,
+       (coalesce(c2.n, 0) + coalesce(c3.n, 0))::BIGINT AS discount_rows_changed,
+       (coalesce(c4.n, 0) + coalesce(c5.n, 0))::BIGINT AS tax_rows_changed
+FROM totals t JOIN order_headers h USING ({_OK})
+LEFT JOIN c1 USING ({_OK}) LEFT JOIN c2 USING ({_OK}) LEFT JOIN c3 USING ({_OK})
+LEFT JOIN c4 USING ({_OK}) LEFT JOIN c5 USING ({_OK})
+"""

@@ -1,11 +1,12 @@
 """The whole repricing job: select, reprice, roll up, update children, report.
 
 ``reprice_plan`` builds the job as lazy DataFrames (for dry runs and reports).
-``run_reprice`` executes it: it checks keys while it writes the repriced
-targets to a staging folder (this both cuts lineage and lets the table
-updates reuse them), then writes the six updated tables into a new run folder
+``run_reprice`` executes it: it checks keys while it selects and reprices the
+targets in memory, then writes them into a new run folder (this both cuts
+lineage and lets the table updates reuse them), then the six updated tables
 and, last of all, the one-row summary. A run folder without its summary is an
-incomplete run and is never read back.
+incomplete run and is never read back. ``run_targets`` does the same for targets
+chosen in another way.
 
 Counters count rows matched, not values changed. They are collected with
 ``DataFrame.observe`` while each table is written, so no table is scanned twice.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,6 +43,7 @@ from repricer.operators.updates import (
     repriced_order_headers,
     repriced_order_lines,
     repriced_order_taxes,
+    row_changed,
 )
 from repricer.sources import runs
 
@@ -72,11 +75,7 @@ class RepricePlan:
         updates; repeated child rows each appear.
         """
         df = self.flagged[name]
-        changed = F.lit(False)
-        for col in df.columns:
-            if col.endswith("_changed"):
-                changed = changed | F.col(col)
-        return strip_flags(df.filter(changed))
+        return strip_flags(df.filter(row_changed(df)))
 
 
 def strip_flags(df: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def reprice_plan(t: Tables, scope: Scope) -> RepricePlan:
     """The whole job as lazy DataFrames."""
     repriced = repriced_targets(t, scope)
     affected = affected_orders(repriced)
-    totals = order_totals(t.order_lines, repriced, affected)
+    totals = order_totals(t.order_lines, repriced, affected, scope=scope)
     return RepricePlan(repriced, affected, totals, build_tables(t, repriced, affected, totals))
 
 
@@ -126,8 +125,10 @@ _TABLE_COUNTERS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-def summary_row(spark: SparkSession, values: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame([tuple(int(values.get(c, 0)) for c in SUMMARY_COLUMNS)], SUMMARY_SCHEMA)
+def summary_row(spark: SparkSession, values: Mapping[str, int], lead: Mapping[str, int] = {}) -> DataFrame:
+    """One row of counters; ``lead`` holds a run's own counters, which come first."""
+    row = spark.createDataFrame([tuple(int(values.get(c, 0)) for c in SUMMARY_COLUMNS)], SUMMARY_SCHEMA)
+    return row.select(*[F.lit(n).cast("bigint").alias(c) for c, n in lead.items()], "*")
 
 
 @dataclass(frozen=True)
@@ -144,6 +145,10 @@ class Run:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(runs.table_path(self.path, name))
 
+    def targets(self, spark: SparkSession) -> DataFrame:
+        """The run's repriced targets, with stored (``old_``) and new values."""
+        return spark.read.parquet(runs.work_path(self.path, "targets"))
+
 
 def _write_observed(name: str, df: DataFrame, run_dir: str) -> dict[str, int]:
     """Write one updated table, counting its matched rows in the same pass."""
@@ -153,22 +158,24 @@ def _write_observed(name: str, df: DataFrame, run_dir: str) -> dict[str, int]:
     return {k: int(v) for k, v in obs.get.items()}
 
 
-def write_tables(tables: dict[str, DataFrame], run_dir: str, observe: bool) -> dict[str, int]:
-    """Write the six tables as concurrent Spark jobs; return observed counters.
+def write_tables(tables: dict[str, DataFrame], run_dir: str) -> None:
+    """Write the six tables as concurrent Spark jobs.
 
     The writes share only already materialised inputs, so running them side
     by side lets the scheduler fill idle cores (and executors) with one
     table's tasks while another table's job is between stages.
     """
-    observed: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        if observe:
-            futures = [pool.submit(_write_observed, n, df, run_dir) for n, df in tables.items()]
-        else:
-            futures = [pool.submit(runs.write_table, df, run_dir, n) for n, df in tables.items()]
-        for f in futures:
-            observed.update(f.result() or {})
-    return observed
+        for written in [pool.submit(runs.write_table, df, run_dir, n) for n, df in tables.items()]:
+            written.result()
+
+
+def with_carried(df: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """An updated table with the rows it takes over as they are, which match nothing."""
+    if carried is None:
+        return df
+    flags = [F.lit(False).alias(c) for c in df.columns if c.startswith("_")]
+    return df.unionByName(carried.select("*", *flags))
 
 
 def run_reprice(
@@ -182,33 +189,71 @@ def run_reprice(
     """Execute the job into a new run folder and return the finished run.
 
     ``inputs`` are the caller's source paths; the run refuses to write into
-    any of them or below them.
+    any of them or below them. ``keys_checked`` tells that the caller has made
+    sure of unique keys.
+    """
+    return run_targets(
+        spark, t, lambda tables: target_lines(tables, scope), scope, "reprice", runs_root, inputs, keys_checked
+    )
+
 
-    Nothing is written, in the run folder or beside it, before every table is
-    known to have its columns and unique keys; ``keys_checked`` tells that the
-    caller has made sure of the keys. The three tables that need only the
-    targets are written beside the order totals and the three that need them.
+def checked_targets(
+    t: Tables, select: Callable[[Tables], DataFrame], keys_checked: bool
+) -> tuple[DataFrame, int, int]:
+    """Repriced targets in Spark's cache, their number and that of their price rows.
+
+    The keys are checked beside the selection, which writes nothing.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        check = None if keys_checked else pool.submit(ensure_unique_keys, t)
+        repriced = reprice_lines(select(t), t.order_taxes, t.order_line_discounts).persist()
+        stats = repriced.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_candidates"), F.lit(0))).first()
+        if check is not None:
+            try:
+                check.result()
+            except Exception:
+                repriced.unpersist()
+                raise
+    return repriced, int(stats[0]), int(stats[1])
+
+
+def run_targets(
+    spark: SparkSession,
+    t: Tables,
+    select: Callable[[Tables], DataFrame],
+    scope: Scope,
+    job: str,
+    runs_root: str | None = None,
+    inputs: tuple[str, ...] = (),
+    keys_checked: bool = False,
+    carried: Mapping[str, DataFrame] = {},
+    lead: Mapping[str, int] = {},
+) -> Run:
+    """Execute the job for the targets that ``select`` finds in the tables.
+
+    ``select`` returns stored line columns with ``new_price``,
+    ``new_price_list`` and ``n_candidates``, as ``target_lines`` does; all
+    targets lie in the scope's divisions and order types. ``job`` names the kind
+    of run, which is stored with its scope. ``carried`` holds rows that go into
+    the written tables as they are, and ``lead`` counters for the summary.
+
+    Nothing is written before every table is known to have its columns and
+    unique keys. The three tables that need only the targets are written beside
+    the order totals and the three that need them.
     """
     for name in TABLE_NAMES:
         t.get(name)
-    if not keys_checked:
-        ensure_unique_keys(t)
-    repriced, stats = runs.materialize_at(
-        spark,
-        reprice_lines(target_lines(t, scope), t.order_taxes, t.order_line_discounts),
-        f"{runs.staging_folder(spark)}/targets",
-        "targets",
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("n_candidates"), F.lit(0)).alias("pairs"),
-    )
+    selected, n_targets, n_pairs = checked_targets(t, select, keys_checked)
     run_dir = runs.new_run(spark, runs_root, inputs)
-    n_targets = int(stats["n"])
+    repriced, _ = runs.materialize(spark, selected, run_dir, "targets")
+    selected.unpersist()
+    label = runs.run_label(job, scope)
     if n_targets == 0:
         log.info("%s (run %s)", NO_TARGETS_MESSAGE, run_dir)
-        write_tables({name: t.get(name) for name in OUTPUT_TABLES}, run_dir, observe=False)
-        runs.write_run_info(spark, run_dir, NO_TARGETS_MESSAGE)
+        write_tables({name: with_carried(t.get(name), carried.get(name)) for name in OUTPUT_TABLES}, run_dir)
+        runs.write_run_info(spark, run_dir, NO_TARGETS_MESSAGE, label)
         counters = {c: 0 for c in SUMMARY_COLUMNS}
-        runs.write_summary(summary_row(spark, counters), run_dir)
+        runs.write_summary(summary_row(spark, counters, lead), run_dir)
         return Run(run_dir, counters, NO_TARGETS_MESSAGE)
 
     # Affected orders are at most as many as targets: a bound for the broadcast.
@@ -218,30 +263,37 @@ def run_reprice(
         "order_line_discounts": repriced_line_discounts(t.order_line_discounts, repriced, n_targets),
         "order_line_taxes": repriced_line_taxes(t.order_line_taxes, repriced, affected, n_targets, n_targets),
     }
+
+    def written(tables: dict[str, DataFrame]) -> list:
+        return [
+            pool.submit(_write_observed, n, with_carried(df, carried.get(n)), run_dir) for n, df in tables.items()
+        ]
+
     with ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 2) as pool:
-        info = pool.submit(runs.write_run_info, spark, run_dir, None)
-        line_writes = [pool.submit(_write_observed, n, df, run_dir) for n, df in line_tables.items()]
+        info = pool.submit(runs.write_run_info, spark, run_dir, None, label)
+        writes = written(line_tables)
         totals, tstats = runs.materialize(
             spark,
-            order_totals(t.order_lines, repriced, affected, n_targets),
+            order_totals(t.order_lines, repriced, affected, n_targets, scope),
             run_dir,
             "totals",
             F.count(F.lit(1)).alias("n"),
         )
         n_orders = int(tstats["n"])
-        order_tables = {
-            "order_headers": repriced_order_headers(t.order_headers, totals, n_orders),
-            "order_header_discounts": repriced_header_discounts(t.order_header_discounts, totals, n_orders),
-            "order_taxes": repriced_order_taxes(t.order_taxes, totals, n_orders),
-        }
-        order_writes = [pool.submit(_write_observed, n, df, run_dir) for n, df in order_tables.items()]
+        writes += written(
+            {
+                "order_headers": repriced_order_headers(t.order_headers, totals, n_orders),
+                "order_header_discounts": repriced_header_discounts(t.order_header_discounts, totals, n_orders),
+                "order_taxes": repriced_order_taxes(t.order_taxes, totals, n_orders),
+            }
+        )
         observed: dict[str, int] = {}
-        for f in line_writes + order_writes:
+        for f in writes:
             observed.update(f.result())
         info.result()
 
     counters = {
-        "TargetLines": int(stats["pairs"]),
+        "TargetLines": n_pairs,
         "AffectedOrders": n_orders,
         "Step1_UnitPriceUpdated": observed["lines_target"],
         "Step2_UnitTaxRecalc": observed["lines_target_tax"],
@@ -263,5 +315,5 @@ def run_reprice(
         "Step10_NetUnitPriceExcl",
     ):
         counters[step] = observed["lines_target"]
-    runs.write_summary(summary_row(spark, counters), run_dir)
+    runs.write_summary(summary_row(spark, counters, lead), run_dir)
     return Run(run_dir, counters, None)

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from repricer.functions.money import pct, price_key, r2, z
 from repricer.model import BASE_SCOPE, LK, OK, Scope, Tables
 from repricer.operators.joins import bounded_broadcast, change_side, fits_broadcast
-from repricer.operators.lines import repriced_target_values
+from repricer.operators.lines import (
+    gross_subtotal,
+    line_discount,
+    line_discount_rates,
+    net_unit_price,
+    repriced_target_values,
+)
 from repricer.operators.selection import (
     price_candidates,
     affected_orders as _affected_orders,
@@ -97,7 +103,7 @@ def _impact(t: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
     """(repriced targets, per affected order old and new totals); targets materialised."""
     repriced, n_targets = reuse_counted(repriced_targets(t, scope))
     affected = _affected_orders(repriced)
-    totals = order_totals(t.order_lines, repriced, affected, n_targets)
+    totals = order_totals(t.order_lines, repriced, affected, n_targets, scope)
     heads = t.order_headers.select(*OK, "customer_code", "total_excl_tax", "total_incl_tax")
     per_order = totals.join(heads, list(OK)).select(
         *OK,
@@ -218,7 +224,7 @@ def tax_method_divergence(spark: SparkSession, source, scope: Scope = BASE_SCOPE
     t = load_tables(spark, source)
     repriced, n_targets = reuse_counted(repriced_targets(t, scope))
     affected = _affected_orders(repriced)
-    totals = order_totals(t.order_lines, repriced, affected, n_targets)
+    totals = order_totals(t.order_lines, repriced, affected, n_targets, scope)
     rate = pct(z(F.col("tax_rate")))
 
     def per_unit(tax: str) -> Column:
@@ -312,3 +318,34 @@ def stale_price_age(
             F.count_distinct(*OK).alias("n_orders"),
         )
     )
+
+
+def invoiced_at_old_price(spark: SparkSession, source, scope: Scope = BASE_SCOPE) -> DataFrame:
+    """Targets invoiced in part already, with what that billing lacks at the new net price.
+
+    A run reprices a line's full quantity; the part invoiced before was billed at
+    the stored net unit price. ``correction_excl`` is positive if too little was
+    billed and null without a stored net unit price. Currencies aren't converted.
+    """
+    t = load_tables(spark, source)
+    targets = target_lines(t, scope).where("qty_invoiced > 0")
+    lines = targets.join(line_discount_rates(t.order_line_discounts), list(LK), "left")
+    price, qty = F.col("new_price"), F.col("qty_ordered")
+    discount = line_discount(gross_subtotal(price, qty), F.col("_line_discount_pct"))
+    heads = t.order_headers.select(*OK, "customer_code", "currency_code")
+    return (
+        lines.withColumn("new_net_unit_price", net_unit_price(price, discount, qty))
+        .withColumnRenamed("net_unit_price_excl_tax", "old_net_unit_price")
+        .join(heads, list(OK))
+        .select(
+            *LK,
+            "customer_code",
+            "currency_code",
+            "qty_invoiced",
+            "old_net_unit_price",
+            "new_net_unit_price",
+            F.round(F.col("qty_invoiced") * (F.col("new_net_unit_price") - F.col("old_net_unit_price")), 2)
+            .cast("decimal(28,2)")
+            .alias("correction_excl"),
+        )
+    )

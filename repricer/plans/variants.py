@@ -67,7 +67,7 @@ def header_discount_share_allocation(
     t = load_tables(spark, source)
     repriced = reuse(repriced_targets(t, scope))
     affected = affected_orders(repriced)
-    totals = reuse(order_totals(t.order_lines, repriced, affected))
+    totals = reuse(order_totals(t.order_lines, repriced, affected, scope=scope))
     rows = t.order_header_discounts.filter(F.col("discount_pct") > 0).join(
         bounded_broadcast(totals), list(OK)
     )

@@ -4,7 +4,7 @@ A run writes into a new folder of its own, never over an input:
 
     <run>/_work/<name>      intermediate tables (targets, affected orders, totals)
     <run>/<table>           the six updated tables
-    <run>/run_info          the run's message
+    <run>/run_info          the run's message, kind and scope
     <run>/summary           the one-row summary, written last
 
 A run is complete only when its summary has been committed; a folder
@@ -17,29 +17,30 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import types as T
 
+from repricer.model import Scope
 from repricer.sources.workspace import (
     checkpoint_root,
     list_folders,
     new_folder,
     path_exists,
-    same_location,
+    qualified,
 )
 
 SUMMARY = "summary"
 RUN_INFO = "run_info"
 WORK = "_work"
+INFO_SCHEMA = "message string, label string"
 
 
 def default_runs_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/repricer/runs"
 
 
-def _inside(path: str, parent: str) -> bool:
-    p = path.rstrip("/")
-    q = parent.rstrip("/")
-    return same_location(p, q) or same_location(p[: len(q)], q) and p[len(q): len(q) + 1] == "/"
+def lies_within(spark: SparkSession, path: str, parent: str) -> bool:
+    """Whether ``path`` is ``parent`` or below it, however the two are written."""
+    p, q = qualified(spark, path), qualified(spark, parent)
+    return p == q or p.startswith(q.rstrip("/") + "/")
 
 
 def new_run(spark: SparkSession, runs_root: str | None, inputs: tuple[str, ...] = ()) -> str:
@@ -47,7 +48,7 @@ def new_run(spark: SparkSession, runs_root: str | None, inputs: tuple[str, ...]
     root = runs_root or default_runs_root(spark)
     path = new_folder(root, "run")
     for src in inputs:
-        if _inside(path, src) or _inside(src, path):
+        if lies_within(spark, path, src) or lies_within(spark, src, path):
             raise ValueError(f"run folder {path} would overlap input {src}")
     if path_exists(spark, path):
         raise FileExistsError(path)
@@ -58,6 +59,10 @@ def table_path(run_dir: str, name: str) -> str:
     return f"{run_dir}/{name}"
 
 
+def work_path(run_dir: str, name: str) -> str:
+    return f"{run_dir}/{WORK}/{name}"
+
+
 def summary_path(run_dir: str) -> str:
     return f"{run_dir}/{SUMMARY}"
 
@@ -76,7 +81,7 @@ def materialize(
     ``metrics`` (aggregate columns) are observed during the write and
     returned with the re-read frame, so they cost no extra pass.
     """
-    return materialize_at(spark, df, f"{run_dir}/{WORK}/{name}", name, *metrics)
+    return materialize_at(spark, df, work_path(run_dir, name), name, *metrics)
 
 
 def staging_folder(spark: SparkSession) -> str:
@@ -95,11 +100,14 @@ def materialize_at(
     return spark.read.parquet(path), (dict(obs.get) if obs is not None else {})
 
 
-def write_run_info(spark: SparkSession, run_dir: str, message: str | None) -> None:
-    """The run's message (no pending lines, or none); part of the run, not its commit."""
-    info = spark.createDataFrame(
-        [(message,)], T.StructType([T.StructField("message", T.StringType(), True)])
-    )
+def run_label(job: str, scope: Scope) -> str:
+    """The kind of a run and its scope in one line, equal for runs that apply the same rules."""
+    return f"{job} {scope}"
+
+
+def write_run_info(spark: SparkSession, run_dir: str, message: str | None, label: str) -> None:
+    """The run's message (no pending lines, or none) and label; part of the run, not its commit."""
+    info = spark.createDataFrame([(message, label)], INFO_SCHEMA)
     info.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/{RUN_INFO}")
 
 
@@ -120,6 +128,15 @@ def complete_runs(spark: SparkSession, runs_root: str) -> list[str]:
     return [p for p in run_folders(spark, runs_root) if is_complete(spark, p)]
 
 
+def latest_run(spark: SparkSession, runs_root: str, label: str) -> str | None:
+    """The newest complete run that was made by the same rules, if any."""
+    for run_dir in reversed(complete_runs(spark, runs_root)):
+        info = spark.read.schema(INFO_SCHEMA).parquet(f"{run_dir}/{RUN_INFO}").first()
+        if info is not None and info["label"] == label:
+            return run_dir
+    return None
+
+
 def incomplete_runs(spark: SparkSession, runs_root: str) -> list[str]:
     return [p for p in run_folders(spark, runs_root) if not is_complete(spark, p)]
 

@@ -10,7 +10,6 @@ it as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -35,8 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_folder(parent: str, prefix: str) -> str:
-    """A fresh, unused folder name under ``parent``, unique per call."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    """A fresh, unused folder name under ``parent``, unique per call; later ones sort last."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
     return f"{parent.rstrip('/')}/{prefix}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
@@ -68,13 +67,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def same_location(a: str, b: str) -> bool:
-    """Whether two paths name the same place, ignoring a file: scheme and slashes."""
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return os.path.normpath("/" + p.lstrip("/")) if "://" not in p else p.rstrip("/")
-
-    return norm(a) == norm(b)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, without repeated slashes or dots."""
+    fs, jpath = hadoop_fs(spark, path)
+    return str(fs.makeQualified(jpath).toString())
 
 
 def reuse(df: DataFrame) -> DataFrame:

@@ -30,7 +30,11 @@ def table_schema(table: str) -> T.StructType:
 def table_stream(
     spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming DataFrame over a table's landing path, typed like the batch table."""
+    """A streaming DataFrame over a table's landing path, typed like the batch table.
+
+    The fixed schema would read a missing column as nulls, so files that lack one the
+    job needs are refused first, as in a batch.
+    """
     path = table_path(source, table)
     reader = spark.readStream.schema(table_schema(table))
     if max_files_per_trigger:
@@ -41,6 +45,9 @@ def table_stream(
         stream = reader.option("basePath", source).parquet(path[:-1] + "[" + path[-1] + "]")
     else:
         stream = reader.parquet(path)
+    landed = spark.read.schema(table_schema(table)).parquet(path).inputFiles() if fs.exists(jpath) else []
+    if landed:
+        typed(spark.read.parquet(landed[0]), table)
     return typed(stream, table)
 
 

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from repricer.model import TABLE_NAMES
-from repricer.plans import audits, batch, reports, variants
+from repricer.plans import audits, batch, open_orders, price_lists, reports, variants
 from repricer.plans import duckdb_sql as sql
 from repricer.streaming import jobs
 
@@ -68,6 +68,11 @@ CASES = {
     "incremental_reprice_checkpointed": (jobs.incremental_reprice_checkpointed, sql.REPRICED_TARGET_LINES_SQL),
     "stream_price_row_dedup": (jobs.stream_price_row_dedup, sql.DISTINCT_PRICE_ROWS_SQL),
     "stream_pending_value_daily": (jobs.stream_pending_value_daily, sql.PENDING_VALUE_DAILY_SQL),
+    "invoiced_at_old_price": (reports.invoiced_at_old_price, sql.INVOICED_AT_OLD_PRICE_SQL),
+    "possible_agreed_prices": (price_lists.possible_agreed_prices, sql.POSSIBLE_AGREED_PRICES_SQL),
+    "compare_price_lists": (price_lists.compare_price_lists, sql.COMPARE_PRICE_LISTS_SQL),
+    "current_price_lists": (price_lists.current_price_lists, sql.CURRENT_PRICE_LISTS_SQL),
+    "recalculate_open_orders": (open_orders.recalculate_open_orders, sql.RECALCULATE_OPEN_ORDERS_SQL),
     "stream_price_change_triggers": (jobs.stream_price_change_triggers, sql.PRICE_CHANGE_TRIGGERS_SQL),
 }
 

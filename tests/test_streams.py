@@ -18,7 +18,9 @@ import pytest
 from repricer.model import TABLE_NAMES
 from repricer.plans import duckdb_sql as sql
 from repricer.plans.reports import repriced_target_lines, stale_price_lines
+from repricer.sources.tables import MissingColumnError
 from repricer.streaming import arrival, jobs
+from repricer.streaming.feeds import table_stream
 from tests.test_against_duckdb import duck, multiset
 
 
@@ -138,3 +140,10 @@ def test_late_rows_follow_the_order_in_which_files_landed(spark, scratch):
             os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
     rows = arrival.late_arriving_rows(spark, scratch).collect()
     assert [(r["table_name"], round(r["hours_late"])) for r in rows] == [("order_lines", 25)]
+
+
+def test_feed_without_a_needed_column_is_refused(spark, sf001, scratch):
+    prices = spark.read.parquet(f"{sf001}/price_list_items.parquet").drop("unit_price")
+    prices.write.parquet(f"{scratch}/price_list_items.parquet")
+    with pytest.raises(MissingColumnError, match="unit_price"):
+        table_stream(spark, scratch, "price_list_items")
