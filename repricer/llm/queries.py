@@ -12,6 +12,7 @@ from repricer.llm.near_vectors import near_vectors
 from repricer.llm.packing import pack_documents
 from repricer.llm.page_text import extract_main_text, train_pages
 from repricer.llm.personal_data import find_personal_data
+from repricer.llm.phrases import collocations
 from repricer.llm.piece_transducer import encode_pieces
 from repricer.llm.secret_scan import scan_secrets
 from repricer.llm.severity import grade_toxicity, train_severity
@@ -76,3 +77,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding gives its text back."""
     return encode_pieces(table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return collocations(table(spark, folder, "documents"))
