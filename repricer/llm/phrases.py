@@ -1,9 +1,9 @@
 """Phrases whose words go together more often than apart, by partitioned mining.
 
 A phrase that occurs ``support`` times in all must occur in some shard at least in
-proportion to the shard's share of the text (the SON algorithm). So each task cuts its
-rows into shards of ``SHARD`` bytes and mines each completely at that lower bar. The
-phrases found are united, and a second pass counts each of them everywhere.
+proportion to the shard's share of the text (the SON algorithm). So each task takes a
+shard of about ``SHARD`` bytes and mines it completely at that lower bar. The phrases
+found are united, and a second pass counts each of them everywhere.
 
 Phrases travel as 64-bit hashes. The union is a bitmap of fixed size over their
 last bits: a phrase that is in it by accident is counted too, and exactly, so it costs time
@@ -30,8 +30,9 @@ from repricer.llm.staging import staged
 
 SUPPORT = 30
 LONGEST = 4
-SHARD = 32 << 20  # bytes of text, with some ten bytes of arrays each
-CHUNK = 2 << 20
+SHARD = 128 << 20  # bytes of text
+BLOCK = 8 << 20  # bytes of text counted at once, with some ten bytes of arrays each
+CHUNK = 1 << 20
 MAP_BITS = 27
 MAP_PART = 1 << 15  # bits in one row of a bitmap, as Spark's bitmap functions have it
 
@@ -96,10 +97,8 @@ def texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, byte
                 yield lang.as_py(), chunk
 
 
-def shards(
-    batches: Iterator[pa.RecordBatch], most: int
-) -> Iterator[tuple[int, dict[str, tuple[np.ndarray, np.ndarray]]]]:
-    """Bytes of each shard, and the hashed words and piece numbers of each language in it."""
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """The hashed words and piece numbers of each language, for ``BLOCK`` bytes of text at a time."""
     held, size = defaultdict(list), 0
 
     def joined() -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -113,30 +112,31 @@ def shards(
     for lang, chunk in texts_by_lang(batches):
         held[lang].append(chunk_words(chunk)[:2])
         size += len(chunk)
-        if size >= most:
-            yield size, joined()
+        if size >= BLOCK:
+            yield joined()
             held, size = defaultdict(list), 0
     if size:
-        yield size, joined()
-
-
-def local_phrases(
-    batches: Iterator[pa.RecordBatch], support: int, total: int, shard: int
-) -> Iterator[pa.RecordBatch]:
-    """A bitmap of all phrases that are frequent in some shard of this task, in parts."""
-    found = np.zeros(1 << MAP_BITS >> 3, "u1")
-    for size, langs in shards(batches, shard):
-        least = -(-support * size // total)
-
-        def frequent(_: int, hashes: np.ndarray, least: int = least) -> np.ndarray:
-            _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            return counts[which] >= least
-
-        for words, pieces in langs.values():
-            for _, _, hashes in phrases(words, pieces, frequent):
-                places = np.unique(hashes & np.uint64((1 << MAP_BITS) - 1)).view("i8")
-                np.bitwise_or.at(found, places >> 3, (1 << (places & 7)).astype("u1"))
-    parts = found.reshape(-1, MAP_PART >> 3)
+        yield joined()
+
+
+def everything(_: int, hashes: np.ndarray) -> np.ndarray:
+    return np.ones(len(hashes), bool)
+
+
+def local_phrases(batches: Iterator[pa.RecordBatch], support: int, total: int) -> Iterator[pa.RecordBatch]:
+    """A bitmap of all phrases that are frequent in this task's rows, which are one shard.
+
+    Phrases are counted, up to 255, by the last bits of their hashes, so the memory is the same
+    for every shard. Phrases that share these bits can only seem more frequent.
+    """
+    counts, size = np.zeros(1 << MAP_BITS, "u1"), 0
+    for _, chunk in texts_by_lang(batches):
+        size += len(chunk)
+        hashes = np.concatenate([h for _, _, h in phrases(*chunk_words(chunk)[:2], everything)])
+        places, times = np.unique(map_places(hashes), return_counts=True)
+        counts[places] = np.minimum(counts[places] + times, 255)
+    least = max(1, -(-support * size // total))
+    parts = np.packbits(counts >= min(least, 255), bitorder="little").reshape(-1, MAP_PART >> 3)
     used = np.flatnonzero(parts.any(axis=1))
     yield pa.RecordBatch.from_arrays(
         [pa.array(used, pa.int64()), pa.array([parts[k].tobytes() for k in used], pa.binary())], names=["part", "bits"]
@@ -151,28 +151,34 @@ def shared_map(parts: DataFrame) -> Broadcast:
     return parts.sparkSession.sparkContext.broadcast(whole.ravel())
 
 
+def map_places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << MAP_BITS) - 1)).view("i8")
+
+
 def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = (hashes & np.uint64((1 << MAP_BITS) - 1)).view("i8")
+    places = map_places(hashes)
     return (bits[places >> 3] >> (places & 7).astype("u1") & 1).astype(bool)
 
 
-def counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast, shard: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each candidate in each shard; size 0 stands for all words."""
-    for _, langs in shards(batches, shard):
+def counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each candidate in each block; size 0 stands for all words."""
+    for langs in blocks(batches):
         for lang, (words, pieces) in langs.items():
             found = phrases(words, pieces, lambda _, hashes: in_map(candidates.value, hashes))
             sizes = [(0, np.zeros(1, "u8"), np.array([len(words)]))]
             sizes += [(size, *np.unique(hashes, return_counts=True)) for size, _, hashes in found]
             for size, hashes, counts in sizes:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(hashes), pa.string()),
-                        pa.array(np.full(len(hashes), size), pa.int32()),
-                        pa.array(hashes.view("i8"), pa.int64()),
-                        pa.array(counts, pa.int64()),
-                    ],
-                    names=["lang", "size", "hash", "n"],
-                )
+                for at in range(0, len(hashes), 1 << 16):
+                    part = hashes[at : at + (1 << 16)].view("i8")
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.repeat(lang, len(part)),
+                            pa.repeat(pa.scalar(size, pa.int32()), len(part)),
+                            pa.array(part, pa.int64()),
+                            pa.array(counts[at : at + (1 << 16)], pa.int64()),
+                        ],
+                        names=["lang", "size", "hash", "n"],
+                    )
 
 
 def spelled(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -180,7 +186,7 @@ def spelled(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa
     seen = defaultdict(lambda: np.empty(0, "u8"))
 
     def chosen(size: int, hashes: np.ndarray) -> np.ndarray:
-        return np.ones(len(hashes), bool) if size == 1 else in_map(wanted.value, hashes)
+        return everything(size, hashes) if size == 1 else in_map(wanted.value, hashes)
 
     for lang, chunk in texts_by_lang(batches):
         words, pieces, starts, ends = chunk_words(chunk)
@@ -194,8 +200,8 @@ def spelled(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa
             texts = [b" ".join(chunk[starts[k] : ends[k]] for k in range(i, i + size)).lower() for i in first.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([lang] * len(new), pa.string()),
-                    pa.array(np.full(len(new), size), pa.int32()),
+                    pa.repeat(lang, len(new)),
+                    pa.repeat(pa.scalar(size, pa.int32()), len(new)),
                     pa.array(new.view("i8"), pa.int64()),
                     pa.array(texts, pa.binary()).cast(pa.string()),
                 ],
@@ -230,10 +236,12 @@ def frequent_phrases(docs: DataFrame, support: int, shard: int) -> tuple[DataFra
     size 0 holds all words of a language.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    local = docs.mapInArrow(lambda part: local_phrases(part, support, total, shard), "part long, bits binary")
+    local = docs.coalesce(-(-total // shard)).mapInArrow(
+        lambda part: local_phrases(part, support, total), "part long, bits binary"
+    )
     candidates = shared_map(local.groupBy("part").agg(F.bitmap_or_agg("bits")))
     counts = staged(
-        docs.mapInArrow(lambda part: counted(part, candidates, shard), "lang string, size int, hash long, n long")
+        docs.mapInArrow(lambda part: counted(part, candidates), "lang string, size int, hash long, n long")
         .groupBy("lang", "size", "hash")
         .agg(F.sum("n").alias("n"))
         .where(f"size = 0 or n >= {int(support)}"),
@@ -266,7 +274,7 @@ def collocations(
     ``lang``, ``rank``, ``phrase``, ``a`` (its frequency), ``l`` and ``r`` (its parts'), ``n``
     (all words of the language) and ``score``. A null language is ``und``; null texts have
     no words. Other columns are ignored, and repeated rows count each time. ``shard`` is
-    the text mined at once, in bytes.
+    the size of a shard in bytes of text; larger ones give fewer phrases to count.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     counts, names = frequent_phrases(docs, support, shard)

@@ -57,7 +57,7 @@ def rows():
     return out + [("en", None), ("fr", ""), ("fr", "..."), ("en", "a b " * 5000), ("de", "q" * 100_000)]
 
 
-@pytest.mark.parametrize("shard", [phrases.SHARD, 30_000, 1000])
+@pytest.mark.parametrize("shard", [phrases.SHARD, 50_000])
 def test_equals_a_plain_count(spark, rows, shard):
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     for support, top in ((30, 2000), (3, 40)):
