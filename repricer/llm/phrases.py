@@ -9,7 +9,8 @@ Phrases travel as 64-bit hashes. The union is a bitmap of fixed size over their
 last bits: a phrase that is in it by accident is counted too, and exactly, so it costs time
 but changes nothing. The more shards there are, the lower their bar; once it reaches one
 occurrence, the second pass counts nearly all phrases, which is slower but as exact.
-A third pass looks up the words of the phrases that remain.
+A third pass looks up the words of the phrases that remain, each in one piece of text
+that is known to hold it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from repricer.llm.staging import staged
 SUPPORT = 30
 LONGEST = 4
 SHARD = 128 << 20  # bytes of text
-BLOCK = 8 << 20  # bytes of text counted at once, with some ten bytes of arrays each
+BLOCK = 16 << 20  # bytes of text counted at once, with some twenty bytes of arrays each
 CHUNK = 1 << 20
 MAP_BITS = 27
 MAP_PART = 1 << 15  # bits in one row of a bitmap, as Spark's bitmap functions have it
@@ -136,11 +137,9 @@ def local_phrases(batches: Iterator[pa.RecordBatch], support: int, total: int) -
         places, times = np.unique(map_places(hashes), return_counts=True)
         counts[places] = np.minimum(counts[places] + times, 255)
     least = max(1, -(-support * size // total))
-    parts = np.packbits(counts >= min(least, 255), bitorder="little").reshape(-1, MAP_PART >> 3)
-    used = np.flatnonzero(parts.any(axis=1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int64()), pa.array([parts[k].tobytes() for k in used], pa.binary())], names=["part", "bits"]
-    )
+    for k, part in enumerate(counts.reshape(-1, MAP_PART)):
+        bits = np.packbits(part >= min(least, 255), bitorder="little").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([bits], pa.binary())], names=["part", "bits"])
 
 
 def shared_map(parts: DataFrame) -> Broadcast:
@@ -155,44 +154,73 @@ def map_places(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << MAP_BITS) - 1)).view("i8")
 
 
+def named_place(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A hash for a phrase in a piece."""
+    return mix(hashes ^ mix(keys))
+
+
+def named_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places in the bitmap of phrases in their pieces, by part and bit."""
+    for batch in batches:
+        keys = batch.column(1).to_numpy().view("u4").astype("u8")
+        places = map_places(named_place(batch.column(0).to_numpy().view("u8"), keys))
+        yield pa.RecordBatch.from_arrays([pa.array(places // MAP_PART), pa.array(places % MAP_PART)], names=["part", "bit"])
+
+
 def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     places = map_places(hashes)
     return (bits[places >> 3] >> (places & 7).astype("u1") & 1).astype(bool)
 
 
+def piece_keys(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """For each word a number (32 bits) that its piece's words give, wherever the piece stands."""
+    if not len(words):
+        return np.empty(0, "u8")
+    new = np.concatenate([[True], pieces[1:] != pieces[:-1]])
+    return (mix(np.add.reduceat(words, np.flatnonzero(new))) >> np.uint64(32))[np.cumsum(new) - 1]
+
+
 def counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each candidate in each block; size 0 stands for all words."""
+    """Occurrences of each candidate in each block, and the key of a piece that holds it; size 0 stands for all words."""
     for langs in blocks(batches):
         for lang, (words, pieces) in langs.items():
             found = phrases(words, pieces, lambda _, hashes: in_map(candidates.value, hashes))
-            sizes = [(0, np.zeros(1, "u8"), np.array([len(words)]))]
-            sizes += [(size, *np.unique(hashes, return_counts=True)) for size, _, hashes in found]
-            for size, hashes, counts in sizes:
-                for at in range(0, len(hashes), 1 << 16):
-                    part = hashes[at : at + (1 << 16)].view("i8")
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.repeat(lang, len(part)),
-                            pa.repeat(pa.scalar(size, pa.int32()), len(part)),
-                            pa.array(part, pa.int64()),
-                            pa.array(counts[at : at + (1 << 16)], pa.int64()),
-                        ],
-                        names=["lang", "size", "hash", "n"],
-                    )
+            keys = piece_keys(words, pieces)
+            yield from in_rows(lang, 0, np.zeros(1, "u8"), np.array([len(words)]), np.zeros(1, "u8"))
+            for size, at, hashes in found:
+                hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                yield from in_rows(lang, size, hashes, counts, keys[at[first]])
+
+
+def in_rows(
+    lang: str, size: int, hashes: np.ndarray, counts: np.ndarray, keys: np.ndarray, rows: int = 1 << 16
+) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(hashes), rows):
+        part = slice(at, at + rows)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.repeat(lang, len(hashes[part])),
+                pa.repeat(pa.scalar(size, pa.int32()), len(hashes[part])),
+                pa.array(hashes[part].view("i8"), pa.int64()),
+                pa.array(counts[part], pa.int64()),
+                pa.array(keys[part].astype("u4").view("i4"), pa.int32()),
+            ],
+            names=["lang", "size", "hash", "n", "piece"],
+        )
 
 
 def spelled(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The words of each wanted phrase, once for each language and task."""
-    seen = defaultdict(lambda: np.empty(0, "u8"))
-
-    def chosen(size: int, hashes: np.ndarray) -> np.ndarray:
-        return everything(size, hashes) if size == 1 else in_map(wanted.value, hashes)
+    """The words of each wanted phrase, from the one piece chosen for it.
 
+    Tasks that hold the same piece give its phrases once each.
+    """
+    seen = defaultdict(lambda: np.empty(0, "u8"))
     for lang, chunk in texts_by_lang(batches):
         words, pieces, starts, ends = chunk_words(chunk)
-        for size, at, hashes in phrases(words, pieces, chosen):
-            if size == 1:
-                continue
+        keys = piece_keys(words, pieces)
+        for size, at, hashes in phrases(words, pieces, everything):
+            here = in_map(wanted.value, named_place(hashes, keys[at])) if size > 1 else np.zeros(len(at), bool)
+            at, hashes = at[here], hashes[here]
             new, first = np.unique(hashes, return_index=True)
             fresh = ~np.isin(new, seen[lang, size], assume_unique=True)
             new, first = new[fresh], at[first[fresh]]
@@ -241,15 +269,14 @@ def frequent_phrases(docs: DataFrame, support: int, shard: int) -> tuple[DataFra
     )
     candidates = shared_map(local.groupBy("part").agg(F.bitmap_or_agg("bits")))
     counts = staged(
-        docs.mapInArrow(lambda part: counted(part, candidates), "lang string, size int, hash long, n long")
+        docs.mapInArrow(lambda part: counted(part, candidates), "lang string, size int, hash long, n long, piece int")
         .groupBy("lang", "size", "hash")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.min("piece").alias("piece"))
         .where(f"size = 0 or n >= {int(support)}"),
         "phrases",
     )
-    place = F.col("hash").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    parts = counts.where("size > 1").groupBy(F.shiftright(place, 15).alias("part"))
-    wanted = shared_map(parts.agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(MAP_PART - 1)))))
+    places = counts.where("size > 1").select("hash", "piece").mapInArrow(named_places, "part long, bit long")
+    wanted = shared_map(places.groupBy("part").agg(F.bitmap_construct_agg("bit")))
     names = docs.mapInArrow(lambda part: spelled(part, wanted), "lang string, size int, hash long, phrase string")
     return counts, names.dropDuplicates(["lang", "size", "hash"])
 
