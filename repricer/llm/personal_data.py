@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repricer.llm.spans import Span, digest, joined, overlaps
+from repricer.llm.spans import Span, Taken, digest, joined
 from repricer.llm.staging import staged
 
 KINDS = ("email", "ip", "card", "phone")
@@ -81,7 +81,8 @@ def may_be_name(word: str) -> bool:
 
 
 def name_spans(text: str, base: list[Span]) -> list[Span]:
-    return [Span("term", *m.span()) for m in WORD.finditer(text) if may_be_name(m[0]) and not overlaps(base, *m.span())]
+    taken = Taken(base)
+    return [Span("term", *m.span()) for m in WORD.finditer(text) if may_be_name(m[0]) and not taken.overlaps(*m.span())]
 
 
 SCANNED = (
@@ -93,7 +94,7 @@ SCANNED = (
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's findings, its names and its protected values."""
     name_type = pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    for batch in batches:
+    for batch in (whole.slice(at, 200) for whole in batches for at in range(0, whole.num_rows, 200)):
         found, names, protected, keys = [], [], [], []
         for value in batch.column(1):
             text = value.as_py() or ""

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repricer.llm.spans import Span, digest, joined, overlaps
+from repricer.llm.spans import Span, Taken, digest, joined
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -126,7 +126,8 @@ def pattern_spans(text: str) -> list[Span]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed patterns, and all spans with the lexer's added where they tell something new."""
     base = pattern_spans(text)
-    added = [s for s in named_literals(text) if not overlaps(base, s.start, s.end)]
+    taken = Taken(base)
+    added = [s for s in named_literals(text) if not taken.overlaps(s.start, s.end)]
     return base, sorted(base + added, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
