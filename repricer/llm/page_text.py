@@ -31,9 +31,10 @@ RAW = frozenset("script style textarea iframe title".split())
 ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
 # What can stand in a head; anything else ends it.
 IN_HEAD = frozenset("base link meta".split()) | {"html"}
+# A quote only counts right after an equals sign; elsewhere (title=it's) it is an ordinary character.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
+    r"""|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>""",
     re.S | re.I,
 )
 INLINE = frozenset(
@@ -43,7 +44,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag ends an open element of these kinds.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
-          "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+          "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MAIN = frozenset("article main content post entry story body text".split())
 ASIDE = frozenset(
@@ -194,7 +195,29 @@ def marked_content(nodes: list[Node]) -> list[bool]:
 
 
 LAYOUTS = [("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post-content">', "</div>"),
-           ('<div id="main"><div class="entry">', "</div></div>"), ('<section class="story">', "</section>")]
+           ('<div id="main"><div class="entry">', "</div></div>"), ('<section class="story">', "</section>")]
+
+
+# What paragraphs of an article can stand in.
+HOLDERS = [("<ul><li>", "</li></ul>"), ("<ol><li>", "</li></ol>"), ("<div>", "</div>"), ("<div><div><p>", "</p></div></div>"),
+           ("<table><tr><td>", "</td></tr></table>"), ("<blockquote><p>", "</p></blockquote>")]
+
+
+def reheld(page: str, rng: random.Random) -> str:
+    """The page with some paragraphs of its article in lists, tables and nested blocks, short ones among them."""
+
+    def paragraph(found: re.Match) -> str:
+        if rng.random() < 0.5:
+            return found[0]
+        start, end = rng.choice(HOLDERS)
+        text = found[1]
+        if "li" in start and "<" not in text:
+            text = "</li><li>".join(re.split(r"(?<=[.,]) ", text))
+        return start + text + end
+
+    return re.sub(
+        r"<article\b.*?</article>", lambda whole: re.sub(r"<p>(.*?)</p>", paragraph, whole[0], flags=re.S), page, flags=re.S
+    )
 
 
 def redressed(page: str, rng: random.Random) -> str:
@@ -204,7 +227,7 @@ def redressed(page: str, rng: random.Random) -> str:
     block = lambda: (lambda tag: f"<{tag}>{rng.choice(texts)}</{tag}>")(rng.choice(["p", "h1", "h2", "li"]))
     inner = [f'<div class="{w}">{block()}</div>' for w in rng.sample(sorted(ASIDE), 3)]
     outer = [f"<{t}>{block()}</{t}>" for t in rng.sample(["aside", "header", "form", "footer", "nav"], 2)]
-    page = re.sub(r"<article\b[^>]*>", lambda _: outer[0] + start, page)
+    page = re.sub(r"<article\b[^>]*>", lambda _: outer[0] + start, reheld(page, rng))
     return page.replace("</article>", rng.choice(inner) + end + "".join(inner[:2]) + outer[1])
 
 

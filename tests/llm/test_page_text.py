@@ -57,6 +57,30 @@ def test_hidden_elements_without_an_end_tag(model):
     assert page_tree("<p>a<script>b<p>c")[-1].text == "a"
 
 
+@pytest.fixture(scope="module")
+def model_of_table(spark, sf001):
+    return train_pages(spark.read.parquet(f"{sf001}/pages.parquet"))
+
+
+FLOOD = "The river rose again on Tuesday, and the town closed its lower bridge."
+
+
+@pytest.mark.parametrize(
+    ("inner", "lines"),
+    [
+        (f"<p>{FLOOD}</p><ul><li>Lower bridge</li><li>Mill road</li></ul><p>{FLOOD}</p>", [FLOOD, "Lower bridge", "Mill road", FLOOD]),
+        (f"<div><div><p>{FLOOD}</p><p>{FLOOD}</p></div></div>", [FLOOD, FLOOD]),
+        (f"<p title=it's>{FLOOD}</p><p>It's over.</p>", [FLOOD, "It's over."]),
+        (f"<p>{FLOOD}</p><table><tr><th>Day</th><td>4.1 m</td></tr></table>", [FLOOD, "Day", "4.1 m"]),
+    ],
+)
+def test_lists_tables_and_nested_blocks_of_an_article(model_of_table, inner, lines):
+    """Made-up articles in forms that the training table lacks."""
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/news>News</a></li></ul></nav>"
+    html = f"<html><body>{menu}<article><h1>High water</h1>{inner}</article><footer><p>Imprint</p></footer></body></html>"
+    assert main_text(html, model_of_table) == "\n".join(["High water", *lines])
+
+
 def test_odd_pages():
     for text in (None, "", "<", "<<p", "</div></p>", "<p " + "a='" * 3000, "<div>" * 5000, "&#x110000; &bogus; &"):
         assert isinstance(main_text(text, untrained()), str)
