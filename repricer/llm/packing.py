@@ -77,7 +77,7 @@ def document_pieces(
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
             for k, (start, length) in enumerate(cut(len(ids), capacity)):
                 rows.append((doc_id, k, start, length, crc32(ids[start : start + length])))
         columns = list(zip(*rows, strict=True)) or [()] * 5

@@ -46,17 +46,18 @@ def _byte_of_character() -> dict[str, int]:
 def byte_level_encoder(content: str):
     """A fast encoder for a byte-level BPE file whose ids follow its merge order.
 
-    The strings of special tokens in a text are ordinary text.
+    ``encode(text, allowed_special="all")`` reads the strings of special tokens
+    as those tokens, as the tokenizer itself does.
     """
     import tiktoken
 
     spec = json.loads(content)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     to_byte = _byte_of_character()
     ranks = {
         bytes(to_byte[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special
     }
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordEncoder:
@@ -66,7 +67,8 @@ class WordEncoder:
     mark, so that tiktoken can merge by the same ranks, several times faster.
     Its ids are the tokenizer's own as long as ids follow the merge order.
     Texts with characters beyond Latin-1, whose case and composition have
-    rules of their own, go through the tokenizer itself.
+    rules of their own, go through the tokenizer itself, and so do texts that
+    hold the string of a special token.
     """
 
     def __init__(self, content: str):
@@ -75,9 +77,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(content)
-        special = {t["content"] for t in spec["added_tokens"]}
+        self.special = special = {t["content"] for t in spec["added_tokens"]}
         suffix = spec["model"]["end_of_word_suffix"]
         to_byte = _byte_of_character()
         ranks = {
@@ -91,7 +92,10 @@ class WordEncoder:
         """The text's token ids."""
         try:
             text.encode("latin-1")
+            plain = not any(token in text for token in self.special)
         except UnicodeEncodeError:
+            plain = False
+        if not plain:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return self.words.encode_to_numpy(BETWEEN_WORDS.sub(r" \g<0> ", text.lower()) + " ")
 

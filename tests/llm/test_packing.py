@@ -14,13 +14,13 @@ from repricer.llm.tokenizers import tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents, with_odd_ids
 
 FILE = tokenizer_file("byte_bpe_50k.json")
+SPECIAL = ["a <|endoftext|>", "<|endoftext|><|endoftext|> b  <|endoftext|>  c", "<|endoftext |>"]
 
 
 def test_pieces_and_places(spark):
-    docs = with_odd_ids(documents(spark, ODD_TEXTS + [f"word{i} " * (i * 7 % 900) for i in range(120)]))
+    docs = with_odd_ids(documents(spark, ODD_TEXTS + SPECIAL + [f"word{i} " * (i * 7 % 900) for i in range(120)]))
     rows = pack_documents(docs, FILE).collect()
     tokenizer = Tokenizer.from_str(FILE)
-    tokenizer.encode_special_tokens = True
     want = []
     for r in docs.collect():
         ids = [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 2]

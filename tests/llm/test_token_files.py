@@ -12,12 +12,11 @@ from repricer.llm.tokenizers import WordEncoder, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents, with_odd_ids
 
 FILE = tokenizer_file("word_bpe_49k.json")
+SPECIAL = ["a <|endoftext|>", "<|startoftext|>B<|endoftext|> c", "<|endoftext |>"]
 
 
 def tokenizer():
-    found = Tokenizer.from_str(FILE)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(FILE)
 
 
 def test_any_token_and_any_range():
@@ -42,12 +41,12 @@ def test_encoder_agrees_with_the_tokenizer():
     common = list("abcdefghijklmnopqrstuvwxyz''  .,") * 20
     random = np.random.default_rng(5)
     mixed = ["".join(random.choice([*map(chr, range(256)), *common], 50)) for _ in range(2000)]
-    for text in [t or "" for t in ODD_TEXTS] + mixed:
+    for text in [t or "" for t in ODD_TEXTS] + SPECIAL + mixed:
         assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
 def test_files_hold_all_documents_in_order(spark, scratch):
-    docs = with_odd_ids(documents(spark, ODD_TEXTS + [f"word{i} " * (i % 50) for i in range(150)]).repartition(4))
+    docs = with_odd_ids(documents(spark, ODD_TEXTS + SPECIAL + [f"word{i} " * (i % 50) for i in range(150)]).repartition(4))
     write_tokens(docs, f"{scratch}/tokens", FILE, segment_tokens=4000)
     assert spark.read.format("binaryFile").load(f"{scratch}/tokens").count() > 3
     whole, want, at = tokenizer(), {}, 0
