@@ -22,7 +22,7 @@ from repricer.llm.components import connected_components
 from repricer.llm.staging import staged
 
 PIVOTS = 4096  # at most; 4 * sqrt(vectors) below that
-NEAREST = 6  # pivots that describe a vector
+NEAREST = 10  # pivots that describe a vector; with 6, links are lost once there are thousands of pivots
 LEAST_SHARED = 2
 BLOCK = 2000
 SIMILAR = 0.9
@@ -120,7 +120,7 @@ def near_vectors(
     if not chosen:
         return table.select(
             F.col(id_col), F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"), F.lit(True).alias("kept")
-        )
+        )
     reference = apart(unit(np.array([r["vector"] for r in chosen])), similar)
     points = table.sparkSession.sparkContext.broadcast(reference)
 
@@ -168,7 +168,7 @@ def near_vectors(
         .join(component, "node", "left")
         .select("vector", "least_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("top"))
-    )
+    )
     tops = named.groupBy("top").agg(F.min("least_id").alias("component_id"))
     named = staged(named.join(tops, "top").select("vector", "n_links", "component_id"), "near-vectors")
     own = F.when(F.col("vector").isNull(), F.col("id")).otherwise(F.col("component_id"))
