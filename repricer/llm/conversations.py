@@ -181,7 +181,7 @@ def described(conv_id: object, rows: Iterator[dict]) -> dict:
         kind = INITIALS.get(initial, 4)
         for fault, found in (
             ("blank", row["blank"]), ("duplicate", row["digest"] in seen), ("truncated", row["cut_off"])
-        ):
+        ):
             if found:
                 counts[fault] += 1
                 kind = kind + 4 if fault == "truncated" else 0

@@ -42,7 +42,7 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "token": 0.8, "apikey": 1.0, "auth": 0.6, "private": 0.5, "access": 0.4,
     "api": 0.4, "key": 0.5, "signing": 0.4, "session": 0.3, "salt": 0.6, "cookie": 0.4,
-}
+}
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|none|null|true|false|changeme|example|your.*|<.*>|\$\{?.*|%.*%)$")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 THRESHOLD = 0.6
@@ -108,7 +108,7 @@ def named_literals(text: str) -> list[Span]:
     found = {
         at for (literals, _), w in zip(sources, weights, strict=True) if w
         for at in literals if w * strength(text[slice(*at)]) >= THRESHOLD
-    }
+    }
     return [Span("literal", *at) for at in sorted(found)]
 
 

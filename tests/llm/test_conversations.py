@@ -58,7 +58,7 @@ def turns(spark):
         (2, None, "user", "Where?", "x"), (2, 3, "user", "Where?", "x"), (2, 3, "assistant", "Here", "x"),
         (2, 7, "assistant", "Over there. ", "x"),
         (3, 0, None, None, "x"), (None, 1, "user", "Is it?", "x"), (None, 2, "user", "It is.", "x"),
-    ]
+    ]
     return spark.createDataFrame(rows, SCHEMA)
 
 

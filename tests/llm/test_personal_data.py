@@ -32,7 +32,7 @@ def valid(kind, found):
 
 
 PARTS = ["4111 1111-1111 1111", "4111111111111111", "+1 (555) 010-2000", "10.0.0.1", "256.1.1.1", "1", "23", ".", "-",
-         " ", "@", "ann", "mail.example.com", "+", "(", ")", "é", "\n", "0", "a@b.c", "%"]
+         " ", "@", "ann", "mail.example.com", "+", "(", ")", "é", "\n", "0", "a@b.c", "%"]
 
 
 @settings(max_examples=600, deadline=None)

@@ -30,7 +30,7 @@ def plain_spans(text):
 
 
 PARTS = ["password", "Secret", "api_key", "apikey", "TOKEN", "toKen", "=", ":", " ", '"', "'", "abc", "a1b2c3",
-         "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "g", "\n", "é", "ſecret", "_", "."]
+         "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "g", "\n", "é", "ſecret", "_", "."]
 
 
 @settings(max_examples=400, deadline=None)
