@@ -22,7 +22,7 @@ from repricer.model import SCHEMAS, TABLE_NAMES, Tables
 DESCRIPTIVE = frozenset(
     ("customer_code", "currency_code", "order_note", "line_note", "modified_at", "product_name", "unit_of_measure",
      "tax_id", "discount_id")
-)
+)
 
 
 class MissingColumnError(ValueError):
