@@ -27,15 +27,27 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-NAME = r"[A-Za-z_][\w.\-]{0,99}"
-# name = "text", "name": 'text', name := OTHER, export NAME=text, with + between parts
+NAME = r"[A-Za-z_][\w.\-]*+"
+# name = "text", "name": 'text', name := OTHER, export NAME=text, table["name"] = text. A name
+# starts where its run of characters does, so that long runs are read once.
 ASSIGNMENT = re.compile(
-    rf"""["']?(?P<name>{NAME})["']?[ \t]*(?:=>|:=|=(?![=~])|:(?!:))[ \t]*(?=[^\s#;,])""", re.A
+    rf"""(?<![\w.\-])[\d.\-]*+(?P<name>{NAME})["']?\]?[ \t]*+(?:=>|:=|=(?![=~])|:(?!:))[ \t]*+(?=[^\s#;,])""", re.A
 )
 # The type between a name and its value, as in name: str = "text"
-TYPE = re.compile(r"[A-Za-z_][\w.]{0,99}(?:\[[^\]\n=]{0,99}\]+)?(?:[ \t]*\|[ \t]*\w{1,99})*[ \t]*=(?![=~>])[ \t]*", re.A)
-PART = re.compile(rf"""[ \t]*(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<name>{NAME}))[ \t]*(?P<plus>\+?)""", re.A)
-BARE = re.compile(r"[^\s\"'#;,(){}\[\]]+")
+TYPE = re.compile(
+    r"[A-Za-z_][\w.]*+(?:\[[^\]\n=:]*+\]++)?(?:[ \t]*+\|[ \t]*+\w++)*+[ \t]*+=(?![=~>])[ \t]*+", re.A
+)
+# A literal or a name, perhaps in brackets, with + before the next one. Literals may have a prefix, as in b"text".
+PART = re.compile(
+    rf"""[ \t]*+(?:\(\s*+)*+(?:[bBfFrRuU]{{1,2}}(?=["']))?
+    (?: "{{3}}(?P<text>(?s:.*?))"{{3}} | '{{3}}(?P<lines>(?s:.*?))'{{3}}
+      | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | (?P<name>{NAME}) )
+    [ \t]*+(?P<plus>\+?)""",
+    re.A | re.X,
+)
+LITERALS = ("text", "lines", "double", "single")
+# Commas belong to a value without quotes unless a space or another name's value follows.
+BARE = re.compile(r"""(?:[^\s"'#;,(){}\[\]]|,(?=[^\s"'#;,(){}\[\]])(?![\w.\-]++[ \t]*+[=:]))++""")
 
 # How much a word in a name says that its value is confidential.
 SENSITIVE = {
@@ -73,11 +85,10 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], list[st
         start = at = typed.end() if typed else resume
         literals, names = [], []
         while part := PART.match(text, at):
-            kind = next(k for k in ("double", "single", "name") if part[k] is not None)
-            if kind == "name":
+            if part["name"]:
                 names.append(part["name"])
             else:
-                literals.append(part.span(kind))
+                literals += [part.span(k) for k in LITERALS if part[k] is not None]
             at = part.end()
             if not part["plus"]:
                 break

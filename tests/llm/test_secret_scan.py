@@ -6,6 +6,7 @@ All credentials here are made up for the tests.
 from __future__ import annotations
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +65,30 @@ def test_later_assignments_of_a_line_are_read():
     assert literals('DB_PWD: str = "q8!Lm2@xPz"\nsettings: pwd="x7Kq!92Lm"') == ["q8!Lm2@xPz", "x7Kq!92Lm"]
 
 
+def test_forms_of_names_and_literals():
+    value = "q8!Lm2@xPz"
+    for form in (
+        'os.environ["DB_PWD"] = "{}"', "config['db_pwd'] = '{}'", 'db_pwd = ("{}")', 'db_pwd = (\n    "{}"\n)',
+        'db_pwd = f"{}"', "db_pwd = b'{}'", 'db_pwd = rb"{}"', 'db_pwd = """{}"""', "db_pwd = '''{}'''",
+        "--db-pwd={}", "run 10:db_pwd={}", "DB_PWD: dict[str, str] | None = '{}'", "user=ann,db_pwd={},host=x",
+    ):
+        assert literals(form.replace("{}", value)) == [value], form
+    assert literals("DB_PWD=q8!Lm,2@xPz\n") == ["q8!Lm,2@xPz"]
+
+
+def test_names_of_any_length():
+    name = "part_" * 60
+    assert literals(f'{name}pwd = "q8!Lm2@xPz"') == ["q8!Lm2@xPz"]
+    assert literals(f'{name}a = "q8!Lm2@xPz"\n{name}b = "x7Kq!92Lm"\ndb_pwd = {name}a') == ["q8!Lm2@xPz"]
+
+
+def test_long_texts_take_linear_time():
+    for part in ("a9", "a:b[", 'a="', "a=(", "x,", "a: b|", "a = '''", "-.", "pwd = q8!Lm2@xPz\n"):
+        begun = time.process_time()
+        find_secrets(part * (1_000_000 // len(part)))
+        assert time.process_time() - begun < 20, part
+
+
 def test_lexer_leaves_ordinary_values():
     assert literals('title = "A long title of a page"\nkey: value\nsecretary = "Ann-Marie7"') == []
     assert literals('password_hint = "changeme"\ncredential = "${VAULT_REF}"') == []
