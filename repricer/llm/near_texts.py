@@ -8,11 +8,12 @@ copies make no pairs.
 
 First each member of a list meets only the list's hubs, which joins most
 groups at the cost of a few pairs a member. Then only lists that still hold
-several components matter. In a short one every pair is looked at. A long one
-(a passage that many documents share) is split by the further values that its
-members hold, rare ones preferred, until its parts are short. A member goes on
-to one part of each list, so rows never multiply; similar documents share some
-24 lists and about as many further values, so they meet in the parts of some.
+several components matter, and of each document only those of its rarest
+values, as many as similar documents need to meet in one of them. In a short
+list every pair is looked at. The members of a long one are compared with each
+other by their full sets, in blocks of bounded size, and only links that join
+two components leave a block. So no pair of a list is left out, whatever the
+list's length; the time of a list that stays mixed grows with its square.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,8 @@ SKETCH = 32
 LEAST_SHARED = 12
 SHORT_LIST = 16
 PERCENT = 75
-# How many values the members of a part have in common, step by step.
-DEPTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, SKETCH)
+# Shingles that one task compares at once; a document counts as 100 at least.
+BLOCK = 250_000
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -117,48 +117,85 @@ def between_components(met: DataFrame, x: Column, y: Column, percent: int) -> Da
     return met.where(apart & sizes).select(F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b"))
 
 
-def part_key(depth: int) -> Column:
-    """The part of the list ``root`` that a node is in when its members have ``depth`` values in common.
+def mixed_lists(nodes: DataFrame) -> DataFrame:
+    """The members of lists (``key``) that hold several components, with the list's length ``n`` and ``weight``.
 
-    The further values come in an order that is random for each list but the
-    same for all its members; rare values tend to come first.
+    Similar sketches share ``LEAST_SHARED`` of ``SKETCH`` values. When each node leaves
+    out fewer than that, its most common ones, similar nodes still meet in a list.
     """
-    chance = lambda h: F.xxhash64("root", h["value"]) / 2.0**64 + 0.5
-    order = F.array_sort(F.transform("held", lambda h: F.struct((-F.log(chance(h) + 1e-18) * F.sqrt(h["n"])).alias("at"), h["value"])))
-    return F.xxhash64("root", F.slice(order["value"], 1, depth - 1))
-
-
-def pairs_in_parts(nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a < b) of different components from lists that are split until they are short."""
-    about = ["node", "size", "component", "central"]
-    members = nodes.select(*about, F.explode("held.value").alias("root")).withColumn("key", F.col("root"))
-    pairs = []
-    for depth in DEPTHS:
-        if depth > 1:
-            # Nodes without further values have met the hubs of all their company.
-            further = nodes.where(F.size("held") >= depth).select("node", "held")
-            members = members.join(further, "node").select(*about, "root", part_key(depth).alias("key"))
-            members = staged(members, "near-texts")
-        lists = members.groupBy("key").agg(
-            F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("mixed")
-        )
-        shared = staged(members.join(lists.where("mixed").select("key", "n"), "key"), "near-texts")
-        short = shared.where(F.col("n") <= SHORT_LIST)
-        side = lambda name: short.select("key", F.struct("node", "size", "component").alias(name))
-        both = side("x").join(side("y"), "key").where("x.node < y.node")
-        found = between_components(both, F.col("x"), F.col("y"), percent)
-        # Written step by step: one plan of all steps would keep their tables in memory together.
-        pairs.append(staged(found.distinct(), "near-texts"))
-        members = shared.where(F.col("n") > SHORT_LIST).drop("n")
-        if members.isEmpty():
-            break
-        if depth > 1:
-            # A copy far from a large group's centre is close to a few members only. The more
-            # values the members of a part share, the likelier is one drawn at random among these.
-            draws = {f"draw{k}": F.xxhash64("node", "key", F.lit(k)) for k in range(min(depth // 2, 4))}
-            found = pairs_with_hubs(members.withColumns(draws), ("central", *draws), percent)
-            pairs.append(staged(found.distinct(), "near-texts"))
-    return reduce(DataFrame.unionByName, pairs).distinct()
+    by_rarity = F.array_sort(F.transform("held", lambda h: F.struct(h["n"].alias("n"), h["value"].alias("value"))))
+    shared = F.ceil(F.least(F.col("size"), F.lit(SKETCH)) * LEAST_SHARED / SKETCH).cast("int")
+    rarest = F.slice(by_rarity, F.lit(1), F.size("held") - shared + 1)
+    members = nodes.select("node", "size", "component", F.explode(rarest["value"]).alias("key"))
+    lists = members.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.greatest("size", F.lit(100))).alias("weight"),
+        (F.min("component") < F.max("component")).alias("mixed"),
+    )
+    return members.join(lists.where("mixed").drop("mixed"), "key")
+
+
+def pairs_of_short_lists(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of different components in lists of up to ``SHORT_LIST`` members."""
+    short = members.where(F.col("n") <= SHORT_LIST)
+    side = lambda name: short.select("key", F.struct("node", "size", "component").alias(name))
+    both = side("x").join(side("y"), "key").where("x.node < y.node")
+    return between_components(both, F.col("x"), F.col("y"), percent).distinct()
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Members of long lists, dealt so that any two of a list are in one block (``key``, ``i``, ``j``).
+
+    A list too heavy for one block is cut into halves of blocks, and each half meets every other.
+    """
+    halves = F.when(F.col("weight") <= BLOCK, 1).otherwise(F.ceil(F.col("weight") * 2 / BLOCK))
+    dealt = members.where(F.col("n") > SHORT_LIST).select(
+        "node", "component", "key", halves.alias("halves"), F.pmod(F.xxhash64("node", "key"), halves).alias("own")
+    )
+    others = F.filter(F.sequence(F.lit(0), F.col("halves") - 1), lambda k: (k != F.col("own")) | (F.col("halves") == 1))
+    return dealt.withColumn("other", F.explode(others)).select(
+        "node", "component", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+    )
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share (at [x, y] for x < y)."""
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    _, place, holders = np.unique(values, return_inverse=True, return_counts=True)
+    counts = np.zeros((len(sets), len(sets)), "f4")
+    # Values of many sets are counted by a matrix product, those of few pair by pair.
+    often = holders > 16
+    column = np.cumsum(often) - 1
+    at, by = column[place[often[place]]], owners[often[place]]
+    for first in range(0, int(often.sum()), 1024):
+        here = slice(*np.searchsorted(at, [first, first + 1024]))
+        holds = np.zeros((len(sets), 1024), "f4")
+        holds[by[here], at[here] - first] = 1
+        counts += holds @ holds.T
+    values, owners = values[~often[place]], owners[~often[place]]
+    for gap in range(1, 16):
+        same = np.flatnonzero(values[gap:] == values[:-gap])
+        np.add.at(counts, (owners[same], owners[same + gap]), 1)
+    return counts
+
+
+def joining_links(block: pa.Table, percent: int) -> pa.Table:
+    """Links between members of a block that are similar by their full sets, just enough to join their components."""
+    nodes, component = block["node"].to_numpy(), block["component"].to_numpy().copy()
+    sets = [np.frombuffer(s.as_buffer(), "i8") for s in block["shingles"]]
+    sizes, counts = np.array([len(s) for s in sets]), common_counts(sets)
+    links = []
+    for x in range(len(sets) - 1):
+        both = counts[x, x + 1 :].astype("i8")
+        near = x + 1 + np.flatnonzero(100 * both >= percent * (sizes[x] + sizes[x + 1 :] - both))
+        for y in near[np.unique(component[near], return_index=True)[1]]:
+            if component[x] != component[y]:
+                links.append((nodes[x], nodes[y]))
+                component[component == component[y]] = component[x]
+    a, b = np.array(links, "i8").reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def alike_by_sketch(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -220,9 +257,15 @@ def near_copies(
     first = staged(alike_by_sketch(pairs_with_hubs(members, ("central", "copied"), percent).distinct(), nodes), "near-texts")
     joined = connected_components(verified(first, nodes, texts, percent))
     labelled = staged(with_components(held, joined), "near-texts")
-    rest = pairs_in_parts(labelled, percent).join(first, ["a", "b"], "left_anti")
+    mixed = staged(mixed_lists(labelled), "near-texts")
+    rest = pairs_of_short_lists(mixed, percent).join(first, ["a", "b"], "left_anti")
     rest = staged(alike_by_sketch(rest, nodes), "near-texts")
-    links = verified(rest, nodes, texts, percent).unionByName(joined.toDF("a", "b"))
+    blocks = in_blocks(mixed)
+    sets = full_sets_of(blocks.select("node").distinct(), nodes, texts)
+    joining = blocks.join(sets, "node").groupBy("key", "i", "j").applyInArrow(
+        lambda block: joining_links(block, percent), "a long, b long"
+    )
+    links = verified(rest, nodes, texts, percent).unionByName(joining).unionByName(joined.toDF("a", "b"))
     labelled = staged(with_components(nodes, connected_components(links)), "near-texts")
     tops = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = labelled.join(tops, "component").select("digest", "component_id")
@@ -232,19 +275,23 @@ def near_copies(
     )
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar by their full shingle sets, which are made again for just their documents."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = staged(nodes.join(ends, "node", "left_semi").select("node", "digest", "least_id"), "near-texts")
+def full_sets_of(some: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and its whole shingle set, made again for just the documents of ``some`` nodes."""
+    wanted = staged(nodes.join(some, "node", "left_semi").select("node", "digest", "least_id"), "near-texts")
     ids = wanted.select(F.col("least_id").alias("wanted_id")).distinct()
     again = texts.join(ids, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
-    sets = staged(
+    return staged(
         again.mapInArrow(full_sets, "digest binary, shingles binary")
         .join(wanted, "digest")
         .dropDuplicates(["node"])
         .select("node", "shingles"),
         "near-texts",
     )
+
+
+def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar by their full shingle sets."""
+    sets = full_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, texts)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     return (
         pairs.join(side("a"), "a")

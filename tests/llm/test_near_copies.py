@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from repricer.llm import near_texts as search
 from repricer.llm.components import connected_components
 from repricer.llm.near_texts import near_copies
 from repricer.llm.near_vectors import near_vectors
@@ -87,6 +89,35 @@ def test_copies_made_of_common_passages(spark):
     assert_components(spark, of_passages(300, 8, 4, own=4))
 
 
+def test_all_members_of_a_long_list_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 2000)
+    held = [{"value": 7, "n": 60}, {"value": 8, "n": 60}]
+    nodes = spark.createDataFrame(
+        [(i, 5, i, held) for i in range(60)], "node long, size int, component long, held array<struct<value long, n int>>"
+    )
+    blocks = {}
+    for r in search.in_blocks(search.mixed_lists(nodes)).collect():
+        blocks.setdefault((r["key"], r["i"], r["j"]), set()).add(r["node"])
+    assert max(map(len, blocks.values())) < 60
+    met = {(a, b) for block in blocks.values() for a in block for b in block if a < b}
+    assert len(met) == 60 * 59 // 2
+
+
+def test_links_that_join_a_block():
+    rng = np.random.default_rng(6)
+    bases = [rng.integers(0, 10**6, 60) for _ in range(6)]
+    sets = [np.unique(np.append(rng.permutation(bases[i % 6])[: rng.integers(48, 60)], i)) for i in range(150)]
+    near = [
+        (a, b) for b in range(150) for a in range(b)
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))
+    ]
+    block = pa.table({"node": range(150), "component": range(150), "shingles": [s.astype("i8").tobytes() for s in sets]})
+    links = list(zip(*search.joining_links(block, 75).to_pydict().values(), strict=True))
+    want = components(range(150), near)
+    assert set(links) <= set(near) and components(range(150), links) == want
+    assert len(links) == 150 - len(set(want.values()))
+
+
 def test_no_documents(spark):
     assert near_copies(documents(spark, [])).collect() == []
     assert [r["component_id"] for r in near_copies(documents(spark, [None, "", "a b"])).orderBy("doc_id").collect()] == [0, 1, 2]
