@@ -33,8 +33,9 @@ from repricer.model import (
     Tables,
 )
 from repricer.operators.checks import ensure_unique_keys
+from repricer.operators.joins import fits_broadcast
 from repricer.operators.lines import reprice_lines
-from repricer.operators.selection import affected_orders, target_lines
+from repricer.operators.selection import affected_orders, listed_codes, target_lines
 from repricer.operators.updates import (
     order_totals,
     repriced_header_discounts,
@@ -178,6 +179,20 @@ def with_carried(df: DataFrame, carried: DataFrame | None) -> DataFrame:
     return df.unionByName(carried.select("*", *flags))
 
 
+def out_of_reach_carried(
+    t: Tables, scope: Scope, carried: Mapping[str, DataFrame]
+) -> tuple[Tables, dict[str, DataFrame]]:
+    """The tables cut to the scope's divisions and order types, and all other rows as rows to carry over.
+
+    No target lies outside these codes, so those rows can't match and need no shuffle.
+    """
+    listed = F.coalesce(listed_codes(scope), F.lit(False))
+    inside = {name: t.get(name).where(listed) for name in OUTPUT_TABLES}
+    outside = {name: t.get(name).where(~listed) for name in OUTPUT_TABLES}
+    more = {name: df.unionByName(carried[name]) if name in carried else df for name, df in outside.items()}
+    return t.with_tables(**inside), more
+
+
 def run_reprice(
     spark: SparkSession,
     t: Tables,
@@ -198,7 +213,7 @@ def run_reprice(
 
 
 def checked_targets(
-    t: Tables, select: Callable[[Tables], DataFrame], keys_checked: bool
+    t: Tables, select: Callable[[Tables], DataFrame], scope: Scope, keys_checked: bool
 ) -> tuple[DataFrame, int, int]:
     """Repriced targets in Spark's cache, their number and that of their price rows.
 
@@ -206,7 +221,8 @@ def checked_targets(
     """
     with ThreadPoolExecutor(max_workers=1) as pool:
         check = None if keys_checked else pool.submit(ensure_unique_keys, t)
-        repriced = reprice_lines(select(t), t.order_taxes, t.order_line_discounts).persist()
+        rates = (df.where(listed_codes(scope)) for df in (t.order_taxes, t.order_line_discounts))
+        repriced = reprice_lines(select(t), *rates).persist()
         stats = repriced.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_candidates"), F.lit(0))).first()
         if check is not None:
             try:
@@ -243,7 +259,7 @@ def run_targets(
     """
     for name in TABLE_NAMES:
         t.get(name)
-    selected, n_targets, n_pairs = checked_targets(t, select, keys_checked)
+    selected, n_targets, n_pairs = checked_targets(t, select, scope, keys_checked)
     run_dir = runs.new_run(spark, runs_root, inputs)
     repriced, _ = runs.materialize(spark, selected, run_dir, "targets")
     selected.unpersist()
@@ -256,6 +272,8 @@ def run_targets(
         runs.write_summary(summary_row(spark, counters, lead), run_dir)
         return Run(run_dir, counters, NO_TARGETS_MESSAGE)
 
+    if not fits_broadcast(repriced, n_targets):
+        t, carried = out_of_reach_carried(t, scope, carried)
     # Affected orders are at most as many as targets: a bound for the broadcast.
     affected = affected_orders(repriced)
     line_tables = {

@@ -18,7 +18,7 @@ from repricer.model import BASE_SCOPE, LK, OK, OUTPUT_TABLES
 from repricer.operators.selection import affected_orders, chosen_price_rows, pending_lines, target_lines
 from repricer.plans import batch, estimates, variants
 from repricer.plans.reports import stale_price_lines
-from repricer.plans.job import run_reprice
+from repricer.plans.job import out_of_reach_carried, run_reprice
 from repricer.sources import store
 from repricer.sources.tables import load_tables
 from repricer.sources.workspace import new_folder
@@ -243,3 +243,12 @@ def test_merge_leaves_untouched_buckets_alone(spark, small, scratch):
             assert after[d] != before[d], d
         else:
             assert after[d] == before[d], d
+
+
+def test_only_rows_in_reach_are_matched(small):
+    """Rows of other divisions and order types are carried over, so a run doesn't shuffle them."""
+    inside, carried = out_of_reach_carried(small, BASE_SCOPE, {})
+    for name in OUTPUT_TABLES:
+        codes = inside.get(name).select("division_id", "order_type").distinct().collect()
+        assert {tuple(r) for r in codes} <= {("01", "NP"), ("02", "NP")}
+        assert multiset(inside.get(name).unionByName(carried[name]).collect()) == multiset(small.get(name).collect())
