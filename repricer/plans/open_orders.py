@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repricer.functions.money import null_safe_differs, prices_differ
-from repricer.model import BASE_SCOPE, OK, REPRICED_LINE_COLUMNS, Scope, Tables
+from repricer.model import BASE_SCOPE, OK, OUTPUT_TABLES, REPRICED_LINE_COLUMNS, Scope, Tables
 from repricer.operators.checks import KeyRepeatError
 from repricer.operators.joins import bounded_broadcast, change_side
 from repricer.operators.repeats import key_repeat_stats
-from repricer.operators.selection import affected_orders, pending_lines
+from repricer.operators.selection import affected_orders, listed_codes, pending_lines
 from repricer.operators.updates import (
     repriced_header_discounts,
     repriced_line_discounts,
@@ -144,7 +144,9 @@ def recalculate_open_orders(
     stored = t.order_headers.select(
         *OK, F.col("total_excl_tax").alias("old_total_excl"), F.col("total_incl_tax").alias("old_total_incl")
     )
-    counts = changed_row_counts(t, repriced, totals)
+    # Rows of other divisions and order types can't have changed.
+    listed = t.with_tables(**{name: t.get(name).where(listed_codes(scope)) for name in OUTPUT_TABLES})
+    counts = changed_row_counts(listed, repriced, totals)
     kinds = [c for c in counts.columns if c not in OK]
     return (
         stored.join(change_side(totals, None), list(OK))
