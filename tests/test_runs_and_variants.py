@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repricer.model import BASE_SCOPE, LK, OK, OUTPUT_TABLES
 from repricer.operators.selection import affected_orders, chosen_price_rows, pending_lines, target_lines
-from repricer.plans import batch, estimates, variants
+from repricer.plans import batch, estimates, job, variants
 from repricer.plans.reports import stale_price_lines
 from repricer.plans.job import out_of_reach_carried, run_reprice
 from repricer.sources import store
@@ -252,3 +252,13 @@ def test_only_rows_in_reach_are_matched(small):
         codes = inside.get(name).select("division_id", "order_type").distinct().collect()
         assert {tuple(r) for r in codes} <= {("01", "NP"), ("02", "NP")}
         assert multiset(inside.get(name).unionByName(carried[name]).collect()) == multiset(small.get(name).collect())
+
+
+def test_divisions_share_one_selection(spark, small, monkeypatch):
+    selections = []
+    monkeypatch.setattr(batch, "target_lines", lambda *a: selections.append(a) or target_lines(*a))
+    monkeypatch.setattr(job, "target_lines", lambda *a: selections.append(a) or target_lines(*a))
+    rows = batch.reprice_per_division(spark, small, ("01", "02")).collect()
+    assert len(selections) == 1
+    per_division = target_lines(small, BASE_SCOPE).groupBy("division_id").agg(F.sum("n_candidates")).collect()
+    assert {r["division_id"]: r["TargetLines"] for r in rows} == dict(map(tuple, per_division))
