@@ -14,6 +14,7 @@ from repricer.plans import batch, compare, open_orders, periodic, repair, undo
 from repricer.plans.job import Run
 from repricer.sources import runs
 from repricer.sources.tables import load_tables
+from repricer.sources.workspace import reuse
 from tests.tables import D, frame, make_tables
 from tests.test_against_duckdb import multiset
 
@@ -142,6 +143,20 @@ def test_comparison_counts_every_repeated_row(spark, small, scratch):
         compare.compare_run_folders(spark, a.path, runs.new_run(spark, scratch))
 
 
+def test_comparison_keeps_only_what_does_not_match(spark, small, scratch, monkeypatch):
+    a, b = (runs.new_run(spark, scratch) for _ in range(2))
+    for name in OUTPUT_TABLES:
+        runs.write_table(small.get(name), a, name)
+        runs.write_table(small.get(name).unionByName(small.get(name).limit(1)), b, name)
+    for run in (a, b):
+        runs.write_summary(spark.range(1), run)
+    kept = []
+    monkeypatch.setattr(compare, "reuse", lambda df: kept.append(reuse(df)) or kept[-1])
+    rows = compare.compare_run_folders(spark, a, b).collect()
+    assert [(r["only_a"], r["only_b"], r["orders_differing"]) for r in rows] == [(0, 1, 1)] * len(OUTPUT_TABLES)
+    assert [df.count() for df in kept] == [1] * len(OUTPUT_TABLES)
+
+
 def test_repeats_and_nulls_in_a_comparison(spark):
     a = spark.createDataFrame([("1", None, "x")] * 3 + [("1", "x", None)], "order_number string, p string, q string")
     a = a.select(F.lit("01").alias("division_id"), F.lit("NP").alias("order_type"), "*")
