@@ -32,9 +32,9 @@ from repricer.llm.staging import staged
 SUPPORT = 30
 LONGEST = 4
 SHARD = 128 << 20  # bytes of text
-BLOCK = 16 << 20  # bytes of text counted at once, with some twenty bytes of arrays each
-CHUNK = 1 << 20
-MAP_BITS = 27
+BLOCK = 8 << 20  # bytes of text counted at once, with some forty bytes of arrays each
+CHUNK = 1 << 18  # bytes of text cut into words at once, with some eighty bytes of arrays each
+MAP_BITS = 26  # a byte of counts each in every task of the first pass
 MAP_PART = 1 << 15  # bits in one row of a bitmap, as Spark's bitmap functions have it
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]")
@@ -114,8 +114,8 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, tuple[np.nda
         held[lang].append(chunk_words(chunk)[:2])
         size += len(chunk)
         if size >= BLOCK:
-            yield joined()
-            held, size = defaultdict(list), 0
+            block, held, size = joined(), defaultdict(list), 0
+            yield block
     if size:
         yield joined()
 

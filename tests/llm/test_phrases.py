@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter, defaultdict
+import tracemalloc
+from collections import Counter, defaultdict, deque
 
+import pyarrow as pa
 import pytest
 
 from repricer.llm import phrases
@@ -72,6 +74,17 @@ def test_chunks_end_with_a_piece():
     assert all(part[-1:] in b",.\n!" for part in parts)
 
 
+def test_mining_a_shard_needs_little_memory():
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(50_000)}" for _ in range(400)) + "." for _ in range(8000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    deque(phrases.local_phrases(iter([batch]), 30, 1 << 27), maxlen=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110 << 20
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "hash string, n string, lang string, text string")
     assert collocations(docs).count() == 0
