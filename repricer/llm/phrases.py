@@ -263,7 +263,8 @@ def frequent_phrases(docs: DataFrame, support: int, shard: int) -> tuple[DataFra
     ``docs`` holds ``lang`` and ``text``. Counts have ``lang``, ``size``, ``hash`` and ``n``;
     size 0 holds all words of a language.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    # With the line break that joins each text to the next: shards mustn't add up to more than the total.
+    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     local = docs.coalesce(-(-total // shard)).mapInArrow(
         lambda part: local_phrases(part, support, total), "part long, bits binary"
     )

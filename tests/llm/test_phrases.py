@@ -90,3 +90,8 @@ def test_empty_table_and_extra_columns(spark):
     assert collocations(docs).count() == 0
     docs = spark.createDataFrame([("h", "n", "en", "a b.")] * 40, docs.schema)
     assert [tuple(r) for r in collocations(docs).collect()] == [("en", 1, "a b", 40, 40, 40, 80, 1000000)]
+
+
+def test_phrases_with_just_enough_occurrences_in_short_texts(spark):
+    docs = spark.createDataFrame([("en", "a b.")] * 30, "lang string, text string")
+    assert [tuple(r) for r in collocations(docs).collect()] == [("en", 1, "a b", 30, 30, 30, 60, 1000000)]
