@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK = 1 << 20  # bytes of text worked on at once, with some 50 bytes of arrays each
+CHUNK = 1 << 18  # bytes of text worked on at once, with some 50 bytes of arrays each
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
