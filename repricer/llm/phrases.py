@@ -1,16 +1,13 @@
-"""Phrases whose words go together more often than apart, by partitioned mining.
-
-A phrase that occurs ``support`` times in all must occur in some shard at least in
-proportion to the shard's share of the text (the SON algorithm). So each task takes a
-shard of about ``SHARD`` bytes and mines it completely at that lower bar. The phrases
-found are united, and a second pass counts each of them everywhere.
-
-Phrases travel as 64-bit hashes. The union is a bitmap of fixed size over their
-last bits: a phrase that is in it by accident is counted too, and exactly, so it costs time
-but changes nothing. The more shards there are, the lower their bar; once it reaches one
-occurrence, the second pass counts nearly all phrases, which is slower but as exact.
-A third pass looks up the words of the phrases that remain, each in one piece of text
-that is known to hold it.
+"""Phrases whose words go together more often than apart, counted exactly in one pass.
+
+Phrases travel as 64-bit hashes. Each task counts those of a few megabytes of text at a time,
+sorts them and sends them on in packets, one for each range of hashes. In a packet only the
+distances between neighbours are kept, some seven bytes a phrase with its count. So what is
+shuffled grows with the text, however many phrases turn out to be frequent, and each range
+is added up on its own.
+
+A second pass looks up the words of the phrases that are frequent. Each is counted together with
+the label of one piece of text that holds it, one of 256, so that few tasks give the same words.
 """
 
 from __future__ import annotations
@@ -31,16 +28,19 @@ from repricer.llm.staging import staged
 
 SUPPORT = 30
 LONGEST = 4
-SHARD = 128 << 20  # bytes of text
-BLOCK = 8 << 20  # bytes of text counted at once, with some forty bytes of arrays each
+SHARD = 32 << 20  # bytes of text whose phrases are added up at once
+MEMORY = 256 << 20  # bytes of arrays in a task that counts phrases
+ARRAYS = 20  # bytes of arrays for each byte of text counted at once
 CHUNK = 1 << 18  # bytes of text cut into words at once, with some eighty bytes of arrays each
-MAP_BITS = 26  # a byte of counts each in every task of the first pass
 MAP_PART = 1 << 15  # bits in one row of a bitmap, as Spark's bitmap functions have it
+PROBES = (0, 17, 34)  # where in a hash its three places in a bitmap start
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 IS_BREAK = np.array([bool(BREAKS.match(bytes([b]))) for b in range(256)])
 IS_LETTER = ~IS_BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
 
+LABELS = mix(np.arange(256, dtype="u8"))
+
 
 def chunks(text: bytes, size: int = CHUNK) -> Iterator[bytes]:
     """The text in parts that end where a piece ends, so that no phrase is cut."""
@@ -98,8 +98,8 @@ def texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, byte
                 yield lang.as_py(), chunk
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, tuple[np.ndarray, np.ndarray]]]:
-    """The hashed words and piece numbers of each language, for ``BLOCK`` bytes of text at a time."""
+def blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[dict[str, tuple[np.ndarray, np.ndarray]]]:
+    """The hashed words and piece numbers of each language, for some ``most`` bytes of text at a time."""
     held, size = defaultdict(list), 0
 
     def joined() -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -113,7 +113,7 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, tuple[np.nda
     for lang, chunk in texts_by_lang(batches):
         held[lang].append(chunk_words(chunk)[:2])
         size += len(chunk)
-        if size >= BLOCK:
+        if size >= most:
             block, held, size = joined(), defaultdict(list), 0
             yield block
     if size:
@@ -124,102 +124,137 @@ def everything(_: int, hashes: np.ndarray) -> np.ndarray:
     return np.ones(len(hashes), bool)
 
 
-def local_phrases(batches: Iterator[pa.RecordBatch], support: int, total: int) -> Iterator[pa.RecordBatch]:
-    """A bitmap of all phrases that are frequent in this task's rows, which are one shard.
+def added_up(hashes: np.ndarray, counts: np.ndarray | None, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each hash once, in order, with its total (one each if there are no counts) and one of its labels."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    totals = np.diff(first, append=len(hashes)) if counts is None else np.add.reduceat(counts[order], first, dtype="i8")
+    return hashes[first], totals, labels[order[first]]
+
+
+def packed(hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> bytes:
+    """Sorted hashes as distances, with equal bytes of all numbers side by side, which compress best."""
+    steps = np.diff(hashes, prepend=np.zeros(1, "u8")).astype("<u8")
+    planes = [steps.view("u1").reshape(-1, 8).T, counts.astype("<u4").view("u1").reshape(-1, 4).T, labels.astype("u1")[None]]
+    return pa.compress(np.concatenate(planes).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(packet: bytes, size: int) -> tuple[np.ndarray, ...]:
+    """The ``size`` hashes, counts and labels of a packet."""
+    planes = np.frombuffer(pa.decompress(packet, 13 * size, codec="zstd"), "u1").reshape(13, size)
+    steps = np.ascontiguousarray(planes[:8].T).view("<u8").ravel()
+    return np.cumsum(steps, dtype="u8"), np.ascontiguousarray(planes[8:12].T).view("<u4").ravel(), planes[12]
 
-    Phrases are counted, up to 255, by the last bits of their hashes, so the memory is the same
-    for every shard. Phrases that share these bits can only seem more frequent.
+
+def local_phrases(batches: Iterator[pa.RecordBatch], parts: int, memory: int) -> Iterator[pa.RecordBatch]:
+    """All phrases of this task's rows with their counts, in packets for each of ``parts`` ranges of hashes.
+
+    Size 0 stands for all words of a language. ``memory`` is what the arrays may take, in bytes.
     """
-    counts, size = np.zeros(1 << MAP_BITS, "u1"), 0
-    for _, chunk in texts_by_lang(batches):
-        size += len(chunk)
-        hashes = np.concatenate([h for _, _, h in phrases(*chunk_words(chunk)[:2], everything)])
-        places, times = np.unique(map_places(hashes), return_counts=True)
-        counts[places] = np.minimum(counts[places] + times, 255)
-    least = max(1, -(-support * size // total))
-    for k, part in enumerate(counts.reshape(-1, MAP_PART)):
-        bits = np.packbits(part >= min(least, 255), bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([bits], pa.binary())], names=["part", "bits"])
-
-
-def shared_map(parts: DataFrame) -> Broadcast:
-    """The parts of a bitmap as one array for every task: ``2**MAP_BITS`` bits, whatever the input."""
-    whole = np.zeros((1 << MAP_BITS) // MAP_PART * (MAP_PART >> 3), "u1").reshape(-1, MAP_PART >> 3)
-    for part, bits in parts.collect():
-        whole[part] = np.frombuffer(bits, "u1")
+    for langs in blocks(batches, memory // ARRAYS):
+        for lang, (words, pieces) in langs.items():
+            labels = piece_labels(words, pieces)
+            yield packets(lang, 0, 1, np.zeros(1, "u8"), np.array([len(words)]), np.zeros(1, "u1"))
+            for size, at, hashes in phrases(words, pieces, everything):
+                if len(at):
+                    # Only longer phrases are looked up again.
+                    yield packets(lang, size, parts, *added_up(hashes, None, labels[at] * (size > 1)))
+
+
+def packets(
+    lang: str, size: int, parts: int, hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each range of hashes that has phrases here."""
+    ranges = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    ends = np.searchsorted(ranges, np.arange(parts + 1, dtype="u8"))
+    held = np.flatnonzero(np.diff(ends))
+    slices = [slice(ends[k], ends[k + 1]) for k in held]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.repeat(lang, len(held)),
+            pa.repeat(pa.scalar(size, pa.int32()), len(held)),
+            pa.array(held, pa.int32()),
+            pa.array(np.diff(ends)[held], pa.int64()),
+            pa.array([packed(hashes[s], counts[s], labels[s]) for s in slices], pa.binary()),
+        ],
+        names=["lang", "size", "part", "phrases", "packet"],
+    )
+
+
+def frequent(group: pa.Table, support: int) -> pa.Table:
+    """The phrases of one range of hashes that occur often enough, from all its packets."""
+    found = [unpacked(p.as_py(), n.as_py()) for p, n in zip(group["packet"], group["phrases"], strict=True)]
+    hashes, totals, labels = added_up(*map(np.concatenate, zip(*found, strict=True)))
+    size = group["size"][0]
+    often = (totals >= support) | (size.as_py() == 0)
+    return pa.table(
+        {
+            "lang": pa.repeat(group["lang"][0], int(often.sum())),
+            "size": pa.repeat(size, int(often.sum())),
+            "hash": hashes[often].view("i8"),
+            "n": totals[often],
+            "label": labels[often].astype("i4"),
+        }
+    )
+
+
+def shared_map(parts: DataFrame, bits: int) -> Broadcast:
+    """The parts of a bitmap as one array of ``2**bits`` bits for every task."""
+    whole = np.zeros((1 << bits) // MAP_PART * (MAP_PART >> 3), "u1").reshape(-1, MAP_PART >> 3)
+    for part, found in parts.collect():
+        whole[part] = np.frombuffer(found, "u1")
     return parts.sparkSession.sparkContext.broadcast(whole.ravel())
 
 
-def map_places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << MAP_BITS) - 1)).view("i8")
+def map_places(hashes: np.ndarray, bits: int, probe: int) -> np.ndarray:
+    return (hashes >> np.uint64(probe) & np.uint64((1 << bits) - 1)).view("i8")
 
 
-def named_place(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """A hash for a phrase in a piece."""
-    return mix(hashes ^ mix(keys))
+def named_place(hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A hash for a phrase in a piece with this label."""
+    return hashes ^ LABELS[labels]
 
 
-def named_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def named_places(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Places in the bitmap of phrases in their pieces, by part and bit."""
     for batch in batches:
-        keys = batch.column(1).to_numpy().view("u4").astype("u8")
-        places = map_places(named_place(batch.column(0).to_numpy().view("u8"), keys))
+        hashes = named_place(batch.column(0).to_numpy().view("u8"), batch.column(1).to_numpy())
+        places = np.concatenate([map_places(hashes, bits, probe) for probe in PROBES])
         yield pa.RecordBatch.from_arrays([pa.array(places // MAP_PART), pa.array(places % MAP_PART)], names=["part", "bit"])
 
 
-def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = map_places(hashes)
-    return (bits[places >> 3] >> (places & 7).astype("u1") & 1).astype(bool)
+def in_map(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indices of hashes with all their places in the bitmap; few are there by accident."""
+    bits = len(found).bit_length() + 2
+    at = np.arange(len(hashes))
+    for probe in PROBES:
+        places = map_places(hashes[at], bits, probe)
+        at = at[(found[places >> 3] >> (places & 7).astype("u1") & 1).astype(bool)]
+    return at
 
 
-def piece_keys(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """For each word a number (32 bits) that its piece's words give, wherever the piece stands."""
+def piece_labels(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """For each word a number below 256 that its piece's words give, wherever the piece stands."""
     if not len(words):
-        return np.empty(0, "u8")
+        return np.empty(0, "u1")
     new = np.concatenate([[True], pieces[1:] != pieces[:-1]])
-    return (mix(np.add.reduceat(words, np.flatnonzero(new))) >> np.uint64(32))[np.cumsum(new) - 1]
-
-
-def counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each candidate in each block, and the key of a piece that holds it; size 0 stands for all words."""
-    for langs in blocks(batches):
-        for lang, (words, pieces) in langs.items():
-            found = phrases(words, pieces, lambda _, hashes: in_map(candidates.value, hashes))
-            keys = piece_keys(words, pieces)
-            yield from in_rows(lang, 0, np.zeros(1, "u8"), np.array([len(words)]), np.zeros(1, "u8"))
-            for size, at, hashes in found:
-                hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                yield from in_rows(lang, size, hashes, counts, keys[at[first]])
-
-
-def in_rows(
-    lang: str, size: int, hashes: np.ndarray, counts: np.ndarray, keys: np.ndarray, rows: int = 1 << 16
-) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(hashes), rows):
-        part = slice(at, at + rows)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.repeat(lang, len(hashes[part])),
-                pa.repeat(pa.scalar(size, pa.int32()), len(hashes[part])),
-                pa.array(hashes[part].view("i8"), pa.int64()),
-                pa.array(counts[part], pa.int64()),
-                pa.array(keys[part].astype("u4").view("i4"), pa.int32()),
-            ],
-            names=["lang", "size", "hash", "n", "piece"],
-        )
+    return (mix(np.add.reduceat(words, np.flatnonzero(new))) >> np.uint64(56)).astype("u1")[np.cumsum(new) - 1]
 
 
 def spelled(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The words of each wanted phrase, from the one piece chosen for it.
+    """The words of each wanted phrase, from pieces with the label chosen for it.
 
-    Tasks that hold the same piece give its phrases once each.
+    Tasks that hold such pieces give their phrases once each.
     """
     seen = defaultdict(lambda: np.empty(0, "u8"))
     for lang, chunk in texts_by_lang(batches):
         words, pieces, starts, ends = chunk_words(chunk)
-        keys = piece_keys(words, pieces)
+        labels = piece_labels(words, pieces)
         for size, at, hashes in phrases(words, pieces, everything):
-            here = in_map(wanted.value, named_place(hashes, keys[at])) if size > 1 else np.zeros(len(at), bool)
+            if size == 1:
+                continue
+            here = in_map(wanted.value, named_place(hashes, labels[at]))
             at, hashes = at[here], hashes[here]
             new, first = np.unique(hashes, return_index=True)
             fresh = ~np.isin(new, seen[lang, size], assume_unique=True)
@@ -263,21 +298,21 @@ def frequent_phrases(docs: DataFrame, support: int, shard: int) -> tuple[DataFra
     ``docs`` holds ``lang`` and ``text``. Counts have ``lang``, ``size``, ``hash`` and ``n``;
     size 0 holds all words of a language.
     """
-    # With the line break that joins each text to the next: shards mustn't add up to more than the total.
-    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    local = docs.coalesce(-(-total // shard)).mapInArrow(
-        lambda part: local_phrases(part, support, total), "part long, bits binary"
-    )
-    candidates = shared_map(local.groupBy("part").agg(F.bitmap_or_agg("bits")))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    parts = -(-total // shard)
     counts = staged(
-        docs.mapInArrow(lambda part: counted(part, candidates), "lang string, size int, hash long, n long, piece int")
-        .groupBy("lang", "size", "hash")
-        .agg(F.sum("n").alias("n"), F.min("piece").alias("piece"))
-        .where(f"size = 0 or n >= {int(support)}"),
+        docs.mapInArrow(
+            lambda rows: local_phrases(rows, parts, MEMORY), "lang string, size int, part int, phrases long, packet binary"
+        )
+        .repartition(parts * LONGEST, "lang", "size", "part")
+        .groupBy("lang", "size", "part")
+        .applyInArrow(lambda group: frequent(group, support), "lang string, size int, hash long, n long, label int"),
         "phrases",
     )
-    places = counts.where("size > 1").select("hash", "piece").mapInArrow(named_places, "part long, bit long")
-    wanted = shared_map(places.groupBy("part").agg(F.bitmap_construct_agg("bit")))
+    longer = counts.where("size > 1")
+    bits = max(20, (16 * longer.count()).bit_length())
+    places = longer.select("hash", "label").mapInArrow(lambda rows: named_places(rows, bits), "part long, bit long")
+    wanted = shared_map(places.groupBy("part").agg(F.bitmap_construct_agg("bit")), bits)
     names = docs.mapInArrow(lambda part: spelled(part, wanted), "lang string, size int, hash long, phrase string")
     return counts, names.dropDuplicates(["lang", "size", "hash"])
 
@@ -302,7 +337,7 @@ def collocations(
     ``lang``, ``rank``, ``phrase``, ``a`` (its frequency), ``l`` and ``r`` (its parts'), ``n``
     (all words of the language) and ``score``. A null language is ``und``; null texts have
     no words. Other columns are ignored, and repeated rows count each time. ``shard`` is
-    the size of a shard in bytes of text; larger ones give fewer phrases to count.
+    how much text's phrases are added up at once, in bytes; larger ones need more memory.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     counts, names = frequent_phrases(docs, support, shard)

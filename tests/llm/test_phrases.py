@@ -7,6 +7,7 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict, deque
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -85,6 +86,24 @@ def test_mining_a_shard_needs_little_memory():
     assert peak < 110 << 20
 
 
+def test_what_is_shuffled_grows_with_the_text_not_with_the_frequent_phrases():
+    pick = random.Random(3)
+    texts = [" ".join(f"w{pick.randrange(5000)}" for _ in range(100)) + "." for _ in range(500)]
+    # With five copies, phrases that occur six times reach a support of 30.
+    sizes = []
+    for copies in (1, 5):
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 500 * copies, "text": texts * copies})
+        sizes.append(sum(rows.nbytes for rows in phrases.local_phrases(iter([batch]), 4, 4_000_000)))
+    assert sizes[0] < 9 * 4 * 500 * 100 and sizes[1] < 5.1 * sizes[0]
+
+
+def test_packets_keep_hashes_counts_and_labels():
+    hashes = np.array([0, 1, 255, 1 << 40, (1 << 64) - 1], "u8")
+    counts, labels = np.array([1, 70_000, 3, 1 << 31, 2]), np.array([0, 255, 7, 1, 2], "u1")
+    for got, given in zip(phrases.unpacked(phrases.packed(hashes, counts, labels), 5), (hashes, counts, labels), strict=True):
+        assert got.tolist() == given.tolist()
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "hash string, n string, lang string, text string")
     assert collocations(docs).count() == 0
