@@ -15,6 +15,8 @@ remembered.
 from __future__ import annotations
 
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -39,6 +41,10 @@ class PieceTransducer:
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.id_of):
             raise ValueError("pieces that continue past a word's end are not supported")
         self.longest = max(map(len, self.id_of))
+        sizes = defaultdict(lambda: {1, 2, 3})
+        for p in self.id_of:
+            sizes[p[:4]].add(len(p))
+        self.sizes = {start: tuple(sorted(found, reverse=True)) for start, found in sizes.items()}
         self.byte_ids = byte_ids
         text = {i: p.replace(SPACE, " ").encode() for p, i in self.id_of.items()}
         text |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -68,44 +74,52 @@ class PieceTransducer:
     def shortest_path(self, word: str) -> list[int]:
         """Ids along the shortest path through one word.
 
-        Only one last piece has a finite weight at each place, so the search
-        keeps a single state per character.
+        Only one last piece has a finite weight at each place. So the search goes
+        ahead by the longest piece that fits, and a place that it had to leave
+        once is never entered again.
         """
-        last: list[str | None] = [""]
-        starts = [0]
-        for end in range(1, len(word) + 1):
-            if word[end - 1] not in self.id_of:  # bytes; nothing merges across them
-                last.append("")
-                starts.append(end - 1)
-                continue
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in self.id_of and self.passes(last[start], piece):
-                    last.append(piece)
-                    starts.append(start)
-                    break
+        id_of, joins = self.id_of, self.joins
+        path, left = [""], set()
+        at, most, end = 0, self.longest, len(word)
+        while at < end:
+            last = path[-1]
+            for size in self.sizes.get(word[at : at + 4], (3, 2, 1)):
+                piece = word[at : at + size]
+                if piece in id_of and size <= most and at + size <= end and at + size not in left:
+                    found = joins.get((last, piece))
+                    if found or found is None and self.passes(last, piece):
+                        path.append(piece)
+                        at, most = at + size, self.longest
+                        break
+            else:
+                if word[at] not in id_of and at + 1 not in left:  # bytes; nothing merges across them
+                    path.append("")
+                    at, most = at + 1, self.longest
+                else:
+                    left.add(at)
+                    most = (len(path.pop()) or 1) - 1
+                    at -= most + 1
         ids: list[int] = []
-        at = len(word)
-        while at:
-            piece = last[at]
-            ids += [self.id_of[piece]] if piece else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
-            at = starts[at]
-        return ids[::-1]
+        at = 0
+        for piece in path[1:]:
+            ids += [id_of[piece]] if piece else [self.byte_ids[b] for b in word[at].encode()]
+            at += len(piece) or 1
+        return ids
 
     def _word(self, word: str) -> bytes:
         found = self.ids_of_word.get(word)
         if found is None:
             if len(self.ids_of_word) >= MAX_WORDS:
                 self.ids_of_word.clear()
-            found = self.ids_of_word[word] = np.array(self.shortest_path(word), "<i4").tobytes()
+            found = self.ids_of_word[word] = array("i", self.shortest_path(word)).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; none for an empty one."""
         if not text:
-            return np.empty(0, "<i4")
+            return np.empty(0, "i4")
         words = CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self._word, words)), "<i4")
+        return np.frombuffer(b"".join(map(self._word, words)), "i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of these ids, without the leading space that encoding added."""
@@ -148,7 +162,7 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
                 ids = [transducer.encode(t) for t in texts]
                 exact = [transducer.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, texts, strict=True)]
                 ends = np.cumsum([0, *map(len, ids)])
-                flat = np.concatenate([*ids, np.empty(0, "<i4")])
+                flat = np.concatenate([*ids, np.empty(0, "i4")])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),

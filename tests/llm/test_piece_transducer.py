@@ -32,6 +32,22 @@ def test_long_runs():
         assert transducer.encode(text).tolist() == library.encode(text)
 
 
+def test_new_words_take_few_lookups():
+    class Counted(dict):
+        lookups = 0
+
+        def __contains__(self, piece):
+            Counted.lookups += 1
+            return super().__contains__(piece)
+
+    fresh = PieceTransducer(*model_pieces(MODEL))
+    fresh.id_of = Counted(fresh.id_of)
+    # Words made up for the test, which no piece holds whole.
+    words = [f"{a}{b}{c}" for a in ("thering", "ouatation", "ellement") for b in ("edly", "ines", "ofant") for c in ("shan", "erst")]
+    assert [fresh.shortest_path("▁" + w) for w in words] == [library.encode(w) for w in words]
+    assert Counted.lookups < 3 * sum(map(len, words))
+
+
 def test_documents(spark):
     docs = with_odd_ids(documents(spark, ODD_TEXTS))
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
